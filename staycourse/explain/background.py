@@ -17,10 +17,11 @@ class Background:
     """Bins of every feature.
 
     `cuts` lists the features in vector order, each with its distinct quartiles, or with None if it is
-    a category, whose bins are its codes. `bins` describes each bin that has rows.
+    a category, whose bins are its codes. `bins` describes each bin that holds any of the `n_rows` rows.
     """
 
     cuts: dict[str, list[float] | None]
+    n_rows: int
     bins: DataFrame
 
     @classmethod
@@ -29,10 +30,11 @@ class Background:
         values = rows.selectExpr("posexplode(features) AS (position, value)")
         counts = values.groupBy("position", "value").agg(*named(n_rows="count(*)"))
         counts = checkpointed(counts.withColumn("feature", constant(feature_order, "array<string>")[counts.position]))
-        quartiles = exact_quantiles(counts.where(f"NOT {one_of('feature', CODED_FEATURES)}"), ["feature"], **QUARTILES)
-        found = {feature: sorted(set(values)) for feature, *values in quartiles.collect()}
+        numbers = counts.where(f"NOT {one_of('feature', CODED_FEATURES)}")
+        found = {name: sorted(set(values)) for name, *values in exact_quantiles(numbers, ["feature"], **QUARTILES).collect()}
         cuts = {name: None if name in CODED_FEATURES else found.get(name, []) for name in feature_order}
-        return cls(cuts, _describe_bins(counts, cuts))
+        n_rows = counts.where("position = 0").selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+        return cls(cuts, n_rows, _describe_bins(counts, cuts, n_rows))
 
     def bin_of(self, feature: str, value: str) -> str:
         """An expression for the bin of a value. A value on a cut belongs to the lower bin."""
@@ -58,7 +60,7 @@ def _decimals(cut: float) -> str:
     return f"{whole}.{fraction.rstrip('0'):0<2}"
 
 
-def _describe_bins(counts: DataFrame, cuts: dict[str, list[float] | None]) -> DataFrame:
+def _describe_bins(counts: DataFrame, cuts: dict[str, list[float] | None], n_all: int) -> DataFrame:
     placed = assign(
         counts.withColumn("cuts", constant(cuts, "map<string,array<double>>")[counts.feature]),
         bin="IF(cuts IS NULL, int(value), size(filter(cuts, cut -> cut < value)))",
@@ -74,17 +76,16 @@ def _describe_bins(counts: DataFrame, cuts: dict[str, list[float] | None]) -> Da
             variance="sum(shifted * shifted * n_rows) / sum(n_rows) - pow(sum(shifted * n_rows) / sum(n_rows), 2)",
         )
     )
-    n_all = counts.where("position = 0").agg(*named(n_all="sum(n_rows)")).scalar()
     spread = {
         "mean": "IF(lowest = highest, lowest, average)",
         "std": "IF(lowest = highest, 0D, sqrt(greatest(variance, 0D)))",
         "lower_bound": "coalesce(opens, lowest)",
         "upper_bound": "coalesce(closes, highest)",
     }
-    return bins.withColumn("n_all", n_all).select(
+    return bins.select(
         "feature",
         "bin",
-        *named(kind="IF(variance IS NULL, 'categorical', 'binned')", n_rows="n", frequency="n / n_all"),
+        *named(kind="IF(variance IS NULL, 'categorical', 'binned')", n_rows="n", frequency=f"try_divide(n, {n_all}L)"),
         *named(**{name: f"IF(kind = 'binned', {value}, NULL)" for name, value in spread.items()}),
     )
 

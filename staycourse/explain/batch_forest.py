@@ -1,0 +1,75 @@
+"""Scoring all of a subject's samples at once with a saved MLlib forest.
+
+MLlib takes each row through all trees, so it rarely finds a node in the CPU cache. That is fine for
+one score per treatment, but explanations need hundreds. Taking all samples through a few trees at a
+time gives the same scores several times faster. This module travels with the task.
+"""
+
+import math
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Pairs of row and tree that advance together; this many keep the working arrays in the CPU cache.
+WALKS_AT_ONCE = 10_000
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class BatchForest:
+    """A forest's nodes as arrays. Each node has two slots, for going left and right; leaves lead to themselves."""
+
+    roots: np.ndarray
+    depth: int
+    test_features: np.ndarray
+    test_thresholds: np.ndarray
+    slot_tests: np.ndarray
+    next_slots: np.ndarray
+    slot_scores: np.ndarray
+
+    @classmethod
+    def from_nodes(cls, nodes: DataFrame) -> "BatchForest":
+        """Read the node table of a saved two-class forest whose features are all continuous."""
+        table = nodes.selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.leftChild",
+            "nodeData.rightChild",
+            "greatest(nodeData.split.featureIndex, 0)",
+            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D)",
+            "coalesce(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0D)",
+        )
+        in_order = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+        _, ids, left, right, features, thresholds, scores = (column.to_numpy() for column in in_order.columns)
+        own = np.arange(len(ids))
+        children = np.where(left < 0, own, own - ids + np.stack([left, right])).T
+        tests, node_tests = np.unique(np.stack([features, thresholds], axis=1), axis=0, return_inverse=True)
+        depth, frontier = 0, own[(ids == 0) & (left >= 0)]
+        while len(frontier):
+            reached = children[frontier].ravel()
+            depth, frontier = depth + 1, reached[left[reached] >= 0]
+        return cls(
+            roots=2 * own[ids == 0],
+            depth=depth,
+            test_features=tests[:, 0].astype(int),
+            test_thresholds=tests[:, 1],
+            slot_tests=node_tests.repeat(2),
+            next_slots=2 * children.ravel(),
+            slot_scores=scores.repeat(2),
+        )
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The mean over trees of the share of dropouts in each row's leaf."""
+        goes_right = (rows[:, self.test_features] > self.test_thresholds).ravel()
+        row_starts = np.arange(len(rows)) * len(self.test_features)
+        total = np.zeros(len(rows))
+        for roots in np.array_split(self.roots, math.ceil(len(self.roots) * len(rows) / WALKS_AT_ONCE)):
+            slots = roots[:, None]
+            for _ in range(self.depth):
+                slots = self.next_slots[slots + goes_right[row_starts + self.slot_tests[slots]]]
+            total += self.slot_scores[slots].sum(axis=0)
+        return total / len(self.roots)

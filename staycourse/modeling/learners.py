@@ -5,7 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -22,6 +28,23 @@ DEEPEST_TREE = 30
 Learner = Callable[[int], Estimator]
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """A forest whose trees are wrapped for Python only when asked for.
+
+    PySpark looks for a model's parameters in every attribute that isn't a plain property. That wraps
+    each tree, and the thousands of calls into the JVM can take longer than the fit.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A class-balanced random forest. The defaults are the baseline.
@@ -37,7 +60,7 @@ class Forest:
     bootstrap: bool = True
 
     def __call__(self, n_rows: int) -> Estimator:
-        forest = RandomForestClassifier(
+        forest = _ForestClassifier(
             featuresCol=VECTOR,
             labelCol=LABEL,
             weightCol=WEIGHT,
@@ -46,6 +69,7 @@ class Forest:
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.max_features,
             bootstrap=self.bootstrap,
+            cacheNodeIds=True,
             seed=SEED,
         )
         return Pipeline(stages=[forest])
@@ -54,7 +78,7 @@ class Forest:
 def boosted_trees(n_rows: int) -> Estimator:
     """Class-balanced gradient boosting. Shallow trees suit a noisy label and need few passes."""
     trees = GBTClassifier(
-        featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT, maxIter=30, maxDepth=2, stepSize=0.2, seed=SEED
+        featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT, maxIter=20, maxDepth=2, stepSize=0.3, seed=SEED
     )
     return Pipeline(stages=[trees])
 
@@ -71,7 +95,7 @@ def scaled_logistic(n_rows: int) -> Estimator:
         inputCol="_centred", outputCol="_scaled", scalingVec=Vectors.dense([to_population] * len(MODEL_FEATURES))
     )
     regression = LogisticRegression(
-        featuresCol="_scaled", labelCol=LABEL, regParam=1 / n_rows, standardization=False, tol=1e-9, maxIter=1000
+        featuresCol="_scaled", labelCol=LABEL, regParam=1 / n_rows, standardization=False, tol=1e-7, maxIter=1000
     )
     return Pipeline(stages=[scaler, correction, regression])
 

@@ -25,7 +25,8 @@ class ModelNotFoundError(LookupError):
 class RiskModel:
     """A classifier with its encoder, feature order and alert threshold.
 
-    `background` summarises the training rows; only explanations need it.
+    `background` summarises the training rows; only explanations need it. `saved_at` is the version
+    that the model was loaded from.
     """
 
     classifier: PipelineModel
@@ -33,6 +34,7 @@ class RiskModel:
     feature_order: tuple[str, ...] = MODEL_FEATURES
     threshold: Decimal = DEFAULT_THRESHOLD
     background: Background | None = None
+    saved_at: str | None = None
 
     def with_features(self, facts: DataFrame) -> DataFrame:
         """Add the array `features` to rows of enrollment facts. Nothing is fitted on them."""
@@ -42,6 +44,12 @@ class RiskModel:
         """The `keep` columns of enrollment facts, batch or streaming, with their `risk_score`."""
         return with_scores(self.classifier, self.with_features(facts).select(*keep, "features")).drop("features")
 
+    def saved_tree_nodes(self) -> DataFrame:
+        """The table of tree nodes that MLlib wrote for a loaded forest."""
+        return self.encoder.code_book.sparkSession.read.parquet(
+            f"{self.saved_at}/classifier/stages/0_{self.classifier.stages[0].uid}/data"
+        )
+
     def save(self, folder: str) -> None:
         """Store the model as the folder's newest version. Until that is whole, readers get the one before."""
         spark = self.encoder.code_book.sparkSession
@@ -49,7 +57,7 @@ class RiskModel:
             "feature_order": self.feature_order,
             "medians": self.encoder.medians,
             "threshold": str(self.threshold),
-            "cuts": self.background.cuts if self.background else None,
+            "background": self.background and {"cuts": self.background.cuts, "n_rows": self.background.n_rows},
         }
         with new_version(spark, folder) as path:
             writers = [
@@ -68,13 +76,14 @@ class RiskModel:
         if path is None:
             raise ModelNotFoundError(f"No model is available in {folder}. Train one first.")
         settings = _settings(spark, path)
-        cuts = settings["cuts"]
+        background = settings["background"]
         return cls(
             PipelineModel.load(f"{path}/classifier"),
             FeatureEncoder(settings["medians"], read_table(spark, path, "code_book")),
             tuple(settings["feature_order"]),
             Decimal(settings["threshold"]),
-            Background(cuts, read_table(spark, path, "background")) if cuts else None,
+            background and Background(**background, bins=read_table(spark, path, "background")),
+            path,
         )
 
 

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
@@ -22,8 +22,9 @@ from staycourse.operators.rows import union_all
 from staycourse.operators.splits import N_FOLDS, balanced_weights
 from staycourse.sources.workspace import checkpointed, staged
 
-# The layout of the training rows follows from their number alone: small sets get up to
-# FEW_PARTITIONS, and large ones as many as it takes to stay under the upper size.
+# The layout of the training rows follows from their number alone. Large sets take as many partitions
+# as keep each under the upper size. Small ones take a few, and fewer if many fits run at once, since
+# every partition reports on every open tree node.
 SMALLEST_PARTITION_ROWS = 1_000
 LARGEST_PARTITION_ROWS = 200_000
 FEW_PARTITIONS = 8
@@ -69,8 +70,18 @@ class Experiment:
         MLlib seeds its row sampling by partition and position. With both fixed, the same data gives the
         same model on any cluster, and so does a task that is run again after an executor is lost.
         """
-        few = min(FEW_PARTITIONS, math.ceil(self.n_train / SMALLEST_PARTITION_ROWS))
-        partitions = max(1, few, math.ceil(self.n_train / LARGEST_PARTITION_ROWS))
+        return self._laid_out(self._partitions(fits_at_once=1))
+
+    @cached_property
+    def _fold_rows(self) -> DataFrame:
+        partitions = self._partitions(fits_at_once=N_FOLDS)
+        return self.training_rows if partitions == self._partitions(fits_at_once=1) else self._laid_out(partitions)
+
+    def _partitions(self, fits_at_once: int) -> int:
+        few = min(FEW_PARTITIONS, self.n_train / SMALLEST_PARTITION_ROWS) / fits_at_once
+        return math.ceil(max(1, few, self.n_train / LARGEST_PARTITION_ROWS))
+
+    def _laid_out(self, partitions: int) -> DataFrame:
         rows = self.rows.where("split = 'train'").repartition(partitions, "treatment_id")
         return checkpointed(rows.sortWithinPartitions("treatment_id").select(LABEL, "fold", "features"))
 
@@ -100,21 +111,25 @@ class Experiment:
         if not sizes:
             raise ValueError("There are no closed treatments to learn from")
         weights = {label: round(weight / WEIGHT_STEP) * WEIGHT_STEP for label, weight in balanced_weights(sizes).items()}
-        rows = self.training_rows.where(~F.col("fold").eqNullSafe(without_fold))
+        rows = self.training_rows if without_fold is None else self._fold_rows.where(f"fold <> {without_fold}")
         weighted = assign(rows, **{WEIGHT: lookup(LABEL, weights)}).withMetadata(LABEL, TWO_CLASSES)
         return learner(sizes.total()).fit(with_vector(weighted))
 
+    def fit_each(self, learners: Iterable[Learner]) -> list[PipelineModel]:
+        """Fit several learners side by side on all training rows."""
+        return map_concurrently(self.training_rows.sparkSession, self.fit, learners)
+
     def cross_validate(self, learners: Mapping[str | int, Learner]) -> DataFrame:
         """ROC AUC, average precision, precision, recall and F1 per `learner` and `fold`.
 
         Every fit is distributed, and several run at once. A model is dropped as soon as its fold's
         score counts are stored. Metrics that a fold leaves undefined are null or absent.
         """
-        training_rows = self.training_rows
+        fold_rows = self._fold_rows
 
         def score_fold(task: tuple[str | int, int]) -> DataFrame:
             name, fold = task
-            unseen = training_rows.where(f"fold = {fold}").withColumn("learner", F.lit(name))
+            unseen = fold_rows.where(f"fold = {fold}").withColumn("learner", F.lit(name))
             if self.class_sizes(fold):
                 scored = with_scores(self.fit(learners[name], fold), unseen)
             else:

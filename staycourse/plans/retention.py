@@ -30,7 +30,7 @@ def retention(treatments: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """
     strata = as_rows(record(dimension=literal(name), stratum=STRATA[name]) for name in dimensions)
     exits = treatments.select(
-        strata, *named(month="coalesce(dropout_month, expected_months)", n_rows="1L", n_events=LABEL)
+        strata, *named(month="int(coalesce(dropout_month, expected_months))", n_rows="1L", n_events=LABEL)
     )
     return kaplan_meier(exits.where("stratum IS NOT NULL"), ["dimension", "stratum"])
 
