@@ -31,7 +31,8 @@ class Background:
         counts = values.groupBy("position", "value").agg(*named(n_rows="count(*)"))
         counts = checkpointed(counts.withColumn("feature", constant(feature_order, "array<string>")[counts.position]))
         numbers = counts.where(f"NOT {one_of('feature', CODED_FEATURES)}")
-        found = {name: sorted(set(values)) for name, *values in exact_quantiles(numbers, ["feature"], **QUARTILES).collect()}
+        quartiles = exact_quantiles(numbers, ["feature"], **QUARTILES).collect()
+        found = {name: sorted(set(values)) for name, *values in quartiles}
         cuts = {name: None if name in CODED_FEATURES else found.get(name, []) for name in feature_order}
         n_rows = counts.where("position = 0").selectExpr("coalesce(sum(n_rows), 0)").first()[0]
         return cls(cuts, n_rows, _describe_bins(counts, cuts, n_rows))
@@ -66,7 +67,9 @@ def _describe_bins(counts: DataFrame, cuts: dict[str, list[float] | None], n_all
         bin="IF(cuts IS NULL, int(value), size(filter(cuts, cut -> cut < value)))",
     )
     # Moments are taken about one of the bin's own cuts, which keeps the variance accurate.
-    placed = assign(placed, opens="get(cuts, bin - 1)", closes="get(cuts, bin)", shifted="value - coalesce(opens, closes)")
+    placed = assign(
+        placed, opens="get(cuts, bin - 1)", closes="get(cuts, bin)", shifted="value - coalesce(opens, closes)"
+    )
     bins = placed.groupBy("feature", "bin", "opens", "closes").agg(
         *named(
             n="sum(n_rows)",

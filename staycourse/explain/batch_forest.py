@@ -34,14 +34,14 @@ class BatchForest:
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "BatchForest":
         """Read the node table of a saved two-class forest whose features are all continuous."""
-        table = nodes.selectExpr(
+        table = nodes.select("treeID", "nodeData.*").selectExpr(
             "treeID AS tree",
-            "nodeData.id",
-            "nodeData.leftChild",
-            "nodeData.rightChild",
-            "greatest(nodeData.split.featureIndex, 0)",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D)",
-            "coalesce(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0D)",
+            "id",
+            "leftChild",
+            "rightChild",
+            "greatest(split.featureIndex, 0)",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)",
         )
         in_order = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
         _, ids, left, right, features, thresholds, scores = (column.to_numpy() for column in in_order.columns)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.concurrency import map_concurrently
-from staycourse.functions.sql import as_rows, assign, first_match, literal, named, over, record
+from staycourse.functions.sql import as_rows, assign, first_match, literal, lookup, named, over, record
 from staycourse.operators.audits import broken_rules
-from staycourse.operators.joins import Side, join_by_key
+from staycourse.operators.joins import Side, hot_keys, join_by_key
 from staycourse.operators.rows import repeat_rows, union_all
 from staycourse.plans.quality import RULES
 from staycourse.sources import files
@@ -14,37 +14,35 @@ from staycourse.sources.tables import TableFolder, read_table, with_defaults, wr
 from staycourse.sources.workspace import new_work_folder, staged
 
 STATUSES = ("repeat", "invalid", "orphan", "loaded")
+REASONS = {"repeat": "another row has this id", "orphan": "the patient is not loaded"}
 
 
 def judge_rows(rows: DataFrame, table: str, loaded_patients: DataFrame | None) -> DataFrame:
-    """One row per distinct input row, with its `n_copies` and the `status` and `reason` of its first copy.
+    """The rows with a `status` and a `reason`. Of rows that share a key, the lowest by value is the first.
 
-    Copies are counted before rows are compared by key, so even a row sent a billion times reaches the
-    window once. Of different rows that share a key, the lowest by value is taken as the first.
+    If some key is hot, equal rows are folded into one with their `n_copies` before they meet by key.
     """
     if loaded_patients is None:
         linked = assign(rows, has_patient="true")
     else:
         linked = join_by_key(rows, "patient_id", Side(loaded_patients.selectExpr("patient_id", "true AS has_patient")))
-    variants = assign(
-        linked.groupBy(linked.columns).agg(*named(n_copies="count(*)")),
-        variant_no=f"row_number() {over([key_of(table)], rows.columns)}",
-        broken=broken_rules(RULES[table]),
-    )
-    status = {"variant_no > 1": "repeat", "broken IS NOT NULL": "invalid", "has_patient IS NULL": "orphan"}
-    reason = """CASE status
-        WHEN 'repeat' THEN 'a different row has this id'
-        WHEN 'invalid' THEN broken
-        WHEN 'orphan' THEN 'the patient is not loaded'
-    END"""
-    return variants.select(*rows.columns, "n_copies", *named(status=first_match(status, "loaded"), reason=reason))
+    if hot_keys(rows, key_of(table)):
+        counted = linked.groupBy(linked.columns).agg(*named(n_copies="count(*)"))
+    else:
+        counted = assign(linked, n_copies="1L")
+    place = f"row_number() {over([key_of(table)], rows.columns)}"
+    checked = assign(counted, place=place, broken=broken_rules(RULES[table]))
+    faults = {"place > 1": "repeat", "broken IS NOT NULL": "invalid", "has_patient IS NULL": "orphan"}
+    status = first_match(faults, "loaded")
+    reason = f"coalesce({lookup('status', REASONS)}, broken)"
+    return checked.select(*rows.columns, "n_copies", *named(status=status, reason=reason))
 
 
 def load_table(rows: DataFrame, table: str, out_dir: str, loaded_patients: DataFrame | None = None) -> DataFrame:
     """Write `<table>` and `quarantine/<table>`, and count what they hold by status."""
     judged = staged(judge_rows(with_defaults(rows, table), table, loaded_patients))
     further_copies = assign(
-        judged.where("n_copies > 1"), n_copies="n_copies - 1", status="'repeat'", reason="'a copy of another row'"
+        judged.where("n_copies > 1"), n_copies="n_copies - 1", status="'repeat'", reason=literal(REASONS["repeat"])
     )
     rejected = judged.where("status <> 'loaded'").drop("n_copies").unionByName(repeat_rows(further_copies, "n_copies"))
     accepted = judged.where("status = 'loaded'").selectExpr(*SCHEMAS[table])
@@ -68,5 +66,7 @@ def registry_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     raw = TableFolder(spark, data_dir)
     patient_counts = load_table(raw.as_stored("patients"), "patients", out_dir)
     patients = read_table(spark, out_dir, "patients")
-    care_counts = map_concurrently(spark, lambda name: load_table(raw.as_stored(name), name, out_dir, patients), CARE_TABLES)
+    care_counts = map_concurrently(
+        spark, lambda name: load_table(raw.as_stored(name), name, out_dir, patients), CARE_TABLES
+    )
     return union_all([patient_counts, *care_counts])

@@ -41,7 +41,9 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
             for name, data_type in PATIENT_COLUMNS.items()
         },
     )
-    unparsed = (f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in PATIENT_COLUMNS.items() if kind != "string")
+    unparsed = (
+        f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in PATIENT_COLUMNS.items() if kind != "string"
+    )
     faults = {
         "(array_size(fields) = n_fields) IS NOT TRUE": "malformed",
         " OR ".join(["patient_id IS NULL", *unparsed]): "bad_value",

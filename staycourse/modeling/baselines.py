@@ -11,9 +11,9 @@ from staycourse.concurrency import map_concurrently
 from staycourse.domain import LABEL, PLANNING_THRESHOLD, SCORE
 from staycourse.explain.background import Background
 from staycourse.functions.sql import assign, flag, named
-from staycourse.modeling.learners import Forest, Learner, boosted_trees, scaled_logistic, with_scores, with_vector
 from staycourse.modeling.dataset import enrollment_facts
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
+from staycourse.modeling.learners import Forest, Learner, boosted_trees, scaled_logistic, with_scores, with_vector
 from staycourse.modeling.risk_model import RiskModel, saved_threshold
 from staycourse.modeling.training import Experiment
 from staycourse.operators.metrics import PREDICTED_ABOVE
@@ -75,7 +75,8 @@ def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:
     scaler, correction, regression = model.classifier.stages
     deviations = scaler.std.toArray() / correction.getScalingVec().toArray()
     slopes = regression.coefficients.toArray()
-    terms = [*zip(model.feature_order, scaler.mean, deviations, slopes), ("intercept", None, None, regression.intercept)]
+    terms = list(zip(model.feature_order, scaler.mean, deviations, slopes))
+    terms.append(("intercept", None, None, regression.intercept))
     return small_table(spark, [(*term, math.exp(term[-1])) for term in terms], TERM_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from staycourse.functions.clinical import ENROLLMENT_FEATURES
 from staycourse.functions.sql import assign, lookup
 from staycourse.modeling.encoder import RAW_FEATURES, FeatureEncoder, with_feature_array
 from staycourse.operators.splits import balanced_weights, split_by_class
-from staycourse.plans.cohort import cohort
+from staycourse.plans.cohort import cohort, distinct_forms
 from staycourse.sources.tables import TableFolder, write_table
 from staycourse.sources.workspace import new_work_folder, staged
 
@@ -18,8 +18,8 @@ def enrollment_facts(treatments: DataFrame) -> DataFrame:
 
 
 def form_facts(forms: DataFrame) -> DataFrame:
-    """One row per enrollment form, with the features derived as for a treatment."""
-    return assign(forms.dropDuplicates(["form_id"]), **ENROLLMENT_FEATURES)
+    """Enrollment forms with the features derived as for a treatment."""
+    return assign(forms, **ENROLLMENT_FEATURES)
 
 
 def with_split(treatments: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the cohort's code book to enrollment forms, and show which of their values it never saw."""
     tables = TableFolder(spark, data_dir)
-    encoded = FeatureEncoder.fit(cohort(tables)).encode(form_facts(tables["enrollment_forms"]))
+    encoded = FeatureEncoder.fit(cohort(tables)).encode(form_facts(distinct_forms(tables)))
     return encoded.select("form_id", *CODED_FEATURES, "unseen")
 
 

@@ -39,7 +39,9 @@ class FeatureEncoder:
         counts = cells.groupBy("feature", "value", "level").agg(*named(n_rows="count(*)", place="1L"))
         ordered = running_totals(counts, ["feature"], ["value", "level"], ["n_rows", "place"])
         medians = ordered.where("level IS NULL").groupBy("feature").agg(F.expr(quantile(QUARTILES["median"])))
-        codes = ordered.where("level IS NOT NULL").select("feature", "level", *named(code="int(place_through - 1)"), "n_rows")
+        codes = ordered.where("level IS NOT NULL").select(
+            "feature", "level", *named(code="int(place_through - 1)"), "n_rows"
+        )
         return cls(dict.fromkeys(NUMERIC_FEATURES, 0.0) | dict(medians.collect()), codes)
 
     def impute(self, facts: DataFrame) -> DataFrame:

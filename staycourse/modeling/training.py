@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staycourse.concurrency import map_concurrently
 from staycourse.domain import LABEL, MODEL_FEATURES, SCORE
-from staycourse.functions.sql import assign, lookup, named
+from staycourse.functions.sql import array, assign, lookup, named
 from staycourse.modeling.dataset import enrollment_facts, with_split
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
 from staycourse.modeling.learners import WEIGHT, Learner, with_scores, with_vector
@@ -110,7 +110,7 @@ class Experiment:
         sizes = self.class_sizes(without_fold)
         if not sizes:
             raise ValueError("There are no closed treatments to learn from")
-        weights = {label: round(weight / WEIGHT_STEP) * WEIGHT_STEP for label, weight in balanced_weights(sizes).items()}
+        weights = {label: round(exact / WEIGHT_STEP) * WEIGHT_STEP for label, exact in balanced_weights(sizes).items()}
         rows = self.training_rows if without_fold is None else self._fold_rows.where(f"fold <> {without_fold}")
         weighted = assign(rows, **{WEIGHT: lookup(LABEL, weights)}).withMetadata(LABEL, TWO_CLASSES)
         return learner(sizes.total()).fit(with_vector(weighted))
@@ -150,7 +150,7 @@ def _model_columns(encoded: DataFrame, feature_order: tuple[str, ...]) -> DataFr
 
 def in_fold_order(metric: str) -> str:
     """Aggregate over cross-validation rows: the metric of each fold as an array, 0 where undefined."""
-    return "array(" + ", ".join(f"coalesce(max(IF(fold = {fold}, {metric}, NULL)), 0D)" for fold in range(N_FOLDS)) + ")"
+    return array(f"coalesce(max(IF(fold = {fold}, {metric}, NULL)), 0D)" for fold in range(N_FOLDS))
 
 
 def array_mean(values: str) -> str:

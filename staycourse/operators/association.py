@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from staycourse.functions.distributions import two_sided_normal_tail
-from staycourse.functions.sql import array, assign, first_match, literal, named
+from staycourse.functions.sql import array, first_match, literal, named
 from staycourse.operators.running import running_totals
 
 SIGNIFICANCE_MARKS = {0.001: "***", 0.01: "**", 0.05: "*"}

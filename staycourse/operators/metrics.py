@@ -52,7 +52,8 @@ def roc_curve(counts: DataFrame) -> DataFrame:
         )
     )
     origin = totals.agg(
-        *named(point_no="0L", tp="0L", fp="0L", tpr="try_divide(0, sum(positives))", fpr="try_divide(0, sum(negatives))")
+        *named(point_no="0L", tp="0L", fp="0L"),
+        *named(tpr="try_divide(0, sum(positives))", fpr="try_divide(0, sum(negatives))"),
     )
     return points.unionByName(origin, allowMissingColumns=True)
 
@@ -90,7 +91,8 @@ def ranking_metrics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def _confusion_cells(flagged: str) -> dict[str, str]:
     tp, fp = (f"coalesce(sum(IF({flagged}, {side}, 0)), 0)" for side in ("positives", "negatives"))
-    return {"tp": tp, "fp": fp, "fn": f"coalesce(sum(positives), 0) - {tp}", "tn": f"coalesce(sum(negatives), 0) - {fp}"}
+    positives, negatives = (f"coalesce(sum({side}), 0)" for side in ("positives", "negatives"))
+    return {"tp": tp, "fp": fp, "fn": f"{positives} - {tp}", "tn": f"{negatives} - {fp}"}
 
 
 def class_metrics(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
@@ -113,7 +115,8 @@ def class_report(counts: DataFrame, negative_name: str, positive_name: str) -> D
     everyone = "tp + fp + fn + tn"
     macro = {name: f"({negative[name]} + {positive[name]}) / 2" for name in positive}
     weighted = {
-        name: ratio_or_zero(f"{negative[name]} * (tn + fp) + {positive[name]} * (fn + tp)", everyone) for name in positive
+        name: ratio_or_zero(f"{negative[name]} * (tn + fp) + {positive[name]} * (fn + tp)", everyone)
+        for name in positive
     }
 
     def line(name: str, as_negative: str, as_positive: str, metrics: dict[str, str]) -> str:
@@ -174,4 +177,6 @@ def calibration_table(counts: DataFrame) -> DataFrame:
         brier_score="sum(squared_error) OVER () / sum(n_rows) OVER ()",
     )
     p_value = named(p_value=chi_square_tail("hl_statistic", "degrees_of_freedom", N_DECILES - 2))
-    return overall.select("decile", "n_rows", "observed", "expected", "hl_term", "hl_statistic", *p_value, "brier_score")
+    return overall.select(
+        "decile", "n_rows", "observed", "expected", "hl_term", "hl_statistic", *p_value, "brier_score"
+    )

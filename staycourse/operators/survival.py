@@ -26,6 +26,6 @@ def kaplan_meier(exits: DataFrame, strata: Sequence[str]) -> DataFrame:
     )
     origin = record(step="0", month="0", n_at_risk="n_at_risk", n_events="0L", survival="1D", shown="is_first")
     drop = record(
-        step="step", month="month", n_at_risk="n_at_risk", n_events="n_events", survival="survival", shown="n_events > 0"
+        **{name: name for name in ("step", "month", "n_at_risk", "n_events", "survival")}, shown="n_events > 0"
     )
     return curve.select(*strata, as_rows([origin, drop])).where("shown").drop("shown")

@@ -56,6 +56,11 @@ def cohort_with_early_visits(tables: Tables) -> DataFrame:
     return cohort(tables, Side(early_visits(tables["visits"])))
 
 
+def distinct_forms(tables: Tables) -> DataFrame:
+    """The enrollment forms of people not yet in the cohort, each once."""
+    return tables["enrollment_forms"].dropDuplicates(["form_id"])
+
+
 def cohort_medians(tables: Tables, columns: Sequence[str]) -> dict[str, float]:
     """Exact medians over the cohort, read from patients and treatments alone."""
     return medians_of(value_counts(cohort(tables), columns))

@@ -95,7 +95,9 @@ def violations(tables: Tables, name: str) -> DataFrame:
 
 def orphans(tables: Tables) -> DataFrame:
     """The rows that name a patient who isn't registered. All tables share one anti-join."""
-    links = per_table(PATIENT_LINKED_TABLES, lambda name: tables[name].select(*named(row_id=key_of(name)), "patient_id"))
+    links = per_table(
+        PATIENT_LINKED_TABLES, lambda name: tables[name].select(*named(row_id=key_of(name)), "patient_id")
+    )
     registered = Side(tables["patients"].select("patient_id"), "left_anti")
     dangling = join_by_key(links.where("patient_id IS NOT NULL"), "patient_id", registered)
     return dangling.groupBy("table_name", "row_id", "patient_id").agg(*named(n_copies="count(*)"))
@@ -163,5 +165,6 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles and 95th percentiles of patient, visit and lab measures, to 0.1% in rank."""
     tables = TableFolder(spark, data_dir)
     return union_all(
-        approx_quantiles(tables[name], columns, MEASURE_QUANTILES, SKETCH_ACCURACY) for name, columns in MEASURES.items()
+        approx_quantiles(tables[name], columns, MEASURE_QUANTILES, SKETCH_ACCURACY)
+        for name, columns in MEASURES.items()
     )

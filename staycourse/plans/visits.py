@@ -12,6 +12,8 @@ from staycourse.functions.clinical import HAS_SERIOUS_SIDE_EFFECTS
 from staycourse.functions.sql import assign, flag, named, over
 from staycourse.sources.tables import TableFolder
 
+MONTHS_PER_MASK = 32
+
 
 def visit_history(visits: DataFrame) -> DataFrame:
     """Attendance, adherence, side effects, social support and weight range over all of a patient's visits."""
@@ -56,20 +58,25 @@ def early_visits(visits: DataFrame, months: int = EARLY_VISIT_MONTHS) -> DataFra
 def longest_missed_runs(visits: DataFrame) -> DataFrame:
     """Each patient's longest stretch of months with a missed visit and no attended one.
 
-    Visits are first reduced to one row per treatment month, so the window sees months, not visits.
+    Visits are first reduced to one bit per patient and month. Only missed months become rows again, so
+    the window sees a few rows per patient, however many visits there are.
     """
     dated = visits.where("patient_id IS NOT NULL AND visit_month IS NOT NULL")
-    months = dated.groupBy("patient_id", *named(month="bigint(visit_month)")).agg(*named(missed="NOT max(attendance)"))
+    month_bit = f"shiftleft(1L, pmod(visit_month, {MONTHS_PER_MASK}))"
+    masks = dated.groupBy("patient_id", *named(base=f"bigint(visit_month) - pmod(visit_month, {MONTHS_PER_MASK})")).agg(
+        *named(missed=f"bit_or(IF(NOT attendance, {month_bit}, 0)) & ~bit_or(IF(attendance, {month_bit}, 0))")
+    )
+    set_bits = "filter(sequence(0, length(bin(missed)) - 1), place -> getbit(missed, place) = 1)"
+    months = assign(masks, place=f"explode_outer({set_bits})").selectExpr("patient_id", "base + place AS month")
     in_order = over(["patient_id"], ["month"])
-    continues_run = f"lag(IF(missed, month, NULL)) {in_order} <=> month - 1"
-    openings = assign(months, opening=f"IF(missed AND NOT ({continues_run}), month, NULL)")
-    runs = assign(openings, run_length=f"IF(missed, month - max(opening) {in_order} + 1, 0)")
+    openings = assign(months, opening=f"IF(lag(month) {in_order} = month - 1, NULL, month)")
+    runs = assign(openings, run_length=f"coalesce(month - max(opening) {in_order} + 1, 0)")
     compared = assign(runs, longest=f"max(run_length) {over(['patient_id'])}")
     return compared.groupBy("patient_id").agg(
         *named(
-            n_missed_months="int(count_if(missed))",
+            n_missed_months="int(count(month))",
             longest_run="int(max(run_length))",
-            run_start_month="int(min(IF(missed AND run_length = longest, month - run_length + 1, NULL)))",
+            run_start_month="int(min(IF(run_length = longest, month - run_length + 1, NULL)))",
             interrupted=f"longest_run >= {INTERRUPTION_MONTHS}",
         )
     )

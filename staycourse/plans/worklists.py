@@ -87,7 +87,8 @@ def profile_cards(tables: Tables) -> DataFrame:
     requested = requested_patients(tables["record_requests"], "profile")
     their_predictions = join_by_key(tables["ml_predictions"], "patient_id", Side(requested, "left_semi"))
     patients = tables["patients"].select("patient_id", *CARD_COLUMNS, "employment_status")
-    cards = patients.join(requested, "patient_id", "left_semi").join(latest_scores(their_predictions), "patient_id", "left")
+    registered = patients.join(requested, "patient_id", "left_semi")
+    cards = registered.join(latest_scores(their_predictions), "patient_id", "left")
     return assign(cards, recommendation=f"IF({SCORE} >= {domain.MEDIUM_RISK_FROM}, 'intervene', 'monitor')")
 
 
@@ -96,7 +97,8 @@ def top_factors_by_tier(predictions: DataFrame, patients: DataFrame) -> DataFram
     latest = latest_scores(predictions, "top_risk_factor").where("top_risk_factor IS NOT NULL")
     registered = latest.join(patients, "patient_id", "left_semi")
     factors = registered.groupBy(*named(risk_tier=risk_tier(SCORE)), "top_risk_factor").agg(
-        *named(n_patients="count(*)", avg_probability=f"double(sum({SCORE})) / count(*)", rarity="-count(*)", place="1L")
+        *named(n_patients="count(*)", avg_probability=f"double(sum({SCORE})) / count(*)"),
+        *named(rarity="-count(*)", place="1L"),
     )
     return running_totals(factors, ["risk_tier"], ["rarity", "top_risk_factor"], ["n_patients", "place"]).select(
         *("risk_tier", "top_risk_factor", "n_patients"),

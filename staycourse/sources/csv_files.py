@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse.functions import text
-from staycourse.functions.sql import as_rows, first_match, literal, named, record
+from staycourse.functions.sql import array, first_match, named
 from staycourse.sources import files
 
 DIALECT = {
@@ -20,7 +20,7 @@ DIALECT = {
 # A file whose values may span lines is read by one task, so no file is allowed to grow large.
 ROWS_PER_FILE = 1_000_000
 
-# The kinds of column that values can reveal, narrowest first, and the type that each is read as.
+# The kinds of column that values can reveal, and the type that each is read as. Any other stays text.
 KIND_TYPES = {"boolean": "boolean", "integer": "bigint", "number": "double", "date": "date"}
 
 
@@ -53,25 +53,33 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     return fields.select(*named(**{name: typed(name) for name in columns if name in fields.columns}))
 
 
+def _kind_of(value: str) -> str:
+    """The narrowest kind of one value. Text that sorts after the digits needs no regular expression."""
+    is_integer = text.matches(value, r"[-+]?\d+") + f" AND try_cast({value} AS bigint) IS NOT NULL"
+    cases = {
+        f"{value} IS NULL OR {value} = ''": None,
+        f"octet_length({value}) <= 5 AND lower({value}) IN ('true', 'false')": "boolean",
+        f"{value} >= ':'": "text",
+        is_integer: "integer",
+        text.matches(value, r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"): "number",
+        text.parsed(value, "date") + " IS NOT NULL": "date",
+    }
+    return first_match(cases, "text")
+
+
 def column_kinds(fields: DataFrame) -> DataFrame:
     """Per text column: the narrowest kind that fits all of its values, and how many are filled."""
-    fits = {
-        "boolean": text.matches("value", text.BOOLEAN_PATTERN),
-        "integer": text.matches("value", r"[-+]?\d+") + " AND try_cast(value AS bigint) IS NOT NULL",
-        "number": text.matches("value", r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"),
-        "date": text.parsed("value", "date") + " IS NOT NULL",
-    }
-    cells = fields.select(
-        as_rows(record(column_name=literal(name), value=f"nullif(`{name}`, '')") for name in fields.columns)
-    )
-    seen = cells.groupBy("column_name").agg(
-        *named(n_rows="count(*)", n_filled="count(value)"),
-        *named(**{f"is_{kind}": f"every(value IS NULL OR {fit})" for kind, fit in fits.items()}),
-    )
-    names = fields.sparkSession.range(1).select(F.explode(F.lit(fields.columns)).alias("column_name"))
-    kind = first_match({"n_filled = 0": "empty", **{f"is_{kind}": kind for kind in KIND_TYPES}}, "text")
-    complete = names.join(seen, "column_name", "left").fillna(0)
-    return complete.select("column_name", *named(kind=kind), "n_rows", "n_filled")
+    cells = fields.selectExpr(f"posexplode({array(f'`{name}`' for name in fields.columns)}) AS (position, value)")
+    seen = cells.groupBy("position", *named(seen=_kind_of("value"))).agg(*named(n="count(*)"))
+    names = fields.sparkSession.range(1).select(F.posexplode(F.lit(fields.columns)).alias("position", "column_name"))
+    kind = """CASE
+        WHEN count(seen) = 0 THEN 'empty'
+        WHEN count(seen) = 1 THEN max(seen)
+        WHEN every(seen IN ('integer', 'number')) THEN 'number'
+        ELSE 'text'
+    END"""
+    columns = names.join(seen, "position", "left").groupBy("column_name")
+    return columns.agg(*named(kind=kind, n_rows="coalesce(sum(n), 0)", n_filled="sum(IF(seen IS NULL, 0, n))"))
 
 
 def describe_csv(spark: SparkSession, path: str) -> DataFrame:

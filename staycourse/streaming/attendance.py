@@ -9,7 +9,7 @@ from staycourse.functions.sql import assign, named
 from staycourse.sources.tables import TableFolder
 from staycourse.sources.versions import VersionedTable
 from staycourse.sources.workspace import new_work_folder
-from staycourse.streaming.runtime import Pace, start, table_stream
+from staycourse.streaming.runtime import Pace, first_arrivals, start, table_stream
 
 MONTHLY_COUNTS = {
     "n_visits": "count(*)",
@@ -20,7 +20,8 @@ MONTHLY_COUNTS = {
 
 def running_visit_metrics(visits: DataFrame) -> DataFrame:
     """Per patient: attendance, adherence and the low-attendance alert, as a streaming aggregate."""
-    distinct = visits.where("patient_id IS NOT NULL").dropDuplicates(["visit_id"])
+    needed = visits.select("visit_id", "patient_id", "visit_date", "attendance", "adherence_score")
+    distinct = first_arrivals(needed.where("patient_id IS NOT NULL"), "visit_id")
     return distinct.groupBy("patient_id").agg(
         *named(
             n_visits="count(*)",
@@ -45,11 +46,12 @@ def add_to_months(months: DataFrame | None, new_visits: DataFrame, patients: Dat
     return assign(totals, attendance_pct=percent("n_attended", "n_visits"))
 
 
-def stream_visit_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_visit_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each patient's attendance, adherence and alert current; a batch writes only changed patients."""
     table = VersionedTable(spark, f"{out_dir or new_work_folder(spark, 'stream')}/visit_metrics", "patient_id")
-    visits = table_stream(spark, data_dir, "visits", pace)
-    metrics = running_visit_metrics(visits.select("visit_id", "patient_id", "visit_date", "attendance", "adherence_score"))
+    metrics = running_visit_metrics(table_stream(spark, data_dir, "visits", pace))
     writer = metrics.writeStream.outputMode("update").foreachBatch(table.upsert)
     start(spark, writer, f"{table.folder}/_checkpoint", pace).awaitTermination()
     return table.read() or spark.createDataFrame([], metrics.schema)
@@ -65,7 +67,8 @@ def stream_monthly_attendance(
         return add_to_months(table.read(before=batch_no), batch, TableFolder(spark, data_dir)["patients"])
 
     visits = table_stream(spark, data_dir, "visits", pace).where("patient_id IS NOT NULL AND visit_date IS NOT NULL")
-    distinct = visits.select("visit_id", "patient_id", "visit_date", "attendance", "side_effects").dropDuplicates(["visit_id"])
-    writer = distinct.writeStream.foreachBatch(lambda batch, batch_no: table.replace(updated(batch, batch_no), batch_no))
+    needed = visits.select("visit_id", "patient_id", "visit_date", "attendance", "side_effects")
+    distinct = first_arrivals(needed, "visit_id")
+    writer = distinct.writeStream.foreachBatch(lambda batch, number: table.replace(updated(batch, number), number))
     start(spark, writer, f"{table.folder}/_checkpoint", pace).awaitTermination()
     return table.read() or updated(spark.createDataFrame([], distinct.schema), 0)

@@ -29,7 +29,7 @@ def ledger_entries(versions: DataFrame, patients: DataFrame) -> DataFrame:
 
 def _contributions(entries: DataFrame, sign: int) -> DataFrame:
     return entries.where("region IS NOT NULL").select(
-        "region", *named(n_closed=f"{sign}L", n_dropouts=f"IF({IS_DROPOUT}, {sign}L, 0L)", n_success=f"IF({IS_SUCCESS}, {sign}L, 0L)")
+        "region", *named(**{name: f"IF({condition}, {sign}L, 0L)" for name, condition in COUNTS.items()})
     )
 
 
@@ -48,12 +48,15 @@ def apply_edits(ledger: VersionedTable, rates: VersionedTable, entries: DataFram
     try:
         ledger.upsert(edits.drop("previous"), version)
         earlier = rates.read(before=version).select("region", *COUNTS)
-        rates.replace(_rates(earlier, _contributions(edits, 1), _contributions(edits.select("previous.*"), -1)), version)
+        added, withdrawn = _contributions(edits, 1), _contributions(edits.select("previous.*"), -1)
+        rates.replace(_rates(earlier, added, withdrawn), version)
     finally:
         edits.unpersist()
 
 
-def stream_outcome_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_outcome_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep regional dropout and success rates current, starting from the treatments table."""
     out_dir = out_dir or new_work_folder(spark, "stream")
     ledger = VersionedTable(spark, f"{out_dir}/outcome_ledger", "treatment_id")

@@ -1,7 +1,10 @@
 """Reading input tables as streams, and starting queries that can resume."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,15 +19,13 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream proceeds. Without an interval such as '1 minute', it catches up and then stops.
-
-    `files_per_batch` bounds a batch, and with it the most that copies of one record can bring to a task.
-    """
+    """How a stream proceeds. Without an interval such as '1 minute', it catches up and then stops."""
 
     every: str | None = None
     files_per_batch: int = 1000
@@ -39,6 +40,20 @@ def table_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Dat
     return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each record once, however often and however late its copies come.
+
+    A streaming `dropDuplicates` sends all copies of a record to one task. Thinning them within each
+    Arrow batch first keeps that task small even if one record makes up much of the stream.
+    """
+
+    def without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(without_neighbouring_copies, stream.schema).dropDuplicates([key])
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query from its checkpoint folder, leaving the session's settings as they were."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -13,7 +13,10 @@ MAY_REPEAT = ("visits", "lab_results", "treatment_updates", "enrollment_forms")
 SKEWED = ("treatments", "visits", "ml_predictions", "treatment_updates")
 
 ODD_VALUES = {
-    "string": ["", " ", "None", "Unknown", "NaN", "north", "Nörth ", "*", "=North", "it's", 'a "b",\\', "😀", "～", "x" * 101],
+    "string": [
+        *("", " ", "None", "Unknown", "NaN", "north", "Nörth "),
+        *("*", "=North", "it's", 'a "b",\\', "😀", "～", "x" * 101),
+    ],
     "int": [-(2**31), -1, 0, 1, 25, 26, 120, 121, 999, 2**31 - 1],
     "decimal(5,2)": [Decimal("-999.99"), Decimal("0.00"), Decimal("999.99")],
     "decimal(6,2)": [Decimal(text) for text in ("-9999.99", "-0.01", "0.00", "20.00", "20.50", "21.50", "9999.99")],

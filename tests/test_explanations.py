@@ -17,13 +17,15 @@ from tests.support import assert_same_rows, by_key, expected_table, final_plan,
 @pytest.fixture(scope="module")
 def facts(experiment):
     """Each treatment's model features by name."""
-    return {key: dict(zip(MODEL_FEATURES, row)) for key, row in by_key(experiment.rows, "treatment_id", "features").items()}
+    vectors = by_key(experiment.rows, "treatment_id", "features")
+    return {treatment_id: dict(zip(MODEL_FEATURES, vector)) for treatment_id, vector in vectors.items()}
 
 
 def holds(condition, values):
     low, name, relation, bound = re.fullmatch(r"(?:(\S+) < )?(\w+) ?(<=|>|=) ?(\S+)", condition).groups()
     value, bound = values[name], float(bound)
-    return (low is None or float(low) < value) and {"<=": value <= bound, ">": value > bound, "=": value == bound}[relation]
+    truths = {"<=": value <= bound, ">": value > bound, "=": value == bound}
+    return truths[relation] and (low is None or float(low) < value)
 
 
 def weighted_fit(columns, scores, weights, penalty):
@@ -56,8 +58,10 @@ def test_a_constant_score_still_gives_distinct_features():
 
 
 def test_samples_follow_the_background(spark, medium_dir):
-    samples = neighbourhood.explainer_neighbourhood(spark, medium_dir).toPandas().sort_values(["treatment_id", "sample_no"])
-    requested = {row["patient_id"] for row in stored_rows(medium_dir, "record_requests") if row["request_kind"] == "profile"}
+    samples = neighbourhood.explainer_neighbourhood(spark, medium_dir).toPandas()
+    samples = samples.sort_values(["treatment_id", "sample_no"])
+    requests = stored_rows(medium_dir, "record_requests")
+    requested = {row["patient_id"] for row in requests if row["request_kind"] == "profile"}
     matrix = expected_table("feature_matrix", medium_dir).to_pandas().sort_values("treatment_id")
     subjects = matrix[matrix.patient_id.isin(requested)]
     bins, values = (np.stack(samples[name]).reshape(len(subjects), 500, 29) for name in ("bins", "features"))
@@ -76,7 +80,8 @@ def test_samples_follow_the_background(spark, medium_dir):
             cdf = np.vectorize(NormalDist(expected["mean"], expected["std"]).cdf)
             low, high = cdf([expected["lower_bound"], expected["upper_bound"]])
             assert expected["lower_bound"] <= drawn[0] and drawn[-1] <= expected["upper_bound"]
-            assert np.abs((cdf(drawn) - low) / (high - low) - np.linspace(0, 1, len(drawn))).max() < 2 / len(drawn) ** 0.5
+            shares_below = (cdf(drawn) - low) / (high - low)
+            assert np.abs(shares_below - np.linspace(0, 1, len(drawn))).max() < 2 / len(drawn) ** 0.5
         else:
             assert set(drawn) == {expected["bin" if expected["kind"] == "categorical" else "mean"]}
 
@@ -110,7 +115,7 @@ def test_both_ways_of_scoring_explain_alike_and_never_shuffle_samples(model, exp
 
 
 def test_local_explanations_hold_for_their_subjects(spark, medium_dir, model_dir, model, experiment, facts):
-    rows = explanations.local_explanations(spark, medium_dir, model_dir).toPandas().sort_values(["treatment_id", "rank"])
+    rows = explanations.local_explanations(spark, medium_dir, model_dir).toPandas().sort_values("rank")
     scores = by_key(with_scores(model.classifier, experiment.rows), "treatment_id", "risk_score")
     np.testing.assert_allclose(rows.risk_score, rows.treatment_id.map(scores), rtol=1e-12)
     for treatment_id, own in rows.groupby("treatment_id"):

@@ -37,7 +37,8 @@ def test_a_ratio_over_zero_is_null(spark):
 def test_normal_tail(spark):
     points = [step / 10 for step in range(-5, 400)]
     expected = [min(1, math.erfc(z / math.sqrt(2))) for z in points]
-    assert evaluate(spark, distributions.two_sided_normal_tail("x"), points, "double") == pytest.approx(expected, abs=2e-7)
+    found = evaluate(spark, distributions.two_sided_normal_tail("x"), points, "double")
+    assert found == pytest.approx(expected, abs=2e-7)
 
 
 def test_normal_quantile(spark):

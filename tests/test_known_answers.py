@@ -52,7 +52,8 @@ def registry(tmp_path_factory):
 
 
 def test_features_come_from_raw_values(spark, registry):
-    features = by_key(cohort.derived_features(spark, registry), "patient_id", "age_group", "far_from_clinic", "very_far")
+    derived = cohort.derived_features(spark, registry)
+    features = by_key(derived, "patient_id", "age_group", "far_from_clinic", "very_far")
     assert features == {1: ("<25", 0, 0), 2: ("25-35", 1, 0), 3: ("50-65", 1, 1), 4: (">65", 0, 0), 5: ("35-50", 0, 0)}
     scores = by_key(cohort.access_scores(spark, registry), "patient_id", "accessibility_score", "support_score")
     assert scores == {1: (14, 5), 2: (88.4, 0), 3: (52.65, 1), 4: (None, 4), 5: (15, 0)}
@@ -122,7 +123,8 @@ def test_ten_scores_priced_by_hand(spark, tmp_path):
     )
     overall = by_key(evaluation.ranking_quality(spark, folder), "scope", "roc_auc", "average_precision")["all"]
     assert overall == pytest.approx((16.5 / 21, (1 + 2 / 3 + 3 / 7) / 3))
-    assert tuple(evaluation.optimal_threshold(spark, folder).first()) == (Decimal("0.25"), 10, 3, 4, 0, 7, -400, 14800, 1480000)
+    cheapest = evaluation.optimal_threshold(spark, folder).first()
+    assert tuple(cheapest) == (Decimal("0.25"), 10, 3, 4, 0, 7, -400, 14800, 1480000)
     bins = by_key(worklists.risk_histograms(spark, folder).where("variable = 'risk_score'"), "bin", "n_rows")
     assert (bins[9], bins[10]) == (0, 2)
 
@@ -139,4 +141,5 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark, medium_dir):
     for row in estimates:
         values, q = ordered[row["variable"]], float(row["quantile"])
         assert row["n_values"] == len(values)
-        assert values[int((q - 0.001) * len(values)) - 1] <= row["estimate"] <= values[int((q + 0.001) * len(values)) + 1]
+        lowest, highest = values[int((q - 0.001) * len(values)) - 1], values[int((q + 0.001) * len(values)) + 1]
+        assert lowest <= row["estimate"] <= highest

@@ -81,14 +81,16 @@ def test_boosted_trees_learn_and_are_saved(spark, medium_dir, tmp_path):
 def test_logistic_coefficients_are_those_of_newtons_method(spark, small_dir):
     matrix = expected_table("feature_matrix", small_dir)
     raw, labels = np.array(matrix["features"].to_pylist()), matrix["dropout_label"].to_numpy()
-    design = np.column_stack([(raw - raw.mean(axis=0)) / np.where(raw.std(axis=0), raw.std(axis=0), 1), np.ones(len(raw))])
+    scaled = (raw - raw.mean(axis=0)) / np.where(raw.std(axis=0), raw.std(axis=0), 1)
+    design = np.column_stack([scaled, np.ones(len(raw))])
     penalty, optimum = np.diag([1.0] * len(MODEL_FEATURES) + [0.0]), np.zeros(design.shape[1])
     for _ in range(30):
         fitted = 1 / (1 + np.exp(-design @ optimum))
         curvature = design.T * (fitted * (1 - fitted)) @ design + penalty
         optimum -= np.linalg.solve(curvature, design.T @ (fitted - labels) + penalty @ optimum)
 
-    terms = baselines.logistic_baseline(spark, small_dir).toPandas().set_index("term").loc[[*MODEL_FEATURES, "intercept"]]
+    terms = baselines.logistic_baseline(spark, small_dir).toPandas()
+    terms = terms.set_index("term").loc[[*MODEL_FEATURES, "intercept"]]
 
     np.testing.assert_allclose(terms.coefficient, optimum, atol=5e-4)
     np.testing.assert_allclose(terms.odds_ratio, np.exp(terms.coefficient))
@@ -126,7 +128,8 @@ def test_an_unfinished_model_is_not_available(spark, small_dir, tmp_path):
 
 
 def test_a_form_scores_like_a_treatment_with_the_same_facts(spark, medium_dir, experiment, model, model_dir, tmp_path):
-    forms = [row | {"form_id": row["treatment_id"]} for row in records(closed_treatments(TableFolder(spark, medium_dir)))]
+    treatments = records(closed_treatments(TableFolder(spark, medium_dir)))
+    forms = [row | {"form_id": row["treatment_id"]} for row in treatments]
     assessed = score_new_patients(spark, input_folder(tmp_path, enrollment_forms=forms + forms[:9]), model_dir)
     expected = by_key(baselines.predictions(model.classifier, experiment), "treatment_id", "risk_score")
     assert by_key(assessed, "form_id", "dropout_probability") == expected
@@ -152,7 +155,8 @@ def test_streamed_forms_are_scored_once_and_as_in_batch(spark, medium_dir, model
 
 def test_cross_validation_equals_fitting_fold_by_fold(spark, small_dir):
     small = experiment_on(spark, small_dir)
-    summary = validation.fold_summary(small.cross_validate({"forest": SMALL_FOREST}), small.n_train).toPandas().set_index("metric")
+    folds = small.cross_validate({"forest": SMALL_FOREST})
+    summary = validation.fold_summary(folds, small.n_train).toPandas().set_index("metric")
     for fold in (0, 4):
         unseen = with_scores(small.fit(SMALL_FOREST, fold), small.rows.where(f"fold = {fold}")).toPandas()
         labels, scores = unseen.dropout_label, unseen.risk_score
@@ -197,4 +201,5 @@ def test_the_search_saves_its_best_candidate(spark, small_dir, tmp_path):
     table = forest_random_search(spark, small_dir, str(tmp_path)).toPandas().set_index("candidate_no")
     np.testing.assert_allclose(table.mean_score, table.fold_scores.map(np.mean))
     assert list(table.index[table.is_best]) == [table.mean_score.idxmax()]
-    assert RiskModel.load(spark, str(tmp_path)).classifier.stages[0].getNumTrees == table.n_trees[table.mean_score.idxmax()]
+    (saved,) = RiskModel.load(spark, str(tmp_path)).classifier.stages
+    assert saved.getNumTrees == table.n_trees[table.mean_score.idxmax()]

@@ -75,7 +75,8 @@ def test_a_huge_repeat_count_is_shared_among_tasks(spark):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_equal_a_plain_window(spark, either_route, descending):
-    rows = spark.range(900).selectExpr("IF(id % 5 = 0, NULL, id % 2) AS g", "hash(id) AS place", "id % 7 AS n").distinct()
+    columns = ("IF(id % 5 = 0, NULL, id % 2) AS g", "hash(id) AS place", "id % 7 AS n")
+    rows = spark.range(900).selectExpr(*columns).distinct()
     expected = rows.selectExpr(
         "*",
         f"sum(n) OVER (PARTITION BY g ORDER BY place {'DESC' if descending else ''}) AS n_through",
@@ -87,8 +88,10 @@ def test_running_totals_equal_a_plain_window(spark, either_route, descending):
 def test_quantiles_interpolate_like_numpy(spark, either_route):
     chance = random.Random(1)
     groups = {size: [chance.choice([0.5, chance.gauss(0, 9)]) for _ in range(size)] for size in (1, 2, 3, 4, 21, 400)}
-    rows = small_table(spark, [(g, x) for g, values in groups.items() for x in [*values, None]], {"g": "int", "x": "double"})
-    found = exact_quantiles(value_counts(rows, ["x"], ["g"]), ["g"], a=Decimal("0.25"), b=Decimal("0.5"), c=Decimal("0.95"))
+    cells = [(size, x) for size, values in groups.items() for x in [*values, None]]
+    rows = small_table(spark, cells, {"g": "int", "x": "double"})
+    counts = value_counts(rows, ["x"], ["g"])
+    found = exact_quantiles(counts, ["g"], a=Decimal("0.25"), b=Decimal("0.5"), c=Decimal("0.95"))
     for size, quantiles in by_key(found, "g", "a", "b", "c").items():
         assert quantiles == pytest.approx(np.quantile(groups[size], [0.25, 0.5, 0.95]), abs=1e-12)
 
@@ -103,7 +106,8 @@ def test_a_value_exactly_on_a_fence_is_no_outlier(spark):
 def test_rank_sum_test_by_hand(spark):
     cases = [(0, 1), (0, 2), (0, 2), (0, 4), (1, 2), (1, 5), (1, 6), (1, None)]
     rows = small_table(spark, cases, {"label": "int", "x": "int"}).selectExpr("*", "3 AS flat")
-    tests = by_key(rank_sum_test(value_counts(rows, ["x", "flat"], ["label"]), ["variable"], "label"), "variable", "u", "z", "p_value")
+    counts = value_counts(rows, ["x", "flat"], ["label"])
+    tests = by_key(rank_sum_test(counts, ["variable"], "label"), "variable", "u", "z", "p_value")
     assert tests["x"] == pytest.approx((2, 1.284149, 0.199090), abs=1e-6)
     assert tests["flat"] == (8, None, None)
 
@@ -112,14 +116,16 @@ def test_correlations_equal_those_of_pandas(spark):
     noise = np.random.default_rng(2).normal(size=(60, 3))
     frame = pd.DataFrame({"far": 1e9 + noise[:, 0], "gappy": noise[:, :2].sum(axis=1), "flat": 0.1, "step": 0.0})
     frame.loc[:19, ["gappy", "step"]] = [np.nan, 1.0]
-    found = pairwise_correlations(spark.createDataFrame(frame).replace(np.nan, None), list(frame), {"far": 1e9}).toPandas()
+    rows = spark.createDataFrame(frame).replace(np.nan, None)
+    found = pairwise_correlations(rows, list(frame), {"far": 1e9}).toPandas()
     matrix = found.pivot(index="variable_a", columns="variable_b", values="r").loc[list(frame), list(frame)]
     np.testing.assert_allclose(matrix, frame.assign(far=frame.far - 1e9).corr(), atol=1e-12)
 
 
 def test_kaplan_meier_by_hand(spark):
     exits = [(1, 1), (2, 1), (2, 0), (3, 0), (4, 1), (6, 0), (7, 1)]
-    rows = small_table(spark, exits, {"month": "int", "n_events": "bigint"}).selectExpr("*", "1L AS n_rows", "'a' AS stratum")
+    rows = small_table(spark, exits, {"month": "int", "n_events": "bigint"})
+    rows = rows.selectExpr("*", "1L AS n_rows", "'a' AS stratum")
     curve = kaplan_meier(rows, ["stratum"]).orderBy("step").toPandas()
     assert list(curve.month) == [0, 1, 2, 4, 7]
     assert list(curve.survival) == pytest.approx([1, 6 / 7, 5 / 7, 10 / 21, 0])

@@ -33,9 +33,12 @@ def test_all_rules_of_a_table_share_one_scan(plan_of):
 def test_top_lists_are_trimmed_before_rows_move(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(worklists.top_risk_table)
     tables = TableFolder(spark, small_dir)
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(add_to_lists(None, tables["ml_predictions"], tables["patients"])))
+    daily_lists = add_to_lists(None, tables["ml_predictions"], tables["patients"])
+    assert re.search(r"WindowGroupLimit .* Partial", final_plan(daily_lists))
 
 
-@pytest.mark.parametrize("query", [saved_filters.filtered_region_summary, evaluation.threshold_sweep, cohort.patient_analytics])
+@pytest.mark.parametrize(
+    "query", [saved_filters.filtered_region_summary, evaluation.threshold_sweep, cohort.patient_analytics]
+)
 def test_no_nested_loops_windows_or_python(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|Window", plan_of(query))

@@ -13,7 +13,8 @@ from tests.support import by_key, records
 
 
 def test_csv_tables_take_their_declared_shape(spark, tmp_path):
-    (tmp_path / "patients.csv").write_text("age,patient_id,alcohol_use,previous_tb,note\n31.0,1,None,,x\nNaN,2,,True,y\n")
+    content = "age,patient_id,alcohol_use,previous_tb,note\n31.0,1,None,,x\nNaN,2,,True,y\n"
+    (tmp_path / "patients.csv").write_text(content)
     tables = TableFolder(spark, str(tmp_path))
     assert list(tables) == ["patients"]
     assert by_key(tables["patients"], "patient_id", "age", "alcohol_use", "previous_tb", "diabetes", "region") == {
