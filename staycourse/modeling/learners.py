@@ -24,6 +24,11 @@ VECTOR = "feature_vector"
 WEIGHT = "class_weight"
 DEEPEST_TREE = 30
 
+# Very deep trees would grow with the data, yet a model must fit on one machine. Their leaves each hold
+# at least this share of the training weight, which only matters beyond some thousands of rows.
+UNCHECKED_DEPTH = 12
+SMALLEST_DEEP_LEAF = 2.0**-UNCHECKED_DEPTH
+
 # A learner makes an estimator for a given number of training rows.
 Learner = Callable[[int], Estimator]
 
@@ -49,8 +54,7 @@ class _ForestClassifier(RandomForestClassifier):
 class Forest:
     """A class-balanced random forest. The defaults are the baseline.
 
-    The baseline's depth is bounded so that the model's size doesn't grow with the data. A `max_depth`
-    of None grows trees as deep as MLlib allows. Category codes are split as ordered numbers.
+    A `max_depth` of None grows trees as deep as MLlib allows. Category codes are split as ordered numbers.
     """
 
     n_trees: int = 200
@@ -60,13 +64,15 @@ class Forest:
     bootstrap: bool = True
 
     def __call__(self, n_rows: int) -> Estimator:
+        depth = self.max_depth or DEEPEST_TREE
         forest = _ForestClassifier(
             featuresCol=VECTOR,
             labelCol=LABEL,
             weightCol=WEIGHT,
             numTrees=self.n_trees,
-            maxDepth=self.max_depth or DEEPEST_TREE,
+            maxDepth=depth,
             minInstancesPerNode=self.min_leaf,
+            minWeightFractionPerNode=SMALLEST_DEEP_LEAF if depth > UNCHECKED_DEPTH else 0.0,
             featureSubsetStrategy=self.max_features,
             bootstrap=self.bootstrap,
             cacheNodeIds=True,

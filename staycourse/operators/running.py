@@ -34,11 +34,17 @@ def running_totals(
 
 
 def running_totals_by_slice(
-    rows: DataFrame, groups: Sequence[str], slice_no: str, order: Sequence[str], amounts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    slice_no: str,
+    order: Sequence[str],
+    amounts: Sequence[str],
+    few_slices: bool = False,
 ) -> DataFrame:
     """`running_totals` for rows whose column `slice_no` never falls along `order`.
 
-    Each slice is summed on its own and then lifted by the total of the slices before it.
+    Each slice is summed on its own and then lifted by the total of the slices before it. Set
+    `few_slices` if groups and slices are known to be few enough for their totals to be broadcast.
     """
     keys = [*groups, slice_no]
     slices = rows.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in amounts}))
@@ -48,7 +54,8 @@ def running_totals_by_slice(
         *named(**{f"{name}_total": f"sum({name}) {over(groups)}" for name in amounts}),
     )
     within = assign(rows, **{f"_within_{name}": f"sum({name}) {over(keys, order, SO_FAR)}" for name in amounts})
-    return within.join(offsets, F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))).select(
+    same_slice = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
+    return within.join(F.broadcast(offsets) if few_slices else offsets, same_slice).select(
         *rows.columns,
         *named(**{f"{name}_through": f"_before_{name} + _within_{name}" for name in amounts}),
         *(f"{name}_total" for name in amounts),

@@ -11,7 +11,7 @@ from staycourse.operators.running import running_totals_by_slice
 TEST_SHARE = Fraction(1, 5)
 N_FOLDS = 5
 
-# The leading bits of the hash cut each class into 2**SLICE_BITS slices of equal expected size.
+# The leading bits of the hash cut each of the two classes into 2**SLICE_BITS slices of equal expected size.
 SLICE_BITS = 12
 
 
@@ -26,7 +26,7 @@ def split_by_class(
     """
     drawn = assign(rows, _one="1L", _draw=f"xxhash64({seed}, {key})")
     sliced = assign(drawn, _slice=f"shiftright(_draw, {64 - SLICE_BITS})")
-    ranked = running_totals_by_slice(sliced, [label], "_slice", ["_draw", key], ["_one"])
+    ranked = running_totals_by_slice(sliced, [label], "_slice", ["_draw", key], ["_one"], few_slices=True)
     n_test = f"({2 * test_share.numerator} * _one_total + {test_share.denominator}) DIV {2 * test_share.denominator}"
     return ranked.select(
         *rows.columns,

@@ -151,11 +151,6 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns_with_gaps(merged_records(TableFolder(spark, data_dir)))
 
 
-def missing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag which intake fields each cohort treatment lacks. `missing_intake_rates` gives the totals."""
-    return intake_gap_flags(cohort(TableFolder(spark, data_dir)))
-
-
 def missing_intake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the missing count and percent of each of the five intake fields."""
     return intake_gap_rates(cohort(TableFolder(spark, data_dir)))

@@ -26,7 +26,7 @@ KIND_TYPES = {"boolean": "boolean", "integer": "bigint", "number": "double", "da
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Publish the rows as `<name>.csv`, a folder of part files that replaces its earlier edition."""
-    path = f"{folder}/{name}.csv"
+    path = files.claim(rows.sparkSession, f"{folder}/{name}.csv")
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, mode="overwrite")
     return path

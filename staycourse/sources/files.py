@@ -44,6 +44,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve an output path for this library, and return it.
+
+    Later runs may then replace what they find there. Anything else of that name is left alone.
+    """
+    folder, _, name = path.rpartition("/")
+    marker = f"{folder}/_outputs/{name}"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by staycourse. Choose another output folder.")
+        write_text(spark, marker)
+    return path
+
+
 def require_different(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Refuse to write tables over the ones that they are read from."""
     located = [_locate(spark, folder) for folder in (input_folder, output_folder)]

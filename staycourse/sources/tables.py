@@ -70,8 +70,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish the rows as `<name>.parquet`, replacing its earlier edition, and read them back."""
-    rows.write.parquet(table_path(folder, name), mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
+    path = files.claim(rows.sparkSession, table_path(folder, name))
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(tables: Tables, folder: str) -> dict[str, DataFrame]:

@@ -1,8 +1,8 @@
 """Outputs that are replaced all at once or not at all.
 
 Each version goes to a new folder and counts only once its marker exists. A stopped writer therefore
-leaves the previous version whole, and a replayed one changes nothing. Old folders are left to the
-storage's retention policy.
+leaves the previous version whole, and a replayed one changes nothing. Nothing is deleted here; versions
+before the newest snapshot can be removed whenever no job is running or waiting to resume.
 """
 
 import uuid

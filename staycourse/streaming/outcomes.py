@@ -17,7 +17,7 @@ from staycourse.sources.versions import VersionedTable
 from staycourse.sources.workspace import new_work_folder
 from staycourse.streaming.runtime import Pace, start, table_stream
 
-COUNTS = ("n_closed", "n_dropouts", "n_success")
+COUNTS = {"n_closed": IS_CLOSED, "n_dropouts": IS_DROPOUT, "n_success": IS_SUCCESS}
 
 
 def ledger_entries(versions: DataFrame, patients: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from staycourse.sources import versions
 from staycourse.sources.csv_files import describe_csv, read_csv, read_csv_inferred
-from staycourse.sources.tables import TableFolder, small_table
+from staycourse.sources.tables import TableFolder, small_table, write_table
 from staycourse.sources.versions import VersionedTable, finished_versions
 from staycourse.sources.workspace import new_work_folder, shared_folder
 from tests.support import by_key, records
@@ -66,6 +66,15 @@ def test_upserts_survive_failures_replays_and_compaction(spark, tmp_path, monkey
     assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
 
 
+def test_only_the_librarys_own_outputs_are_replaced(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path), "ours")
+    assert write_table(spark.range(2), str(tmp_path), "ours").count() == 2
+    (tmp_path / "theirs.parquet").write_text("someone else's file")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), str(tmp_path), "theirs")
+    assert (tmp_path / "theirs.parquet").read_text() == "someone else's file"
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "x"), new_work_folder(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))
