@@ -21,6 +21,10 @@ OPTIONS = {
     "run_date": ("--run-date", {"type": date.fromisoformat, "help": "date of the run, as yyyy-mm-dd"}),
     "day": ("--day", {"type": date.fromisoformat, "help": "day to list (default: the log's latest)"}),
     "threshold": ("--threshold", {"type": Decimal, "help": "alert threshold"}),
+    "ages": ("--ages", {"nargs": 2, "type": int, "help": "lowest and highest age to keep"}),
+    "regions": ("--regions", {"nargs": "*", "help": "regions to keep"}),
+    "hiv_statuses": ("--hiv-statuses", {"nargs": "*", "help": "HIV statuses to keep"}),
+    "start_years": ("--start-years", {"nargs": "*", "type": int, "help": "years of treatment start to keep"}),
     "development_regions": ("--regions", {"nargs": "+", "help": "regions to train in"}),
     "n_candidates": ("--candidates", {"type": int, "default": FULL_SEARCH, "help": "forest settings to try"}),
     "pace": ("--every", {"type": Pace, "help": "keep running at an interval like '1 minute' (default: catch up)"}),

@@ -62,6 +62,10 @@ def _decimals(cut: float) -> str:
 
 
 def _describe_bins(counts: DataFrame, cuts: dict[str, list[float] | None], n_all: int) -> DataFrame:
+    def mean_of(value: str) -> str:
+        """Decimals add up alike in any order, so the samples drawn from a bin don't depend on file layout."""
+        return f"double(sum(CAST({value} * n_rows / {n_all}L AS decimal(38,18)))) * {n_all}L / sum(n_rows)"
+
     placed = assign(
         counts.withColumn("cuts", constant(cuts, "map<string,array<double>>")[counts.feature]),
         bin="IF(cuts IS NULL, int(value), size(filter(cuts, cut -> cut < value)))",
@@ -75,8 +79,8 @@ def _describe_bins(counts: DataFrame, cuts: dict[str, list[float] | None], n_all
             n="sum(n_rows)",
             lowest="min(value)",
             highest="max(value)",
-            average="sum(value * n_rows) / sum(n_rows)",
-            variance="sum(shifted * shifted * n_rows) / sum(n_rows) - pow(sum(shifted * n_rows) / sum(n_rows), 2)",
+            average=mean_of("value"),
+            variance=f"{mean_of('shifted * shifted')} - pow({mean_of('shifted')}, 2)",
         )
     )
     spread = {

@@ -13,6 +13,9 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# A forest of this many nodes takes about 100 MB in each Python worker. MLlib scores larger ones.
+MAX_NODES = 2_000_000
+
 # Pairs of row and tree that advance together; this many keep the working arrays in the CPU cache.
 WALKS_AT_ONCE = 10_000
 

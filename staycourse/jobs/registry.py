@@ -17,7 +17,7 @@ STATUSES = ("repeat", "invalid", "orphan", "loaded")
 REASONS = {"repeat": "another row has this id", "orphan": "the patient is not loaded"}
 
 
-def judge_rows(rows: DataFrame, table: str, loaded_patients: DataFrame | None) -> DataFrame:
+def classify_rows(rows: DataFrame, table: str, loaded_patients: DataFrame | None) -> DataFrame:
     """The rows with a `status` and a `reason`. Of rows that share a key, the lowest by value is the first.
 
     If some key is hot, equal rows are folded into one with their `n_copies` before they meet by key.
@@ -40,12 +40,13 @@ def judge_rows(rows: DataFrame, table: str, loaded_patients: DataFrame | None) -
 
 def load_table(rows: DataFrame, table: str, out_dir: str, loaded_patients: DataFrame | None = None) -> DataFrame:
     """Write `<table>` and `quarantine/<table>`, and count what they hold by status."""
-    judged = staged(judge_rows(with_defaults(rows, table), table, loaded_patients))
+    classified = staged(classify_rows(with_defaults(rows, table), table, loaded_patients))
     further_copies = assign(
-        judged.where("n_copies > 1"), n_copies="n_copies - 1", status="'repeat'", reason=literal(REASONS["repeat"])
+        classified.where("n_copies > 1"), n_copies="n_copies - 1", status="'repeat'", reason=literal(REASONS["repeat"])
     )
-    rejected = judged.where("status <> 'loaded'").drop("n_copies").unionByName(repeat_rows(further_copies, "n_copies"))
-    accepted = judged.where("status = 'loaded'").selectExpr(*SCHEMAS[table])
+    refused = classified.where("status <> 'loaded'").drop("n_copies")
+    rejected = refused.unionByName(repeat_rows(further_copies, "n_copies"))
+    accepted = classified.where("status = 'loaded'").selectExpr(*SCHEMAS[table])
     loaded, quarantined = write_tables({table: accepted, f"quarantine/{table}": rejected}, out_dir).values()
 
     statuses = loaded.selectExpr("'loaded' AS status").unionByName(quarantined.select("status"))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY table_name, row_id) > 1 AS is_repeat
@@ -9,10 +9,11 @@ WITH judged AS (
     SELECT table_name, row_id, CASE
         WHEN is_repeat THEN 'repeat'
         WHEN is_invalid THEN 'invalid'
-        WHEN patient_id IN (SELECT row_id FROM judged WHERE table_name = 'patients' AND NOT is_invalid) THEN 'loaded'
+        WHEN patient_id IN (SELECT row_id FROM classified WHERE table_name = 'patients' AND NOT is_invalid)
+            THEN 'loaded'
         ELSE 'orphan'
     END AS status
-    FROM judged
+    FROM classified
 ), wanted AS (
     SELECT table_name, unnest(['repeat', 'invalid', 'orphan', 'loaded']) AS status
     FROM (SELECT unnest(['patients', 'treatments', 'visits', 'lab_results']) AS table_name)

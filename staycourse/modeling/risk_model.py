@@ -3,13 +3,16 @@
 import json
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.concurrency import map_concurrently
 from staycourse.domain import DEFAULT_THRESHOLD, MODEL_FEATURES
 from staycourse.explain.background import Background
+from staycourse.explain.batch_forest import MAX_NODES, BatchForest
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
 from staycourse.modeling.learners import with_scores
 from staycourse.sources import files
@@ -44,11 +47,16 @@ class RiskModel:
         """The `keep` columns of enrollment facts, batch or streaming, with their `risk_score`."""
         return with_scores(self.classifier, self.with_features(facts).select(*keep, "features")).drop("features")
 
-    def saved_tree_nodes(self) -> DataFrame:
-        """The table of tree nodes that MLlib wrote for a loaded forest."""
-        return self.encoder.code_book.sparkSession.read.parquet(
-            f"{self.saved_at}/classifier/stages/0_{self.classifier.stages[0].uid}/data"
-        )
+    @cached_property
+    def batch_forest(self) -> BatchForest | None:
+        """A form that scores many rows faster, if this is a loaded forest of moderate size."""
+        forest = self.classifier.stages[0]
+        if not self.saved_at or not isinstance(forest, RandomForestClassificationModel):
+            return None
+        if forest.totalNumNodes > MAX_NODES:
+            return None
+        spark = self.encoder.code_book.sparkSession
+        return BatchForest.from_nodes(spark.read.parquet(f"{self.saved_at}/classifier/stages/0_{forest.uid}/data"))
 
     def save(self, folder: str) -> None:
         """Store the model as the folder's newest version. Until that is whole, readers get the one before."""

@@ -11,7 +11,7 @@ from staycourse.explain import explanations, neighbourhood
 from staycourse.explain.background import Background
 from staycourse.explain.surrogate import fit_surrogate, forward_selection, largest_weights
 from staycourse.modeling.learners import with_scores
-from tests.support import assert_same_rows, by_key, expected_table, final_plan, records, stored_rows
+from tests.support import assert_same_rows, by_key, expected_table, final_plan, input_folder, records, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -86,23 +86,29 @@ def test_samples_follow_the_background(spark, medium_dir):
             assert set(drawn) == {expected["bin" if expected["kind"] == "categorical" else "mean"]}
 
 
-def test_thousands_of_rare_codes_are_drawn_too_whatever_the_layout(spark):
+def test_samples_are_identical_for_any_input_order(spark, small_dir, tmp_path):
+    names = ("patients", "treatments", "record_requests")
+    backwards = input_folder(tmp_path, **{name: stored_rows(small_dir, name)[::-1] for name in names})
+    first, second = (
+        neighbourhood.explainer_neighbourhood(spark, folder).orderBy("treatment_id", "sample_no").toArrow()
+        for folder in (small_dir, backwards)
+    )
+    assert first.equals(second)
+
+
+def test_thousands_of_rare_codes_are_drawn_too(spark):
     rows = spark.range(6000).selectExpr(
         "id AS treatment_id", "id AS patient_id", "array(double(id % 50), double(IF(id < 3000, id + 1, 0))) AS features"
     )
-    background = Background.fit(rows, ["age", "region_enc"])
-    first, second = (
-        neighbourhood.draw_neighbourhoods(subjects, background).orderBy("treatment_id", "sample_no").toArrow()
-        for subjects in (rows.where("id < 60"), rows.where("id < 60").repartition(3))
-    )
-    codes = np.array(first["bins"].to_pylist())[first["sample_no"].to_numpy() > 0, 1]
-    assert first.equals(second) and len(first) == 60 * 500
+    samples = neighbourhood.draw_neighbourhoods(rows.where("id < 60"), Background.fit(rows, ["age", "region_enc"]))
+    codes = samples.where("sample_no > 0").selectExpr("bins[1]").toArrow()[0].to_numpy()
+    assert len(codes) == 60 * 499
     assert (codes == 0).mean() == pytest.approx(0.5, abs=0.02) and len(set(codes)) > 2900
 
 
 def test_batch_scoring_equals_mllib(model, experiment):
     scored = with_scores(model.classifier, experiment.rows).toPandas()
-    predicted = explanations.as_batch_forest(model).predict(np.stack(scored.features))
+    predicted = model.batch_forest.predict(np.stack(scored.features))
     np.testing.assert_allclose(predicted, scored.risk_score, rtol=1e-12)
 
 

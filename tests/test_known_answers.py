@@ -6,7 +6,17 @@ import pytest
 
 from staycourse.domain import MODEL_FEATURES
 from staycourse.modeling import dataset
-from staycourse.plans import cohort, evaluation, programme, quality, retention, scorecard, visits, worklists
+from staycourse.plans import (
+    cohort,
+    evaluation,
+    programme,
+    quality,
+    retention,
+    saved_filters,
+    scorecard,
+    visits,
+    worklists,
+)
 from tests.support import by_key, input_folder, records, stored_rows, table_of
 
 
@@ -77,6 +87,12 @@ def test_programme_indicators(spark, registry):
     assert regions == [("South", 2, 1, 50, 52.5, 25.3, 1), ("North", 3, 1, 33.33, 39, 30, 1)]
 
 
+def test_a_slice_goes_by_inclusive_ages_and_lists(spark, registry):
+    northern = saved_filters.cohort_slice(spark, registry, ages=(26, 66), regions=["North", "East"])
+    assert by_key(northern, "treatment_id", "age") == {2: 26, 4: 66}
+    assert saved_filters.cohort_slice(spark, registry, hiv_statuses=[]).isEmpty()
+
+
 def test_deaths_are_censored_at_the_planned_length(spark, registry):
     curve = retention.retention_curves(spark, registry).where("stratum = 'all'")
     assert by_key(curve, "month", "survival") == pytest.approx({0: 1, 2: 0.8, 7: 0.6})
