@@ -4,6 +4,7 @@ from staycourse.functions.sql import literal
 
 # One CSV field by RFC 4180. Possessive repeats keep matching linear on very long lines.
 CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+CSV_LINE = f"{CSV_FIELD}(?:,{CSV_FIELD})*+"
 
 BOOLEAN_PATTERN = r"(?i)true|false"
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -17,15 +18,13 @@ def matches(text: str, pattern: str) -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The fields of one CSV line, quotes included; null if the quoting is broken."""
-    fields = f"regexp_extract_all(concat(',', {line}), {literal(f',({CSV_FIELD})')}, 1)"
-    is_sound = matches(line, f"{CSV_FIELD}(?:,{CSV_FIELD})*+")
-    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') WHEN {is_sound} THEN {fields} END"""
-
-
-def unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    """The fields of one CSV line, without their quoting; null if the quoting is broken."""
+    written = f"regexp_extract_all(concat(',', {line}), {literal(f',({CSV_FIELD})')}, 1)"
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {matches(line, CSV_LINE)} THEN transform({written}, field -> IF(startswith(field, '"'), {inner}, field))
+    END"""
 
 
 def parsed(text: str, data_type: str) -> str:

@@ -14,8 +14,7 @@ PATIENT_COLUMNS = content_columns("patients")
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its header line, its number of fields, and the place of each patient column (0 if absent)."""
-    first_lines = lines.where("line_no = 1")
-    names = assign(first_lines, names=f"transform({text.csv_fields('line_text')}, field -> {text.unquoted('field')})")
+    names = assign(lines.where("line_no = 1"), names=text.csv_fields("line_text"))
     places = f"transform({array(map(literal, PATIENT_COLUMNS))}, name -> int(array_position(names, name)))"
     return names.select("file_name", *named(header="line_text", n_fields="array_size(names)", places=places))
 
@@ -29,20 +28,14 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     """
     with_header = join_by_key(lines.where("line_no <> 1 AND line_text <> ''"), "file_name", Side(_headers(lines)))
     split = assign(with_header.where("NOT (line_text <=> header)"), fields=text.csv_fields("line_text"))
-    places = {name: f"places[{position}]" for position, name in enumerate(PATIENT_COLUMNS)}
-    picked = assign(split, **{f"{name}_field": f"get(fields, {place} - 1)" for name, place in places.items()})
-    texts = assign(
-        picked, **{f"{name}_text": f"nullif(nullif({text.unquoted(f'{name}_field')}, ''), 'NaN')" for name in places}
-    )
-    typed = assign(
-        texts,
-        **{
-            name: f"IF({places[name]} = 0, {default_value(name, data_type)}, {text.parsed(f'{name}_text', data_type)})"
-            for name, data_type in PATIENT_COLUMNS.items()
-        },
-    )
+    defaults = array(f"string({default_value(name, kind)})" for name, kind in PATIENT_COLUMNS.items())
+    written = "nullif(nullif(get(fields, place - 1), ''), 'NaN')"
+    in_table_order = f"zip_with(places, {defaults}, (place, fallback) -> IF(place = 0, fallback, {written}))"
+    texts = {name: f"texts[{position}]" for position, name in enumerate(PATIENT_COLUMNS)}
+    values = {name: text.parsed(texts[name], kind) for name, kind in PATIENT_COLUMNS.items()}
+    typed = assign(assign(split, texts=in_table_order), **values)
     unparsed = (
-        f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in PATIENT_COLUMNS.items() if kind != "string"
+        f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name, kind in PATIENT_COLUMNS.items() if kind != "string"
     )
     faults = {
         "(array_size(fields) = n_fields) IS NOT TRUE": "malformed",

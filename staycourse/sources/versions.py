@@ -21,6 +21,10 @@ SNAPSHOT = "snapshot"
 CHANGES = "changes"
 CHANGES_BETWEEN_SNAPSHOTS = 16
 
+# Only the last two folders of markers are listed, so a stream that has run for years starts a batch as
+# fast as a new one. They always reach back to a snapshot.
+MARKERS_PER_PAGE = 100
+
 
 class Version(NamedTuple):
     number: int
@@ -29,11 +33,12 @@ class Version(NamedTuple):
 
 
 def finished_versions(spark: SparkSession, folder: str, before: int | None = None) -> list[Version]:
-    """The finished versions in rising order. Of repeated attempts at one number, one counts."""
+    """The recent finished versions in rising order. Of repeated attempts at one number, one counts."""
     versions = {}
-    for name in files.child_names(spark, f"{folder}/_finished"):
-        number, kind, _ = name.split("-")
-        versions[number] = Version(int(number), kind, f"{folder}/{name}")
+    for page in files.child_names(spark, f"{folder}/_finished")[-2:]:
+        for name in files.child_names(spark, f"{folder}/_finished/{page}"):
+            number, kind, _ = name.split("-")
+            versions[number] = Version(int(number), kind, f"{folder}/{name}")
     return [version for version in versions.values() if before is None or version.number < before]
 
 
@@ -44,7 +49,7 @@ def new_version(spark: SparkSession, folder: str, number: int | None = None, kin
         number = max((version.number + 1 for version in finished_versions(spark, folder)), default=0)
     name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
     yield f"{folder}/{name}"
-    files.write_text(spark, f"{folder}/_finished/{name}")
+    files.write_text(spark, f"{folder}/_finished/{number // MARKERS_PER_PAGE:010d}/{name}")
 
 
 @dataclass(frozen=True)

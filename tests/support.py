@@ -57,10 +57,11 @@ def arrow_table(name: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
 
 
 def deliver(folder: Path | str, name: str, table: pa.Table) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It appears whole, as a running stream requires."""
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    pq.write_table(table, target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
 def input_folder(folder: Path, **rows: Sequence[Mapping[str, object]]) -> str:

@@ -85,8 +85,7 @@ def test_parsing_is_stricter_than_a_cast(spark, data_type, accepted, refused):
 def test_csv_lines_split_into_the_fields_that_were_written(spark, records):
     written = io.StringIO()
     csv.writer(written).writerows(records)
-    fields = f"transform({text.csv_fields('x')}, field -> {text.unquoted('field')})"
-    assert evaluate(spark, fields, written.getvalue().splitlines(), "string") == records
+    assert evaluate(spark, text.csv_fields("x"), written.getvalue().splitlines(), "string") == records
 
 
 def test_broken_quoting_is_noticed_and_long_lines_are_no_trouble(spark):

@@ -49,6 +49,7 @@ def test_a_missing_file_reads_as_no_data(spark, tmp_path):
 
 def test_upserts_survive_failures_replays_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "CHANGES_BETWEEN_SNAPSHOTS", 2)
+    monkeypatch.setattr(versions, "MARKERS_PER_PAGE", 4)
     table, expected = VersionedTable(spark, str(tmp_path), "key"), {}
     assert table.read() is None
     for number in range(5):
