@@ -103,6 +103,7 @@ def test_thousands_of_rare_codes_are_drawn_too(spark):
     samples = neighbourhood.draw_neighbourhoods(rows.where("id < 60"), Background.fit(rows, ["age", "region_enc"]))
     codes = samples.where("sample_no > 0").selectExpr("bins[1]").toArrow()[0].to_numpy()
     assert len(codes) == 60 * 499
+    assert "ENSURE_REQUIREMENTS" not in final_plan(samples.groupBy("treatment_id").sum("weight"))
     assert (codes == 0).mean() == pytest.approx(0.5, abs=0.02) and len(set(codes)) > 2900
 
 
