@@ -73,6 +73,12 @@ class BatchForest:
         for roots in np.array_split(self.roots, math.ceil(len(self.roots) * len(rows) / WALKS_AT_ONCE)):
             slots = roots[:, None]
             for _ in range(self.depth):
-                slots = self.next_slots[slots + goes_right[row_starts + self.slot_tests[slots]]]
-            total += self.slot_scores[slots].sum(axis=0)
+                turns = _at(goes_right, row_starts + _at(self.slot_tests, slots))
+                slots = _at(self.next_slots, slots + turns)
+            total += _at(self.slot_scores, slots).sum(axis=0)
         return total / len(self.roots)
+
+
+def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Positions are always in range here, and 'wrap' is NumPy's fastest way of reading them."""
+    return values.take(positions, mode="wrap")

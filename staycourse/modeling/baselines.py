@@ -28,13 +28,13 @@ TERM_COLUMNS = {"term": "string", "mean": "double", "std": "double", "coefficien
 
 def train(experiment: Experiment, learner: Learner = Forest(), explainable: bool = False) -> RiskModel:
     """Fit on all training rows. For an `explainable` model, those rows are summarised meanwhile."""
-    rows = experiment.training_rows
-    steps = [
-        lambda: experiment.fit(learner),
-        lambda: Background.fit(rows, experiment.feature_order) if explainable else None,
-    ]
+    if not explainable:
+        return RiskModel(experiment.fit(learner), experiment.encoder, experiment.feature_order)
+    rows, order = experiment.training_rows, experiment.feature_order
+    steps = [lambda: experiment.fit(learner), lambda: Background.fit(rows, order)]
     classifier, background = map_concurrently(rows.sparkSession, lambda step: step(), steps)
-    return RiskModel(classifier, experiment.encoder, experiment.feature_order, background=background)
+    held_out_ids = experiment.held_out.select("treatment_id")
+    return RiskModel(classifier, experiment.encoder, order, background=background, held_out_ids=held_out_ids)
 
 
 def saved_forest(spark: SparkSession, tables: Tables, model_dir: str | None, explainable: bool = False) -> RiskModel:

@@ -16,7 +16,7 @@ from staycourse.explain.batch_forest import MAX_NODES, BatchForest
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
 from staycourse.modeling.learners import with_scores
 from staycourse.sources import files
-from staycourse.sources.tables import read_table, write_table
+from staycourse.sources.tables import read_table, write_tables
 from staycourse.sources.versions import finished_versions, new_version
 
 
@@ -28,8 +28,8 @@ class ModelNotFoundError(LookupError):
 class RiskModel:
     """A classifier with its encoder, feature order and alert threshold.
 
-    `background` summarises the training rows; only explanations need it. `saved_at` is the version
-    that the model was loaded from.
+    An explainable model also has a `background` that summarises its training rows, and the
+    `held_out_ids` of the treatments that it never saw. `saved_at` is the version it was loaded from.
     """
 
     classifier: PipelineModel
@@ -37,6 +37,7 @@ class RiskModel:
     feature_order: tuple[str, ...] = MODEL_FEATURES
     threshold: Decimal = DEFAULT_THRESHOLD
     background: Background | None = None
+    held_out_ids: DataFrame | None = None
     saved_at: str | None = None
 
     def with_features(self, facts: DataFrame) -> DataFrame:
@@ -67,15 +68,13 @@ class RiskModel:
             "threshold": str(self.threshold),
             "background": self.background and {"cuts": self.background.cuts, "n_rows": self.background.n_rows},
         }
+        tables = {"code_book": self.encoder.code_book}
+        if self.background:
+            tables |= {"background": self.background.bins, "held_out_ids": self.held_out_ids}
         with new_version(spark, folder) as path:
-            writers = [
-                lambda: self.classifier.save(f"{path}/classifier"),
-                lambda: write_table(self.encoder.code_book, path, "code_book"),
-                lambda: files.write_text(spark, f"{path}/settings.json", json.dumps(settings, indent=2)),
-            ]
-            if self.background:
-                writers.append(lambda: write_table(self.background.bins, path, "background"))
+            writers = [lambda: self.classifier.save(f"{path}/classifier"), lambda: write_tables(tables, path)]
             map_concurrently(spark, lambda write: write(), writers)
+            files.write_text(spark, f"{path}/settings.json", json.dumps(settings, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
@@ -86,12 +85,13 @@ class RiskModel:
         settings = _settings(spark, path)
         background = settings["background"]
         return cls(
-            PipelineModel.load(f"{path}/classifier"),
-            FeatureEncoder(settings["medians"], read_table(spark, path, "code_book")),
-            tuple(settings["feature_order"]),
-            Decimal(settings["threshold"]),
-            background and Background(**background, bins=read_table(spark, path, "background")),
-            path,
+            classifier=PipelineModel.load(f"{path}/classifier"),
+            encoder=FeatureEncoder(settings["medians"], read_table(spark, path, "code_book")),
+            feature_order=tuple(settings["feature_order"]),
+            threshold=Decimal(settings["threshold"]),
+            background=Background(**background, bins=read_table(spark, path, "background")) if background else None,
+            held_out_ids=read_table(spark, path, "held_out_ids") if background else None,
+            saved_at=path,
         )
 
 

@@ -5,12 +5,15 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staycourse.domain import MODEL_FEATURES
 from staycourse.explain import explanations, neighbourhood
 from staycourse.explain.background import Background
 from staycourse.explain.surrogate import fit_surrogate, forward_selection, largest_weights
 from staycourse.modeling.learners import with_scores
+from staycourse.plans.cohort import cohort
+from staycourse.sources.tables import TableFolder
 from tests.support import assert_same_rows, by_key, expected_table, final_plan, input_folder, records, stored_rows
 
 
@@ -138,6 +141,12 @@ def test_conditions_show_more_decimals_only_when_a_cut_needs_them():
     assert wordings == {"age": ["age <= 27.00", "27.00 < age <= 33.825", "age > 33.825"]}
 
 
+def test_the_held_out_rows_stay_those_of_training_when_the_registry_changes(spark, medium_dir, model, experiment):
+    corrected = cohort(TableFolder(spark, medium_dir)).withColumn("dropout_label", F.lit(0)).where("treatment_id > 999")
+    held_out = set(by_key(experiment.held_out.where("treatment_id > 999"), "treatment_id", "split"))
+    assert set(by_key(explanations.held_out_subjects(model, corrected), "treatment_id", "patient_id")) == held_out
+
+
 def test_exemplars_are_the_clearest_held_out_cases(spark, medium_dir, model_dir, model, experiment, facts):
     rows = explanations.exemplar_explanations(spark, medium_dir, model_dir).toPandas().sort_values("rank")
     scores = with_scores(model.classifier, experiment.held_out).toPandas().set_index("treatment_id")
