@@ -13,7 +13,7 @@ from staycourse.explain.background import Background
 from staycourse.functions.sql import assign, flag, named
 from staycourse.modeling.dataset import enrollment_facts
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
-from staycourse.modeling.learners import Forest, Learner, boosted_trees, scaled_logistic, with_scores, with_vector
+from staycourse.modeling.learners import Forest, Learner, boosted_trees, fit_classifier, scaled_logistic, with_scores
 from staycourse.modeling.risk_model import RiskModel, saved_threshold
 from staycourse.modeling.training import Experiment
 from staycourse.operators.metrics import PREDICTED_ABOVE
@@ -66,8 +66,8 @@ def train_logistic_on_all(treatments: DataFrame) -> RiskModel | None:
     if len(class_sizes) < 2:
         return None
     encoder = FeatureEncoder.fit(facts)
-    rows = with_vector(with_feature_array(encoder.encode(facts)).select(LABEL, "features"))
-    return RiskModel(scaled_logistic(sum(class_sizes.values())).fit(rows), encoder)
+    rows = with_feature_array(encoder.encode(facts)).select(LABEL, "features")
+    return RiskModel(fit_classifier(scaled_logistic, rows, sum(class_sizes.values())), encoder)
 
 
 def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassifier,
@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from staycourse.domain import LABEL, MODEL_FEATURES, SCORE, SEED
 
 VECTOR = "feature_vector"
 WEIGHT = "class_weight"
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 DEEPEST_TREE = 30
 
 # Very deep trees would grow with the data, yet a model must fit on one machine. Their leaves each hold
@@ -106,11 +108,24 @@ def scaled_logistic(n_rows: int) -> Estimator:
     return Pipeline(stages=[scaler, correction, regression])
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
+def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VECTOR, array_to_vector(F.col("features")))
 
 
+def fit_classifier(learner: Learner, rows: DataFrame, n_rows: int) -> PipelineModel:
+    """Fit on rows that have the label and the array `features`.
+
+    MLlib's training summaries are dropped. They hold the session, and would travel with the model to
+    every scoring task; once a session has used an `Observation`, that fails to serialise.
+    """
+    model = learner(n_rows).fit(_with_vector(rows).withMetadata(LABEL, TWO_CLASSES))
+    for stage in model.stages:
+        if isinstance(stage, HasTrainingSummary):
+            stage._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add the model's dropout probability, as `risk_score`, to rows that have the array `features`."""
     dropout_probability = vector_to_array(F.col("probability"))[1].alias(SCORE)
-    return model.transform(with_vector(rows)).select(*rows.columns, dropout_probability)
+    return model.transform(_with_vector(rows)).select(*rows.columns, dropout_probability)

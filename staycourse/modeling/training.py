@@ -16,7 +16,7 @@ from staycourse.domain import LABEL, MODEL_FEATURES, SCORE
 from staycourse.functions.sql import array, assign, lookup, named
 from staycourse.modeling.dataset import enrollment_facts, with_split
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
-from staycourse.modeling.learners import WEIGHT, Learner, with_scores, with_vector
+from staycourse.modeling.learners import WEIGHT, Learner, fit_classifier, with_scores
 from staycourse.operators import metrics
 from staycourse.operators.rows import union_all
 from staycourse.operators.splits import N_FOLDS, balanced_weights
@@ -32,8 +32,6 @@ FEW_PARTITIONS = 8
 # Weights are whole multiples of this step, so their sums are exact in whatever order tasks finish.
 WEIGHT_STEP = 2**-20
 
-TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Experiment:
@@ -112,8 +110,7 @@ class Experiment:
             raise ValueError("There are no closed treatments to learn from")
         weights = {label: round(exact / WEIGHT_STEP) * WEIGHT_STEP for label, exact in balanced_weights(sizes).items()}
         rows = self.training_rows if without_fold is None else self._fold_rows.where(f"fold <> {without_fold}")
-        weighted = assign(rows, **{WEIGHT: lookup(LABEL, weights)}).withMetadata(LABEL, TWO_CLASSES)
-        return learner(sizes.total()).fit(with_vector(weighted))
+        return fit_classifier(learner, assign(rows, **{WEIGHT: lookup(LABEL, weights)}), sizes.total())
 
     def fit_each(self, learners: Iterable[Learner]) -> list[PipelineModel]:
         """Fit several learners side by side on all training rows."""

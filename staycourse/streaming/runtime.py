@@ -22,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file whose timestamp is a week behind the newest, as a backfill's may be.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,7 +40,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Dat
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -56,12 +56,12 @@ def arrow_table(name: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
     return pa.table({c: pa.array([_typed(row.get(c), kind) for row in rows], ARROW_TYPES[kind]) for c, kind in columns})
 
 
-def deliver(folder: Path | str, name: str, table: pa.Table) -> None:
+def deliver(folder: Path | str, name: str, table: pa.Table) -> Path:
     """Add one more file to an input table. It appears whole, as a running stream requires."""
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, target / "_incoming")
-    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    return (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
 def input_folder(folder: Path, **rows: Sequence[Mapping[str, object]]) -> str:

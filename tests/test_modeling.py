@@ -5,11 +5,13 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from staycourse.domain import MODEL_FEATURES, TIER_ACTIONS
 from staycourse.modeling import baselines, dataset, validation
 from staycourse.modeling.assessment import model_tier_distribution, score_new_patients
-from staycourse.modeling.learners import Forest, with_scores
+from staycourse.modeling.learners import Forest, scaled_logistic, with_scores
 from staycourse.modeling.risk_model import ModelNotFoundError, RiskModel
 from staycourse.modeling.search import SEARCH_SPACE, draw_candidates, forest_random_search
 from staycourse.modeling.training import Experiment
@@ -73,6 +75,13 @@ def test_held_out_rows_play_no_role_in_the_fit(spark, small_dir):
     assert by_key(first, "treatment_id", "risk_score") == by_key(second, "treatment_id", "risk_score")
 
 
+@pytest.mark.parametrize("learner", [SMALL_FOREST, scaled_logistic])
+def test_fitted_models_score_in_a_session_that_observes(spark, small_dir, learner):
+    small, counter = experiment_on(spark, small_dir), Observation()
+    scored = with_scores(small.fit(learner), small.rows).observe(counter, F.count("risk_score").alias("n"))
+    assert len(scored.collect()) == counter.get["n"] == small.n_train + small.n_test
+
+
 def test_boosted_trees_learn_and_are_saved(spark, medium_dir, tmp_path):
     assert_learns_dropout(baselines.gradient_boosting(spark, medium_dir, str(tmp_path)).toPandas())
     assert RiskModel.load(spark, str(tmp_path)).feature_order == MODEL_FEATURES
@@ -98,6 +107,13 @@ def test_logistic_coefficients_are_those_of_newtons_method(spark, small_dir):
     np.testing.assert_allclose(terms["std"], [*raw.std(axis=0), np.nan])
 
 
+def test_constant_features_have_an_odds_ratio_of_one(spark, tmp_path):
+    courses = [{"treatment_id": i, "patient_id": 1, "outcome": "Cured" if i % 4 else "Defaulted"} for i in range(12)]
+    folder = input_folder(tmp_path, patients=[{"patient_id": 1, "age": 33, "distance_km": 0.1}], treatments=courses)
+    odds = by_key(baselines.logistic_baseline(spark, folder), "term", "odds_ratio")
+    assert odds == pytest.approx(dict.fromkeys(MODEL_FEATURES, 1) | {"intercept": 1 / 3})
+
+
 def test_a_cohort_without_dropouts_or_facts(spark, tmp_path):
     cured = table_of("treatment_id patient_id outcome", *((i, 1, "Cured") for i in range(12)))
     folder = input_folder(tmp_path, patients=[{"patient_id": 1}], treatments=cured)
