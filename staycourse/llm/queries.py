@@ -4,24 +4,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse.llm.chunked_bpe import encode_documents
+from staycourse.llm.decontamination import as_question_and_answer, contamination_report
+from staycourse.llm.embedding_duplicates import embedding_duplicates
+from staycourse.llm.labels import in_fold
 from staycourse.llm.language_model import LanguageModel
 from staycourse.llm.near_duplicates import near_duplicate_classes
+from staycourse.llm.quality import quality_scores
 from staycourse.llm.token_shards import read_token_shards, write_token_shards
 from staycourse.llm.tokenizer import default_tokenizer_path
+from staycourse.llm.toxicity import toxicity_scores
+from staycourse.llm.warc import read_warc, resolve_revisits, write_warc
 from staycourse.sources.tables import read_table
 from staycourse.sources.workspace import new_work_folder
 
 END_OF_DOCUMENT_ID = 1
 
 
-def in_fold(n_folds: int, fold: int) -> Column:
-    """Whether a document belongs to a fold. Only its id decides, so every run and every tool agrees."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
-
-
 def weighted_minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of copies and near copies of every document, and whether it is the one to keep."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def multi_index_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding: its number of near duplicates within its label, its component, and whether to keep it."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: whether it leaks benchmark items, and the item that it matches best."""
+    items = as_question_and_answer(read_table(spark, data_dir, "benchmark"))
+    return contamination_report(read_documents(spark, data_dir), items)
+
+
+def discriminant_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of two thirds of the documents, and score all of them."""
+    held_out = in_fold(3, 1)
+    labels = labels_of(spark, data_dir, "quality").where(~held_out)
+    return _with_decision(quality_scores(read_documents(spark, data_dir), labels), held_out)
 
 
 def token_shard_roundtrip(
@@ -29,7 +48,7 @@ def token_shard_roundtrip(
 ) -> DataFrame:
     """Write all documents as grammar-compressed token shards, and report what the files hold for each."""
     folder = out_dir or new_work_folder(spark, "tokens")
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     write_token_shards(docs, folder, tokenizer_path or default_tokenizer_path(), END_OF_DOCUMENT_ID)
     stored = read_token_shards(spark, folder, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
@@ -37,16 +56,44 @@ def token_shard_roundtrip(
 
 def bpe_roundtrip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     encoded = encode_documents(docs, tokenizer_path or default_tokenizer_path(), with_decoded=True, as_bytes=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def warc_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages with revisit records for repeated payloads, and report what the archives hold for each."""
+    archives = write_warc(read_table(spark, data_dir, "pages"), out_dir or new_work_folder(spark, "warc"))
+    return resolve_revisits(read_warc(archives, with_payload=False))
+
+
+def weakly_supervised_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from voters and the labels of four fifths of the documents, and score all of them."""
+    held_out = in_fold(5, 0)
+    labels = labels_of(spark, data_dir, "toxic").where(~held_out)
+    return _with_decision(toxicity_scores(read_documents(spark, data_dir), labels), held_out)
+
+
 def kneser_ney_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Train a language model on four fifths of the documents, and score all of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", in_fold(5, 1).alias("held_out"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", in_fold(5, 1).alias("held_out"))
     model = LanguageModel.fit(docs.where("NOT held_out"), order)
     scored = docs.select("doc_id", "held_out", model.scores().alias("scores")).select("doc_id", "held_out", "scores.*")
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if their files make fewer partitions than that."""
+    docs, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(n_cores, "doc_id") if docs.rdd.getNumPartitions() < n_cores else docs
+
+
+def labels_of(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _with_decision(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
