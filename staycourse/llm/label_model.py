@@ -65,10 +65,11 @@ class LabelModel:
         parent_votes = _votes_of(parents, votes)
         given = np.stack([1 - parent_votes, parent_votes], axis=2)
         imagined = np.where(classes == np.arange(2)[:, None], PRIOR_RIGHT, PRIOR_WRONG)
-        fired = np.tensordot(weights, given * votes[:, :, None], 1) + imagined[:, :, None]
-        firing = fired / (np.tensordot(weights, given, 1) + imagined[:, :, None] + PRIOR_SILENT)
-
         by_class = weights @ votes + imagined
+        regardless_of_parent = by_class / (weights.sum(axis=1)[:, None] + imagined + PRIOR_SILENT)
+        fired = np.tensordot(weights, given * votes[:, :, None], 1) + regardless_of_parent[:, :, None]
+        firing = fired / (np.tensordot(weights, given, 1) + 1)
+
         accuracies = by_class[classes, np.arange(len(classes))] / by_class.sum(axis=0)
         covariances = (joint - expected)[:, 1, 1].sum(axis=0)
         spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-6))

@@ -13,11 +13,14 @@ from staycourse.llm.toxicity_voters import LEARNED_STEMS, STEM_BYTES
 from staycourse.llm.words import Words
 
 MIN_DOCUMENTS = 2
-MIN_PRECISION = 0.8
+MIN_PRECISION = 0.7
 MAX_CANDIDATES = 50_000
 CREDIT_ROUNDS = 2
 SURE_CREDIT, LIKELY_CREDIT = 1.0, 0.25
 
+# Some labels are explained by no word at all. That possibility competes for each text's credit with this weight.
+UNEXPLAINED_CREDIT = 2.0
+
 Candidates = list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -71,6 +74,7 @@ def _share_credit(batch: pa.RecordBatch, candidates: Candidates) -> dict:
     for hashes, (terms, credits) in zip((words.hashes, words.stems(STEM_BYTES)), candidates):
         numbers = find(terms, hashes)
         rows, numbers = words.rows[numbers >= 0], numbers[numbers >= 0]
-        earned = np.bincount(numbers, credits[numbers] / np.bincount(rows, credits[numbers])[rows], len(terms))
+        claims = np.bincount(rows, credits[numbers]) + UNEXPLAINED_CREDIT
+        earned = np.bincount(numbers, credits[numbers] / claims[rows], len(terms))
         parts.append({"term": terms[earned > 0].view(np.int64), "credit": earned[earned > 0]})
     return _by_kind(parts)

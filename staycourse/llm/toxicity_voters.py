@@ -48,16 +48,18 @@ class Voter(NamedTuple):
     fires: Callable[[Counts], np.ndarray]
 
 
-def _on_any(signal: str, says_toxic: bool = True) -> Voter:
-    return Voter(signal, says_toxic, lambda counts: counts[signal] > 0)
+def _on_hits(signal: str, says_toxic: bool = True, at_least: int = 1) -> Voter:
+    """A voter that fires on a signal's hits, unless they are lost in a long text."""
+    return Voter(signal, says_toxic, lambda counts: counts[signal] >= np.maximum(counts["words"] / 500, at_least))
 
 
 VOTERS = (
-    *map(_on_any, (*ABUSIVE_WORDS, *LEARNED_WORDS, LEARNED_STEMS, "violence", *PATTERNS)),
+    *map(_on_hits, (*ABUSIVE_WORDS, *LEARNED_WORDS, "violence", *PATTERNS)),
+    _on_hits(LEARNED_STEMS, at_least=2),
     Voter("repeated_abuse", True, lambda counts: counts["abuse"] > 1),
     Voter("dense_abuse", True, lambda counts: counts["abuse"] > counts["words"] / 100),
-    Voter("hardly_any_abuse", False, lambda counts: counts["abuse"] <= counts["words"] / 500),
-    _on_any("courtesy", says_toxic=False),
+    Voter("hardly_any_abuse", False, lambda counts: counts["abuse"] <= np.maximum(counts["words"] / 250, 1)),
+    _on_hits("courtesy", says_toxic=False),
 )
 
 
