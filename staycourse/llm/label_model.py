@@ -1,7 +1,7 @@
 """A generative label model for weak supervision (Ratner et al., 2016).
 
 Each voter either fires, for its one class, or abstains. Given the hidden class, a voter depends on at
-most one other: the dependencies form a Chow-Liu tree that is learned together with the probabilities,
+most one other: the dependencies form a Chow-Liu forest that is learned together with the probabilities,
 by expectation maximisation. Voters that repeat one another thus stop counting as independent evidence.
 Only the number of documents with each pattern of votes is needed, however large the corpus.
 """
@@ -12,9 +12,12 @@ import numpy as np
 
 from staycourse.llm.arrays import logistic
 
-EM_ROUNDS = 30
+EM_ROUNDS = 100
 UNLABELLED = -1
 
+# Weaker dependencies are left out, or they would soak up the very agreement that reveals the class.
+MIN_CORRELATION = 0.25
+
 # Made-up documents in which a voter fires for and against its class, and abstains. They decide where data is lacking.
 PRIOR_RIGHT, PRIOR_WRONG, PRIOR_SILENT = 1.0, 0.25, 1.0
 
@@ -60,7 +63,11 @@ class LabelModel:
         joint = np.einsum("yi,aij,bik->yabjk", weights, outcomes, outcomes, optimize=True) + 1e-9
         sizes = joint.sum(axis=(1, 2), keepdims=True)
         expected = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True) / sizes
+        covariances = (joint - expected)[:, 1, 1].sum(axis=0)
+        spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-6))
+        correlations = covariances / np.outer(spreads, spreads)
         parents = _spanning_tree((joint * np.log(joint / expected)).sum(axis=(0, 1, 2)))
+        parents[np.abs(correlations[np.arange(len(parents)), parents]) < MIN_CORRELATION] = -1
 
         parent_votes = _votes_of(parents, votes)
         given = np.stack([1 - parent_votes, parent_votes], axis=2)
@@ -71,10 +78,8 @@ class LabelModel:
         firing = fired / (np.tensordot(weights, given, 1) + 1)
 
         accuracies = by_class[classes, np.arange(len(classes))] / by_class.sum(axis=0)
-        covariances = (joint - expected)[:, 1, 1].sum(axis=0)
-        spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-6))
         prior = (weights[1].sum() + 1) / (weights.sum() + 2)
-        return cls(prior, parents, firing, accuracies, covariances / np.outer(spreads, spreads))
+        return cls(prior, parents, firing, accuracies, correlations)
 
 
 def _votes_of(parents: np.ndarray, votes: np.ndarray) -> np.ndarray:
