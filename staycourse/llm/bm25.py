@@ -53,7 +53,8 @@ class InvertedIndex:
         lists = runs(postings >> 32)
         blocks = np.flatnonzero((np.arange(len(postings)) - lists[postings >> 32]) % POSTINGS_PER_BLOCK == 0)
         term_maxima, block_maxima = (np.maximum.reduceat(impacts, starts) for starts in (lists[:-1], blocks))
-        return cls(pd.Index(vocabulary), postings, impacts, term_maxima, postings[np.roll(blocks, -1) - 1], block_maxima)
+        block_ends = postings[np.roll(blocks, -1) - 1]
+        return cls(pd.Index(vocabulary), postings, impacts, term_maxima, block_ends, block_maxima)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Every `(query, item, score)` whose score reaches `threshold`, for pairs of query and term numbers.

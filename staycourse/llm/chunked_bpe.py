@@ -10,9 +10,8 @@ passage falls into the same chunks wherever it stands. Three scans follow, and n
    those of the chunks on both sides.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ TEXT_BYTES_PER_SHARD = 64 * 2**20
 FIRST_REACH = 2
 
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> 48).astype(np.uint16)
+_KEYED = "shard int, key long, check long"
 
 
 class Chunks:
@@ -151,9 +151,6 @@ def decoder(tokenizer_path: str) -> Callable[[Column], Column]:
     return batch_function(lambda ids: load_tokenizer(tokenizer_path).decode(*from_lists(ids)), "string")
 
 
-_KEYED = "shard int, key long, check long"
-
-
 def _keyed(table: HashArrays, hashes: np.ndarray, checks: np.ndarray) -> dict:
     keys = table.keys_of(hashes)
     return {"shard": table.shards_of(keys), "key": keys.view(np.int64), "check": checks}
@@ -179,7 +176,8 @@ def _ids_shard(rows: pa.Table) -> tuple[np.ndarray, dict, list[int]]:
     return keys, arrays, [n_encoded]
 
 
-def _look_up(table: HashArrays, hashes: np.ndarray, checks: np.ndarray):
+def _look_up(table: HashArrays, hashes: np.ndarray, checks: np.ndarray) -> Iterator[tuple]:
+    """`HashArrays.find` for fingerprints in any order, confirmed by their second halves."""
     order = np.argsort(hashes)
     for found, shard, entries in table.find(table.keys_of(hashes[order])):
         confirmed = shard["checks"][entries] == checks[order[found]]
@@ -219,7 +217,8 @@ def _join_chunks(
         heads, tails = encode(chunks.starts[cores], begin), encode(end, chunks.ends[cores])
         core_starts = starts[cores] + np.diff(heads[1])
         core_ends = starts[cores] + lengths[cores] - np.diff(tails[1])
-        agrees = (core_starts <= core_ends) & _stands_at(heads, pool, starts[cores]) & _stands_at(tails, pool, core_ends)
+        agrees = core_starts <= core_ends
+        agrees &= _stands_at(heads, pool, starts[cores]) & _stands_at(tails, pool, core_ends)
         agrees &= _outer_ids(heads)[1] == _outer_ids(seams)[1][seam_before]
         agrees &= _outer_ids(tails)[0] == _outer_ids(seams)[0][seam_before + 1]
         if agrees.all():

@@ -134,7 +134,7 @@ def _search(batch: pa.RecordBatch, shared: Broadcast, settings: LeakSettings) ->
     rows = np.searchsorted(offsets, known, "right") - 1
     n_passages = np.maximum(-(-words.counts // stride) - 1, 1)
     first_passages, strides = offsets_of(n_passages), (known - offsets[rows]) // stride
-    queries = np.concatenate([first_passages[rows] + np.clip(strides - back, 0, n_passages[rows] - 1) for back in (0, 1)])
+    queries = (first_passages[rows] + np.clip([strides - 1, strides], 0, n_passages[rows] - 1)).ravel()
     passages, items, scores = benchmark.index.search(queries, np.tile(terms[known], 2), settings.min_score)
 
     rows = np.searchsorted(first_passages, passages, "right") - 1
@@ -144,7 +144,8 @@ def _search(batch: pa.RecordBatch, shared: Broadcast, settings: LeakSettings) ->
         passage = words.hashes[words.offsets[row] : words.offsets[row + 1]][first : first + 2 * stride]
         for part, (part_words, part_offsets) in enumerate(benchmark.parts):
             wanted = part_words[part_offsets[item] : part_offsets[item + 1]]
-            covered[part, match], lengths[part, match] = _covered_words(wanted, passage, settings.run_words), len(wanted)
+            covered[part, match] = _covered_words(wanted, passage, settings.run_words)
+            lengths[part, match] = len(wanted)
     enough = covered >= settings.min_overlap * lengths
     overlaps = [pa.array(count / np.maximum(length, 1), mask=length == 0) for count, length in zip(covered, lengths)]
     return {

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from staycourse.llm.arrays import mix, row_sums, rows_of, runs
-from staycourse.llm.words import WHITESPACE, Words, utf8
+from staycourse.llm.words import Words, utf8
 
 PROSE_MARKS = ".,;:'\"()-?"
 BYTE_KINDS = {
@@ -38,10 +38,10 @@ _KIND_OF_BYTE = bytes(
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of `NAMES` for each text, transformed to be nearer to normal: sizes by logarithm, shares by arcsine root."""
+    """A row of `NAMES` for each text, brought nearer to normal: sizes by logarithm, shares by arcsine root."""
     data, text_offsets = utf8(texts, " ")
     words = Words.between_whitespace(texts)
-    kinds = np.frombuffer((data + WHITESPACE).translate(_KIND_OF_BYTE), np.uint8)
+    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
     marked = np.flatnonzero(kinds)
     by_text, marked_kinds = np.searchsorted(marked, text_offsets), kinds[marked]
     byte_counts = [row_sums(marked_kinds == code, by_text) for code in _KIND_CODES.values()]
@@ -61,8 +61,9 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         np.diff(trigram_offsets) - _variety(trigrams, trigram_offsets)[0],
         top_count,
     ]
-    shares = np.vstack([byte_counts / (np.diff(text_offsets) + PRIOR_BYTES), word_counts / (words.counts + PRIOR_WORDS)])
-    word_length = (count_words(words.lengths) + PRIOR_BYTES) / (words.counts + PRIOR_WORDS)
+    n_bytes, n_words = np.diff(text_offsets) + PRIOR_BYTES, words.counts + PRIOR_WORDS
+    shares = np.vstack([byte_counts / n_bytes, word_counts / n_words])
+    word_length = (count_words(words.lengths) + PRIOR_BYTES) / n_words
     return np.vstack([np.log1p(words.counts), np.log(word_length), np.arcsin(np.sqrt(shares))]).T
 
 

@@ -100,7 +100,7 @@ def _placed(distinct: DataFrame, index: MultiIndex, crowds: Crowds) -> DataFrame
         cells = matrix_to_lists(index.nearest_cells(directions))
         return {name: batch[name] for name in batch.column_names} | {"cells": cells, "crowd": crowd}
 
-    direction = F.slice(F.concat(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), length)), 1, length)
+    direction = F.expr(f"slice(CAST(embedding AS array<double>) || array_repeat(0D, {length}), 1, {length})")
     schema = kept.selectExpr("*", "CAST(NULL AS array<long>) AS cells", "CAST(NULL AS long) AS crowd").schema
     return map_batches(kept.withColumn("direction", direction), place, schema)
 
@@ -110,6 +110,7 @@ def _seats(placed: DataFrame) -> DataFrame:
 
     A party is the residents or the visitors of one cell that share a crowd. Parties are cut into
     chunks, and a tile is a chunk of residents with a chunk of visitors, unless both are of one crowd.
+    A party meets at most one other for each crowd, so its list of meetings is short.
     """
     visits = placed.selectExpr("id", "pool", "crowd", "false AS resident", "explode(cells) AS cell")
     homes = placed.selectExpr("id", "pool", "crowd", "true AS resident", "cells[0] AS cell")
@@ -122,7 +123,7 @@ def _seats(placed: DataFrame) -> DataFrame:
         "concat(v.crowd, ':', r.party) AS meeting",
         "stack(2, r.party, r.n_chunks, v.n_chunks, v.party, v.n_chunks, r.n_chunks) AS (party, n_own, n_other)",
     )
-    by_party = invitations.groupBy("party").agg(F.collect_list(F.struct("meeting", "n_own", "n_other")).alias("meetings"))
+    by_party = invitations.groupBy("party").agg(F.expr("collect_list(struct(meeting, n_own, n_other)) AS meetings"))
     invited = join_by_key(attendance.select("id", "resident", "party"), "party", Side(staged(by_party), "inner"))
     chunks = invited.selectExpr("id", "resident", "inline(meetings)").selectExpr(
         "*", "pmod(xxhash64(id, 1), n_own) AS own", "explode(sequence(0, n_other - 1)) AS other"

@@ -79,9 +79,9 @@ class HashArrays:
         """Shard by shard: the positions of the keys that it holds, its arrays, and their entries in it."""
         for shard, part in self.by_shard(sorted_keys):
             arrays = _mapped(self._path(shard))
-            hashes, wanted, slots = arrays["hashes"], sorted_keys[part].astype(np.uint32), self._slots(sorted_keys[part])
-            if not len(hashes):
+            if not len(hashes := arrays["hashes"]):
                 continue
+            wanted, slots = sorted_keys[part].astype(np.uint32), self._slots(sorted_keys[part])
             entries, ends = (arrays["directory"][slots + step].astype(np.int64) for step in (0, 1))
             for bit in reversed(range(int((ends - entries).max()).bit_length())):
                 ahead = entries + (1 << bit)

@@ -216,7 +216,8 @@ def _merge_blocks(cells: pa.Table, width: int) -> tuple[np.ndarray, dict, list[i
     codes, signatures = pd.factorize(signature)
     examples = np.empty(len(signatures), np.int64)
     examples[codes] = np.arange(len(codes))
-    arrays = {"codes": codes.astype(np.min_scalar_type(len(examples))), "statistics": statistics[examples].astype(float)}
+    code_type = np.min_scalar_type(len(examples))
+    arrays = {"codes": codes.astype(code_type), "statistics": statistics[examples].astype(float)}
     counts, adjusted = statistics[:, COUNT], statistics[:, ADJUSTED]
     tallies = [counts > 0, counts, adjusted, *(adjusted == count for count in (1, 2, 3, 4))]
     return keys, arrays, [int(tally.sum()) for tally in tallies]

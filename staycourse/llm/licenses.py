@@ -31,7 +31,8 @@ class TemplateMatcher:
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names, self.licenses = np.unique([name for name, _ in templates], return_inverse=True)
         words = Words.normalized(pa.array([text for _, text in templates]))
-        rows, hashes, counts = _term_counts(words.hashes, chained(words.hashes, 2), words.offsets[:-1], words.offsets[1:])
+        pairs = chained(words.hashes, 2)
+        rows, hashes, counts = _term_counts(words.hashes, pairs, words.offsets[:-1], words.offsets[1:])
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         n_users = np.bincount(np.unique(terms * len(self.names) + self.licenses[rows]) // len(self.names))
         self.vocabulary = pd.Index(vocabulary)
@@ -65,7 +66,8 @@ class TemplateMatcher:
             closest[step], similarity[step] = cosines.argmax(axis=1), cosines.max(axis=1).round(9)
 
         rows, names = words.rows[starts], self.names[self.licenses[closest]]
-        order = np.lexsort((similarity**4 * self.norms[closest], starts == words.offsets[rows], names != PROPRIETARY, rows))
+        evidence, opens_text = similarity**4 * self.norms[closest], starts == words.offsets[rows]
+        order = np.lexsort((evidence, opens_text, names != PROPRIETARY, rows))
         order = order[similarity[order] >= threshold]
         deciding = order[runs(rows[order])[1:] - 1]
         picks = np.full(len(texts), -1)
@@ -74,7 +76,9 @@ class TemplateMatcher:
         columns = [pa.array(names, pa.string()).take(picks), pa.array(similarity).take(picks)]
         return pa.StructArray.from_arrays(columns, ["license", "similarity"])
 
-    def _ceilings(self, word_terms: np.ndarray, pair_terms: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    def _ceilings(
+        self, word_terms: np.ndarray, pair_terms: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
         """An upper bound on each segment's cosines that needs only running sums, and spares ordinary prose the rest."""
         product, squares = np.full(len(starts), 1e-6), np.zeros(len(starts))
         for terms, stops in ((word_terms, ends), (pair_terms, ends - 1)):

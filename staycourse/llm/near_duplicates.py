@@ -18,6 +18,7 @@ from staycourse.llm.components import connected_components
 from staycourse.llm.runtime import clean_text, id_and_text, map_batches, parts_for
 from staycourse.llm.weighted_minhash import ROUNDING, MinHashSettings, weighted_jaccard, weighted_vectors
 from staycourse.operators.joins import Side, join_by_key
+from staycourse.operators.rows import last_per_key
 from staycourse.sources.workspace import staged
 
 BLOCK_BYTES = 6 * 2**20
@@ -35,7 +36,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     described = texts.select("doc_id", _digest().alias("digest"), F.octet_length("text").alias("n_bytes"))
-    members = staged(described.groupBy("doc_id").agg(F.max("digest").alias("digest"), F.max("n_bytes").alias("n_bytes")))
+    members = staged(last_per_key(described, ["doc_id"], ["digest"]))
     originals = staged(members.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     n_docs, n_bytes = members.agg(F.count("*"), F.sum("n_bytes")).first()
 
@@ -54,8 +55,8 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with all its columns. Rows without an id all stay."""
     dropped = near_duplicate_classes(docs, settings).where("NOT kept").select("doc_id")
-    identified = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"), _digest().alias("digest"))
-    distinct = identified.groupBy("doc_id").agg(F.max_by("row", "digest").alias("row"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"), _digest().alias("digest"))
+    distinct = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max_by("row", "digest").alias("row"))
     return distinct.join(dropped, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
 
 

@@ -133,8 +133,9 @@ def _shard_contents(encoded: Iterator[tuple], end_id: int, shard_tokens: int) ->
         offsets, first = offsets + np.arange(len(offsets)), 0
         while first < len(doc_ids):
             stop = min(np.searchsorted(offsets, offsets[first] + shard_tokens - n_tokens), len(doc_ids))
-            pieces.append((doc_ids[first:stop], ids[offsets[first] : offsets[stop]], np.diff(offsets[first : stop + 1])))
-            n_tokens, first = n_tokens + offsets[stop] - offsets[first], stop
+            edges = offsets[first : stop + 1]
+            pieces.append((doc_ids[first:stop], ids[edges[0] : edges[-1]], np.diff(edges)))
+            n_tokens, first = n_tokens + edges[-1] - edges[0], stop
             if n_tokens >= shard_tokens:
                 n_tokens = 0
                 yield close()

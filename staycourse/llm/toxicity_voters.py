@@ -29,7 +29,7 @@ HINT_WORDS = {
     "courtesy": "appreciate grateful kindly please sincerely sorry thank thanks welcome",
 }
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are)?(?: such| just)?(?: an?)? (?:idiot|stupid|moron|loser|fool|joke|disgrace)",
+    "personal_attack": r"(?i)\byou(?:'re| are)?(?: such| just)?(?: an?)? (?:idiot|stupid|moron|loser|fool|disgrace)",
     "threat": r"(?i)\b(?:(?:kill|hurt|beat|destroy) you|kill yourself|go to hell|shut up|drop dead)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|[1!]d[i1!][o0]t|stup[1!]d)",
     "outburst": r"[!?]{3}",

@@ -77,7 +77,7 @@ def write_warc(
     )
     large = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
     candidates = staged(large.drop("payload"))
-    latest = candidates.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    latest = candidates.groupBy("digest").agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS n"))
     copies = join_by_key(candidates, "digest", Side(staged(latest.where("n > 1")), "inner"))
     revisits = staged(copies.where("page_id != original.page_id").select("page_id", "digest", "original").distinct())
 
@@ -236,8 +236,9 @@ class _MemberScanner:
         return _Member(start, position - len(inflater.unused_data), bytes(content))
 
     def _read(self, position: int, length: int) -> bytes:
-        if not self.window_start <= position <= min(position + length, self.size) <= self.window_start + len(self.window):
-            self.window_start, self.window = position, self.file.read_at(min(WINDOW_BYTES, self.size - position), position)
+        if position < self.window_start or min(position + length, self.size) > self.window_start + len(self.window):
+            self.window_start = position
+            self.window = self.file.read_at(min(WINDOW_BYTES, self.size - position), position)
         return self.window[position - self.window_start : position - self.window_start + length]
 
 
