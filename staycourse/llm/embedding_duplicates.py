@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staycourse.llm.arrays import find, lists_to_matrix, matrix_to_lists
 from staycourse.llm.components import connected_components
 from staycourse.llm.multi_index import Crowds, MultiIndex, unit_rows
-from staycourse.llm.runtime import map_batches, map_groups
+from staycourse.llm.runtime import hash_sample, map_batches, map_groups
 from staycourse.operators.joins import Side, join_by_key
 from staycourse.sources.workspace import staged
 
@@ -77,10 +77,9 @@ def embedding_duplicates(
 def _fit(
     distinct: DataFrame, threshold: float, target_recall: float, rows_per_cell: int, max_sample_rows: int
 ) -> tuple[MultiIndex, Crowds]:
-    n_rows, largest_pool = distinct.groupBy("pool").count().agg(F.sum("count"), F.max("count")).first()
-    draw = F.pmod(F.xxhash64("id"), 2**53) / 2**53
-    drawn = distinct.where(draw < max_sample_rows / (n_rows or 1)).orderBy(draw).limit(max_sample_rows)
-    embeddings = drawn.select("embedding").toArrow()["embedding"].to_numpy() if n_rows else [np.ones(2)]
+    (largest_pool,) = distinct.groupBy("pool").count().agg(F.max("count")).first()
+    drawn = hash_sample(distinct.select("id", "embedding"), "id", max_sample_rows).toArrow()
+    embeddings = drawn["embedding"].to_numpy() if len(drawn) else [np.ones(2)]
     ((usual_length, _),) = Counter(map(len, embeddings)).most_common(1)
     sample = unit_rows(np.array([embedding for embedding in embeddings if len(embedding) == usual_length]))
     n_cells = (largest_pool or 1) / rows_per_cell

@@ -69,6 +69,17 @@ def parts_for(spark: SparkSession, amount: float, per_part: float) -> int:
     return max(math.ceil(amount / per_part), spark.sparkContext.defaultParallelism)
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that depends only on the columns' values, so that a retried task draws the same."""
+    return F.pmod(F.xxhash64(*columns), 2**53) / 2**53
+
+
+def hash_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
+    """About `at_most` rows and no more, drawn by a unique key. Tasks pass on only their share of them."""
+    draw = uniform_draw(key)
+    return rows.where(draw < at_most / max(rows.count(), 1)).orderBy(draw).limit(at_most)
+
+
 def bounded(batches: Iterable, max_bytes: int = BATCH_BYTES) -> Iterator:
     """Cut record batches or arrays into slices of about `max_bytes`. A longer row stays whole."""
     for batch in batches:

@@ -18,7 +18,7 @@ from staycourse.llm.label_model import UNLABELLED, LabelModel
 from staycourse.llm.labels import usable_labels
 from staycourse.llm.lexicon_induction import learn_lexicons
 from staycourse.llm.linear import Features, LinearClassifier
-from staycourse.llm.runtime import batch_function, clean_text, id_and_text, map_batches
+from staycourse.llm.runtime import batch_function, clean_text, hash_sample, id_and_text, map_batches, uniform_draw
 from staycourse.llm.toxicity_voters import SIGNALS, VOTERS, Counts, Lexicons, votes_on
 from staycourse.llm.words import Words
 from staycourse.sources.workspace import staged
@@ -51,7 +51,7 @@ class ToxicityModel:
         fitted on no documents scores every text 0.
         """
         texts = id_and_text(docs)
-        sampled_labels = staged(usable_labels(labels).orderBy(F.xxhash64("doc_id")).limit(max_labelled_docs))
+        sampled_labels = staged(hash_sample(usable_labels(labels), "doc_id", max_labelled_docs))
         labelled = texts.join(F.broadcast(sampled_labels), "doc_id", "left")
         lexicons = Lexicons.of(learn_lexicons(staged(labelled.where("label IS NOT NULL"))))
 
@@ -63,7 +63,7 @@ class ToxicityModel:
         label_model = LabelModel.fit(codes[:, None] >> _VOTER_BITS & 1, n_docs, classes, known)
 
         share = max_training_words / max(int(n_words.sum() + N_DENSE * n_docs.sum()), 1)
-        drawn = texts.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), 2**53) / 2**53)
+        drawn = texts.withColumn("draw", uniform_draw("doc_id", "text"))
         sample = drawn.where(F.col("draw") < share).dropDuplicates(["draw"]).select("text")
         return cls(lexicons, label_model, _train_classifier(sample, lexicons, label_model))
 
