@@ -27,6 +27,10 @@ OPTIONS = {
     "start_years": ("--start-years", {"nargs": "*", "type": int, "help": "years of treatment start to keep"}),
     "development_regions": ("--regions", {"nargs": "+", "help": "regions to train in"}),
     "n_candidates": ("--candidates", {"type": int, "default": FULL_SEARCH, "help": "forest settings to try"}),
+    "max_depth": ("--max-depth", {"type": int, "help": "depth of the forest's trees (default: fully grown)"}),
+    "min_leaf": ("--min-leaf", {"type": int, "help": "fewest rows in a leaf (default: 1)"}),
+    "max_training_rows": ("--max-training-rows", {"type": int, "help": "most labelled rows that one fit sees"}),
+    "database": ("--database", {"help": "catalog database to publish lasting views in (default: session views)"}),
     "pace": ("--every", {"type": Pace, "help": "keep running at an interval like '1 minute' (default: catch up)"}),
 }
 WRITERS = {"parquet": write_table, "csv": write_csv}

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,10 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply `action` to every item, so that one job's last tasks overlap with the next job's first.
 
-    The threads only wait on Spark. They inherit the caller's job group and scheduler pool.
+    The threads only wait on Spark. They inherit the caller's job group, scheduler pool and context.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

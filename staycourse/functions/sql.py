@@ -70,6 +70,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def select_list(**expressions: str) -> str:
+    """`named` for a statement that is written as text."""
+    return ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+
+
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.plans import saved_filters
-from staycourse.plans.cohort import cohort_with_early_visits, with_gaps_filled
-from staycourse.plans.programme import regional_sums
+from staycourse.plans.programme import regional_sums, rows_to_profile
 from staycourse.sources.tables import TableFolder, write_tables
-from staycourse.sources.workspace import new_work_folder, staged
+from staycourse.sources.workspace import new_work_folder, releasing_stages, staged
 
-CHARTED_COLUMNS = ("outcome", "dropout_month", "age_group", "sex")
+CELL_COLUMNS = (*saved_filters.FILTERED_COLUMNS, "outcome", "dropout_month", "age_group", "sex")
 
 
 def write_dashboard_tables(prepared: DataFrame, filters: DataFrame, out_dir: str) -> DataFrame:
     """Write all chart tables for all filters from one pass over imputed cohort rows; return the indicators."""
-    cells = regional_sums(prepared, [*saved_filters.FILTERED_COLUMNS, *CHARTED_COLUMNS])
+    cells = regional_sums(prepared, CELL_COLUMNS)
     kept = staged(saved_filters.kept_by_filters(cells, filters))
     tables = {
         "filter_kpis": saved_filters.filter_indicators(kept, filters),
@@ -29,5 +28,6 @@ def write_dashboard_tables(prepared: DataFrame, filters: DataFrame, out_dir: str
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute and store programme indicators and chart tables for every saved filter."""
     tables = TableFolder(spark, data_dir)
-    prepared = with_gaps_filled(cohort_with_early_visits(tables), tables, ["age", "distance_km"])
-    return write_dashboard_tables(prepared, tables["dashboard_filters"], out_dir or new_work_folder(spark, "dashboard"))
+    out_dir = out_dir or new_work_folder(spark, "dashboard")
+    with releasing_stages(spark):
+        return write_dashboard_tables(rows_to_profile(tables, CELL_COLUMNS), tables["dashboard_filters"], out_dir)

@@ -1,5 +1,7 @@
 """Loading raw tables into the registry, with a quarantine for every row that breaks a rule."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.concurrency import map_concurrently
@@ -9,11 +11,12 @@ from staycourse.operators.joins import Side, hot_keys, join_by_key
 from staycourse.operators.rows import repeat_rows, union_all
 from staycourse.plans.quality import RULES
 from staycourse.sources import files
-from staycourse.sources.schemas import CARE_TABLES, SCHEMAS, key_of
-from staycourse.sources.tables import TableFolder, read_table, with_defaults, write_tables
-from staycourse.sources.workspace import new_work_folder, staged
+from staycourse.sources.schemas import CARE_TABLES, SCHEMAS, ddl, key_of
+from staycourse.sources.tables import TableFolder, read_table, table_path, with_defaults, write_tables
+from staycourse.sources.workspace import new_work_folder
 
 STATUSES = ("repeat", "invalid", "orphan", "loaded")
+IS_REFUSED = "status <> 'loaded'"
 REASONS = {"repeat": "another row has this id", "orphan": "the patient is not loaded"}
 
 
@@ -39,16 +42,29 @@ def classify_rows(rows: DataFrame, table: str, loaded_patients: DataFrame | None
 
 
 def load_table(rows: DataFrame, table: str, out_dir: str, loaded_patients: DataFrame | None = None) -> DataFrame:
-    """Write `<table>` and `quarantine/<table>`, and count what they hold by status."""
-    classified = staged(classify_rows(with_defaults(rows, table), table, loaded_patients))
+    """Write `<table>` and `quarantine/<table>`, and count what they hold by status.
+
+    All rows are written once, to a draft that is partitioned by status. The files of the loaded rows
+    then move into the table, and only the few others are written again.
+    """
+    spark = rows.sparkSession
+    classified = classify_rows(with_defaults(rows, table), table, loaded_patients)
     further_copies = assign(
         classified.where("n_copies > 1"), n_copies="n_copies - 1", status="'repeat'", reason=literal(REASONS["repeat"])
     )
-    refused = classified.where("status <> 'loaded'").drop("n_copies")
-    rejected = refused.unionByName(repeat_rows(further_copies, "n_copies"))
-    accepted = classified.where("status = 'loaded'").selectExpr(*SCHEMAS[table])
-    loaded, quarantined = write_tables({table: accepted, f"quarantine/{table}": rejected}, out_dir).values()
+    every_row = classified.drop("n_copies").unionByName(repeat_rows(further_copies, "n_copies"))
+    draft = f"{out_dir}/_draft-{uuid.uuid4().hex}"
+    try:
+        every_row.write.partitionBy("status", "reason").parquet(draft)
+        drafted = spark.read.schema(every_row.schema).parquet(draft)
+        outputs = {table: drafted.drop("status", "reason").limit(0), f"quarantine/{table}": drafted.where(IS_REFUSED)}
+        _, quarantined = write_tables(outputs, out_dir).values()
+        for reason in files.child_names(spark, f"{draft}/status=loaded"):
+            files.move_children(spark, f"{draft}/status=loaded/{reason}", table_path(out_dir, table))
+    finally:
+        files.remove_own(spark, draft)
 
+    loaded = spark.read.schema(ddl(SCHEMAS[table])).parquet(table_path(out_dir, table))
     statuses = loaded.selectExpr("'loaded' AS status").unionByName(quarantined.select("status"))
     counts = statuses.agg(*named(**{f"n_{status}": f"count_if(status = '{status}')" for status in STATUSES}))
     return counts.select(

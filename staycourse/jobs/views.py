@@ -1,34 +1,70 @@
-"""Reporting views for SQL users."""
+"""Reporting views for SQL users. A view is stored as its statement, so every query on it sees the current rows."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycourse.domain import LABEL
+from staycourse.functions.clinical import COURSE_FEATURES, ENROLLMENT_FEATURES, IS_CLOSED
+from staycourse.functions.risk import risk_tier
+from staycourse.functions.sql import select_list
 from staycourse.operators.rows import union_all
-from staycourse.plans.cohort import analytics_view, cohort
-from staycourse.plans.programme import programme_kpis, regional_dropout
-from staycourse.plans.worklists import high_risk_list
-from staycourse.sources.tables import TableFolder, Tables
-
-
-def publish_views(tables: Tables) -> list[str]:
-    """Create or replace the session's reporting views and return their names. Nothing is materialised."""
-    treatments = cohort(tables)
-    views = {
-        "patient_analytics": analytics_view(tables),
-        "dashboard_kpis": programme_kpis(treatments),
-        "dropout_by_region": regional_dropout(treatments),
-        "high_risk_patients": high_risk_list(tables["ml_predictions"], tables["patients"]),
+from staycourse.plans.cohort import analytics_sql
+from staycourse.plans.programme import PROGRAMME_KPIS, REGIONAL_KPIS
+from staycourse.plans.worklists import IS_HIGH_RISK, LIST_LENGTH, LIST_TIES
+from staycourse.sources.schemas import REGISTRY_TABLES
+from staycourse.sources.tables import TableFolder
+
+VIEWED_TABLES = (*REGISTRY_TABLES, "ml_predictions")
+
+
+def view_statements(spark: SparkSession, relations: Mapping[str, str]) -> dict[str, str]:
+    """The four views, made of the same expressions as the queries of their names."""
+    with_patient = f"JOIN {relations['patients']} USING (patient_id)"
+    flags = select_list(**{LABEL: COURSE_FEATURES[LABEL]}, hiv_positive=ENROLLMENT_FEATURES["hiv_positive"])
+    treatments = f"(SELECT *, {flags} FROM {relations['treatments']} {with_patient} WHERE {IS_CLOSED})"
+    by_risk = ", ".join(["dropout_probability DESC", *LIST_TIES])
+    return {
+        "patient_analytics": analytics_sql(spark, relations),
+        "dashboard_kpis": f"SELECT {select_list(**PROGRAMME_KPIS)} FROM {treatments}",
+        "dropout_by_region": f"""
+            SELECT region, {select_list(**REGIONAL_KPIS)} FROM {treatments}
+            GROUP BY region ORDER BY dropout_rate_pct DESC, region""",
+        "high_risk_patients": f"""
+            SELECT row_number() OVER (ORDER BY {by_risk}) AS rank,
+                patient_id, age, sex, region, hiv_status, distance_km,
+                dropout_probability, {risk_tier("dropout_probability")} AS risk_tier, top_risk_factor, prediction_date
+            FROM (
+                SELECT * FROM {relations["ml_predictions"]} {with_patient}
+                WHERE {IS_HIGH_RISK}
+                    AND prediction_date = (SELECT max(prediction_date) FROM {relations["ml_predictions"]})
+                ORDER BY {by_risk} LIMIT {LIST_LENGTH}
+            )""",
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
 
 
-def reporting_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_views(spark: SparkSession, relations: Mapping[str, str], database: str | None = None) -> dict[str, str]:
+    """Create or replace the reporting views, and return the name by which SQL finds each.
+
+    `relations` maps each of `VIEWED_TABLES` to a catalog table or a subquery. With a `database`, the views
+    go into the catalog, where other sessions see them. Without one, they last as long as this session.
+    """
+    published = {}
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, statement in view_statements(spark, relations).items():
+        published[name] = f"{database}.{name}" if database else name
+        spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {published[name]} AS {statement}")
+    return published
+
+
+def reporting_views_publish(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Expose the four reporting views to SQL, and report the size of each as SQL finds it."""
+    relations = {name: TableFolder(spark, data_dir).relation(name) for name in VIEWED_TABLES}
     return union_all(
         spark.sql(
-            "SELECT :view AS view_name, count(*) AS n_rows, :width AS n_columns FROM IDENTIFIER(:view)",
-            args={"view": name, "width": len(spark.table(name).columns)},
+            "SELECT :name AS view_name, count(*) AS n_rows, :width AS n_columns FROM IDENTIFIER(:view)",
+            args={"name": name, "view": view, "width": len(spark.table(view).columns)},
         )
-        for name in publish_views(TableFolder(spark, data_dir))
+        for name, view in publish_views(spark, relations, database).items()
     )

@@ -13,14 +13,22 @@ from staycourse.explain.background import Background
 from staycourse.functions.sql import assign, flag, named
 from staycourse.modeling.dataset import enrollment_facts
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
-from staycourse.modeling.learners import Forest, Learner, boosted_trees, fit_classifier, scaled_logistic, with_scores
+from staycourse.modeling.learners import (
+    Forest,
+    Learner,
+    boosted_trees,
+    fit_classifier,
+    scaled_logistic,
+    voting_shares,
+    with_scores,
+)
 from staycourse.modeling.risk_model import RiskModel, saved_threshold
-from staycourse.modeling.training import Experiment
+from staycourse.modeling.training import MAX_TRAINING_ROWS, Experiment
 from staycourse.operators.metrics import PREDICTED_ABOVE
 from staycourse.operators.rows import top_rows
 from staycourse.plans.cohort import cohort
 from staycourse.sources.tables import TableFolder, Tables, small_table
-from staycourse.sources.workspace import new_work_folder, staged
+from staycourse.sources.workspace import new_work_folder, releasing_stages, staged
 
 N_IMPORTANT_FEATURES = 20
 TERM_COLUMNS = {"term": "string", "mean": "double", "std": "double", "coefficient": "double", "odds_ratio": "double"}
@@ -28,10 +36,8 @@ TERM_COLUMNS = {"term": "string", "mean": "double", "std": "double", "coefficien
 
 def train(experiment: Experiment, learner: Learner = Forest(), explainable: bool = False) -> RiskModel:
     """Fit on all training rows. For an `explainable` model, those rows are summarised meanwhile."""
-    if not explainable:
-        return RiskModel(experiment.fit(learner), experiment.encoder, experiment.feature_order)
     rows, order = experiment.training_rows, experiment.feature_order
-    steps = [lambda: experiment.fit(learner), lambda: Background.fit(rows, order)]
+    steps = [lambda: experiment.fit(learner), lambda: Background.fit(rows, order) if explainable else None]
     classifier, background = map_concurrently(rows.sparkSession, lambda step: step(), steps)
     held_out_ids = experiment.held_out.select("treatment_id")
     return RiskModel(classifier, experiment.encoder, order, background=background, held_out_ids=held_out_ids)
@@ -41,7 +47,8 @@ def saved_forest(spark: SparkSession, tables: Tables, model_dir: str | None, exp
     """Load the model in `model_dir`. Without a folder, a baseline forest is trained and saved first."""
     if model_dir is None:
         model_dir = new_work_folder(spark, "model")
-        train(Experiment.from_cohort(cohort(tables)), explainable=explainable).save(model_dir)
+        with releasing_stages(spark):
+            train(Experiment.from_cohort(cohort(tables)), explainable=explainable).save(model_dir)
     return RiskModel.load(spark, model_dir)
 
 
@@ -54,7 +61,7 @@ def predictions(classifier: PipelineModel, experiment: Experiment) -> DataFrame:
 
 def important_features(spark: SparkSession, model: RiskModel, k: int = N_IMPORTANT_FEATURES) -> DataFrame:
     """A tree model's features ranked by their share of the decrease in impurity."""
-    shares = model.classifier.stages[-1].featureImportances.toArray().tolist()
+    shares = sum(say * trees.featureImportances.toArray() for trees, say in voting_shares(model.classifier)).tolist()
     features = small_table(spark, list(zip(model.feature_order, shares)), {"feature": "string", "importance": "double"})
     return top_rows(features, k, "importance", ["feature"])
 
@@ -80,15 +87,30 @@ def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:
     return small_table(spark, [(*term, math.exp(term[-1])) for term in terms], TERM_COLUMNS)
 
 
-def baseline_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the class-weighted baseline forest on enrollment features and score the whole cohort."""
-    experiment = Experiment.from_cohort(cohort(TableFolder(spark, data_dir)))
-    return predictions(experiment.fit(Forest()), experiment)
+def baseline_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_depth: int | None = None,
+    min_leaf: int = 1,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Train the class-weighted baseline forest on enrollment features and score the whole cohort.
+
+    With an `out_dir`, the forest is saved there, and can be any other query's `model_dir`.
+    """
+    experiment = Experiment.from_cohort(cohort(TableFolder(spark, data_dir)), max_training_rows)
+    model = train(experiment, Forest(max_depth=max_depth, min_leaf=min_leaf), explainable=bool(out_dir))
+    if out_dir:
+        model.save(out_dir)
+    return predictions(model.classifier, experiment)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gradient_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train and save boosted trees as a rival to the forest, and score the whole cohort."""
-    experiment = Experiment.from_cohort(cohort(TableFolder(spark, data_dir)))
+    experiment = Experiment.from_cohort(cohort(TableFolder(spark, data_dir)), max_training_rows)
     model = train(experiment, boosted_trees)
     model.save(out_dir or new_work_folder(spark, "model"))
     return predictions(model.classifier, experiment)

@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    ProbabilisticClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -19,6 +20,7 @@ from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycourse.concurrency import map_concurrently
 from staycourse.domain import LABEL, MODEL_FEATURES, SCORE, SEED
 
 VECTOR = "feature_vector"
@@ -26,10 +28,10 @@ WEIGHT = "class_weight"
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 DEEPEST_TREE = 30
 
-# Very deep trees would grow with the data, yet a model must fit on one machine. Their leaves each hold
-# at least this share of the training weight, which only matters beyond some thousands of rows.
-UNCHECKED_DEPTH = 12
-SMALLEST_DEEP_LEAF = 2.0**-UNCHECKED_DEPTH
+# MLlib plans every open node of a forest on one thread. A large forest is therefore grown as several
+# groves at once, each on all of the rows. This many trees times rows make a grove.
+GROVE_SIZE = 400_000
+MAX_GROVES = 8
 
 # A learner makes an estimator for a given number of training rows.
 Learner = Callable[[int], Estimator]
@@ -52,35 +54,46 @@ class _ForestClassifier(RandomForestClassifier):
         return _ForestModel(java_model)
 
 
+class _SideBySide(Pipeline):
+    """Estimators that don't depend on one another, fitted at the same time."""
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return PipelineModel(map_concurrently(dataset.sparkSession, lambda stage: stage.fit(dataset), self.getStages()))
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A class-balanced random forest. The defaults are the baseline.
+    """A class-balanced random forest. The defaults are the baseline, whose trees are fully grown.
 
     A `max_depth` of None grows trees as deep as MLlib allows. Category codes are split as ordered numbers.
     """
 
     n_trees: int = 200
-    max_depth: int | None = 8
-    min_leaf: int = 20
+    max_depth: int | None = None
+    min_leaf: int = 1
     max_features: str = "sqrt"
     bootstrap: bool = True
 
     def __call__(self, n_rows: int) -> Estimator:
-        depth = self.max_depth or DEEPEST_TREE
-        forest = _ForestClassifier(
+        n_groves = min(math.ceil(self.n_trees * n_rows / GROVE_SIZE), MAX_GROVES, self.n_trees)
+        return _SideBySide(stages=[self._grove(number, n_groves) for number in range(n_groves)])
+
+    def _grove(self, number: int, n_groves: int) -> Estimator:
+        return _ForestClassifier(
             featuresCol=VECTOR,
             labelCol=LABEL,
             weightCol=WEIGHT,
-            numTrees=self.n_trees,
-            maxDepth=depth,
+            probabilityCol=f"_probability_{number}",
+            rawPredictionCol="",
+            predictionCol="",
+            numTrees=len(range(number, self.n_trees, n_groves)),
+            maxDepth=self.max_depth or DEEPEST_TREE,
             minInstancesPerNode=self.min_leaf,
-            minWeightFractionPerNode=SMALLEST_DEEP_LEAF if depth > UNCHECKED_DEPTH else 0.0,
             featureSubsetStrategy=self.max_features,
             bootstrap=self.bootstrap,
             cacheNodeIds=True,
-            seed=SEED,
+            seed=SEED + number,
         )
-        return Pipeline(stages=[forest])
 
 
 def boosted_trees(n_rows: int) -> Estimator:
@@ -125,7 +138,14 @@ def fit_classifier(learner: Learner, rows: DataFrame, n_rows: int) -> PipelineMo
     return model
 
 
-def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:
+def voting_shares(model: PipelineModel) -> list[tuple[ProbabilisticClassificationModel, float]]:
+    """The model's classifiers, each with its say in the score. Groves have a say by their number of trees."""
+    voters = [stage for stage in model.stages if isinstance(stage, ProbabilisticClassificationModel)]
+    sizes = [voter.getNumTrees if isinstance(voter, RandomForestClassificationModel) else 1 for voter in voters]
+    return [(voter, size / sum(sizes)) for voter, size in zip(voters, sizes)]
+
+
+def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's dropout probability, as `risk_score`, to rows that have the array `features`."""
-    dropout_probability = vector_to_array(F.col("probability"))[1].alias(SCORE)
-    return model.transform(_with_vector(rows)).select(*rows.columns, dropout_probability)
+    votes = (share * vector_to_array(F.col(voter.getProbabilityCol()))[1] for voter, share in voting_shares(model))
+    return model.transform(_with_vector(rows)).select(*rows.columns, F.least(sum(votes), F.lit(1.0)).alias(SCORE))

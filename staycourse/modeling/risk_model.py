@@ -3,20 +3,18 @@
 import json
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import cached_property
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.concurrency import map_concurrently
 from staycourse.domain import DEFAULT_THRESHOLD, MODEL_FEATURES
 from staycourse.explain.background import Background
-from staycourse.explain.batch_forest import MAX_NODES, BatchForest
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
 from staycourse.modeling.learners import with_scores
 from staycourse.sources import files
-from staycourse.sources.tables import read_table, write_tables
+from staycourse.sources.tables import read_table, table_path, write_tables
 from staycourse.sources.versions import finished_versions, new_version
 
 
@@ -28,8 +26,8 @@ class ModelNotFoundError(LookupError):
 class RiskModel:
     """A classifier with its encoder, feature order and alert threshold.
 
-    An explainable model also has a `background` that summarises its training rows, and the
-    `held_out_ids` of the treatments that it never saw. `saved_at` is the version it was loaded from.
+    `held_out_ids` are the treatments that its training set aside. An explainable model also has a
+    `background` that summarises its training rows.
     """
 
     classifier: PipelineModel
@@ -38,7 +36,6 @@ class RiskModel:
     threshold: Decimal = DEFAULT_THRESHOLD
     background: Background | None = None
     held_out_ids: DataFrame | None = None
-    saved_at: str | None = None
 
     def with_features(self, facts: DataFrame) -> DataFrame:
         """Add the array `features` to rows of enrollment facts. Nothing is fitted on them."""
@@ -48,16 +45,10 @@ class RiskModel:
         """The `keep` columns of enrollment facts, batch or streaming, with their `risk_score`."""
         return with_scores(self.classifier, self.with_features(facts).select(*keep, "features")).drop("features")
 
-    @cached_property
-    def batch_forest(self) -> BatchForest | None:
-        """A form that scores many rows faster, if this is a loaded forest of moderate size."""
-        forest = self.classifier.stages[0]
-        if not self.saved_at or not isinstance(forest, RandomForestClassificationModel):
-            return None
-        if forest.totalNumNodes > MAX_NODES:
-            return None
-        spark = self.encoder.code_book.sparkSession
-        return BatchForest.from_nodes(spark.read.parquet(f"{self.saved_at}/classifier/stages/0_{forest.uid}/data"))
+    def with_split(self, treatments: DataFrame) -> DataFrame:
+        """Add `split`: 'test' for the treatments that this model's training held out, else 'train'."""
+        held_out = (self.held_out_ids or treatments.limit(0)).selectExpr("treatment_id", "'test' AS split")
+        return treatments.join(held_out, "treatment_id", "left").fillna({"split": "train"})
 
     def save(self, folder: str) -> None:
         """Store the model as the folder's newest version. Until that is whole, readers get the one before."""
@@ -70,28 +61,33 @@ class RiskModel:
         }
         tables = {"code_book": self.encoder.code_book}
         if self.background:
-            tables |= {"background": self.background.bins, "held_out_ids": self.held_out_ids}
+            tables["background"] = self.background.bins
+        if self.held_out_ids:
+            tables["held_out_ids"] = self.held_out_ids
         with new_version(spark, folder) as path:
-            writers = [lambda: self.classifier.save(f"{path}/classifier"), lambda: write_tables(tables, path)]
-            map_concurrently(spark, lambda write: write(), writers)
+            stages = enumerate(self.classifier.stages)
+            writers = [partial(PipelineModel([stage]).save, f"{path}/stages/{number:03d}") for number, stage in stages]
+            map_concurrently(spark, lambda write: write(), [*writers, partial(write_tables, tables, path)])
             files.write_text(spark, f"{path}/settings.json", json.dumps(settings, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
-        """The newest model in the folder, from its files alone."""
+        """The newest model in the folder, from its files alone. Its stages may be stored apart or as one pipeline."""
         path = _newest(spark, folder)
         if path is None:
             raise ModelNotFoundError(f"No model is available in {folder}. Train one first.")
         settings = _settings(spark, path)
         background = settings["background"]
+        has_held_out = files.exists(spark, table_path(path, "held_out_ids"))
+        stage_paths = [f"{path}/stages/{name}" for name in files.child_names(spark, f"{path}/stages")]
+        parts = map_concurrently(spark, PipelineModel.load, stage_paths or [f"{path}/classifier"])
         return cls(
-            classifier=PipelineModel.load(f"{path}/classifier"),
+            classifier=PipelineModel([stage for part in parts for stage in part.stages]),
             encoder=FeatureEncoder(settings["medians"], read_table(spark, path, "code_book")),
             feature_order=tuple(settings["feature_order"]),
             threshold=Decimal(settings["threshold"]),
             background=Background(**background, bins=read_table(spark, path, "background")) if background else None,
-            held_out_ids=read_table(spark, path, "held_out_ids") if background else None,
-            saved_at=path,
+            held_out_ids=read_table(spark, path, "held_out_ids") if has_held_out else None,
         )
 
 

@@ -10,24 +10,29 @@ from itertools import product
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staycourse.concurrency import map_concurrently
-from staycourse.domain import LABEL, MODEL_FEATURES, SCORE
+from staycourse.domain import LABEL, MODEL_FEATURES, SCORE, SEED
 from staycourse.functions.sql import array, assign, lookup, named
 from staycourse.modeling.dataset import enrollment_facts, with_split
 from staycourse.modeling.encoder import FeatureEncoder, with_feature_array
 from staycourse.modeling.learners import WEIGHT, Learner, fit_classifier, with_scores
 from staycourse.operators import metrics
-from staycourse.operators.rows import union_all
 from staycourse.operators.splits import N_FOLDS, balanced_weights
-from staycourse.sources.workspace import checkpointed, staged
+from staycourse.sources.workspace import checkpointed, new_stage_folder, staged
 
-# The layout of the training rows follows from their number alone. Large sets take as many partitions
-# as keep each under the upper size. Small ones take a few, and fewer if many fits run at once, since
-# every partition reports on every open tree node.
-SMALLEST_PARTITION_ROWS = 1_000
-LARGEST_PARTITION_ROWS = 200_000
-FEW_PARTITIONS = 8
+# Fully grown trees have a node for about every third row, and a model must fit on one machine. So a fit
+# sees at most this many labelled rows unless it is told otherwise. Scoring always covers every row.
+MAX_TRAINING_ROWS = 50_000
+
+# The layout of the training rows follows from their number alone. Every partition reports on every open
+# tree node, so partitions are large, and cores are kept busy by growing groves and folds side by side.
+PARTITION_ROWS = 50_000
+
+# Fits that run at once see at most this many rows together, which bounds the memory that their models take.
+MAX_FITS_AT_ONCE = 8
+ROWS_FITTED_AT_ONCE = 125_000
 
 # Weights are whole multiples of this step, so their sums are exact in whatever order tasks finish.
 WEIGHT_STEP = 2**-20
@@ -37,103 +42,114 @@ WEIGHT_STEP = 2**-20
 class Experiment:
     """Encoded treatments that are split once, for any number of fits.
 
-    `rows` has `treatment_id`, `patient_id`, the label, `split`, `fold` and the array `features`.
+    `rows` has `treatment_id`, `patient_id`, the label, `split`, `fold` and the array `features`. If more
+    than `max_training_rows` of them are for training, fits see about that many, drawn by a hash of the id.
     """
 
     rows: DataFrame
     encoder: FeatureEncoder
     feature_order: tuple[str, ...] = MODEL_FEATURES
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     @classmethod
-    def from_cohort(cls, treatments: DataFrame) -> "Experiment":
+    def from_cohort(cls, treatments: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "Experiment":
         """Split raw cohort rows, and fit medians and codes on the training part alone."""
         split = staged(with_split(enrollment_facts(treatments)))
         encoder = FeatureEncoder.fit(split.where("split = 'train'"))
-        return cls(_model_columns(encoder.encode(split), MODEL_FEATURES), encoder)
+        return cls(_model_columns(encoder.encode(split), MODEL_FEATURES), encoder, MODEL_FEATURES, max_training_rows)
 
     @classmethod
-    def from_encoded(cls, encoded: DataFrame, encoder: FeatureEncoder, feature_order: tuple[str, ...]) -> "Experiment":
+    def from_encoded(
+        cls, encoded: DataFrame, encoder: FeatureEncoder, feature_order: tuple[str, ...], max_training_rows: int
+    ) -> "Experiment":
         """Split rows that `encoder` has already imputed and coded."""
         split = staged(with_split(encoded.selectExpr("treatment_id", "patient_id", LABEL, *feature_order)))
-        return cls(_model_columns(split, feature_order), encoder, feature_order)
+        return cls(_model_columns(split, feature_order), encoder, feature_order, max_training_rows)
 
     @property
     def held_out(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
-    @cached_property
+    @property
     def training_rows(self) -> DataFrame:
-        """The training rows in a fixed layout.
+        return self.rows.where("split = 'train'")
+
+    @cached_property
+    def fitted_rows(self) -> DataFrame:
+        """The training rows that fits see, in a fixed layout.
 
         MLlib seeds its row sampling by partition and position. With both fixed, the same data gives the
         same model on any cluster, and so does a task that is run again after an executor is lost.
         """
-        return self._laid_out(self._partitions(fits_at_once=1))
-
-    @cached_property
-    def _fold_rows(self) -> DataFrame:
-        partitions = self._partitions(fits_at_once=N_FOLDS)
-        return self.training_rows if partitions == self._partitions(fits_at_once=1) else self._laid_out(partitions)
-
-    def _partitions(self, fits_at_once: int) -> int:
-        few = min(FEW_PARTITIONS, self.n_train / SMALLEST_PARTITION_ROWS) / fits_at_once
-        return math.ceil(max(1, few, self.n_train / LARGEST_PARTITION_ROWS))
-
-    def _laid_out(self, partitions: int) -> DataFrame:
-        rows = self.rows.where("split = 'train'").repartition(partitions, "treatment_id")
+        is_drawn = f"pmod(xxhash64(treatment_id, {SEED}, 'fit'), {max(self.n_train, 1)}) < {self.max_training_rows}"
+        n_partitions = math.ceil(min(self.n_train, self.max_training_rows) / PARTITION_ROWS)
+        rows = self.training_rows.where(is_drawn).repartition(max(n_partitions, 1), "treatment_id")
         return checkpointed(rows.sortWithinPartitions("treatment_id").select(LABEL, "fold", "features"))
 
     @property
     def n_train(self) -> int:
-        return self.class_sizes().total()
+        return self._split_sizes["train"]
 
     @property
     def n_test(self) -> int:
-        return sum(n for fold, _, n in self._cell_sizes if fold is None)
+        return self._split_sizes["test"]
 
     def class_sizes(self, without_fold: int | None = None) -> Counter:
-        """The training rows per label."""
+        """The fitted rows per label."""
         sizes = Counter()
         for fold, label, n in self._cell_sizes:
-            if fold not in (None, without_fold):
+            if fold != without_fold:
                 sizes[label] += n
         return sizes
 
     @cached_property
-    def _cell_sizes(self) -> list[tuple[int | None, int, int]]:
-        return self.rows.groupBy("fold", LABEL).count().collect()
+    def _split_sizes(self) -> Counter:
+        return Counter(dict(self.rows.groupBy("split").count().collect()))
+
+    @cached_property
+    def _cell_sizes(self) -> list[tuple[int, int, int]]:
+        return self.fitted_rows.groupBy("fold", LABEL).count().collect()
 
     def fit(self, learner: Learner, without_fold: int | None = None) -> PipelineModel:
-        """Fit on all training rows, or on all but one fold, with weights that balance those rows."""
+        """Fit on the training rows, or on all but one fold, with weights that balance those rows."""
         sizes = self.class_sizes(without_fold)
         if not sizes:
             raise ValueError("There are no closed treatments to learn from")
         weights = {label: round(exact / WEIGHT_STEP) * WEIGHT_STEP for label, exact in balanced_weights(sizes).items()}
-        rows = self.training_rows if without_fold is None else self._fold_rows.where(f"fold <> {without_fold}")
+        rows = self.fitted_rows if without_fold is None else self.fitted_rows.where(f"fold <> {without_fold}")
         return fit_classifier(learner, assign(rows, **{WEIGHT: lookup(LABEL, weights)}), sizes.total())
 
     def fit_each(self, learners: Iterable[Learner]) -> list[PipelineModel]:
         """Fit several learners side by side on all training rows."""
-        return map_concurrently(self.training_rows.sparkSession, self.fit, learners)
+        return map_concurrently(self.fitted_rows.sparkSession, self.fit, learners)
 
     def cross_validate(self, learners: Mapping[str | int, Learner]) -> DataFrame:
         """ROC AUC, average precision, precision, recall and F1 per `learner` and `fold`.
 
-        Every fit is distributed, and several run at once. A model is dropped as soon as its fold's
+        Several fits run at once on one cached copy of the rows. A model is dropped as soon as its fold's
         score counts are stored. Metrics that a fold leaves undefined are null or absent.
         """
-        fold_rows = self._fold_rows
+        spark = self.rows.sparkSession
+        folder = new_stage_folder(spark)
 
-        def score_fold(task: tuple[str | int, int]) -> DataFrame:
-            name, fold = task
-            unseen = fold_rows.where(f"fold = {fold}").withColumn("learner", F.lit(name))
+        def score_fold(task: tuple[int, tuple[str | int, int]]) -> StructType:
+            number, (name, fold) = task
+            unseen = self.rows.where(f"fold = {fold}").select(LABEL, "fold", "features", F.lit(name).alias("learner"))
             if self.class_sizes(fold):
                 scored = with_scores(self.fit(learners[name], fold), unseen)
             else:
                 scored = assign(unseen, **{SCORE: "double(NULL)"})
-            return checkpointed(metrics.score_counts(scored, LABEL, SCORE, ["learner", "fold"]))
-
-        counts = union_all(map_concurrently(self.rows.sparkSession, score_fold, product(learners, range(N_FOLDS))))
+            fold_counts = metrics.score_counts(scored, LABEL, SCORE, ["learner", "fold"])
+            fold_counts.write.parquet(f"{folder}/{number}")
+            return fold_counts.schema
+
+        at_once = min(MAX_FITS_AT_ONCE, max(1, ROWS_FITTED_AT_ONCE // max(self.class_sizes().total(), 1)))
+        self.fitted_rows.persist()
+        try:
+            schema, *_ = map_concurrently(spark, score_fold, enumerate(product(learners, range(N_FOLDS))), at_once)
+        finally:
+            self.fitted_rows.unpersist()
+        counts = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
         at_one_half = metrics.confusion_matrix(counts, ["learner", "fold"]).select(
             "learner", "fold", *named(**metrics.class_metrics("tp", "fp", "fn"))
         )

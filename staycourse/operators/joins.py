@@ -1,7 +1,8 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key holds a large share of the rows, or makes one of the result.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joins to
-aggregates and chains of joins on one key don't, so hot keys are found and handled here.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and only by the
+size of its input. Joins to aggregates, chains of joins on one key and joins that multiply rows are
+therefore handled here.
 """
 
 from collections.abc import Sequence
@@ -10,28 +11,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has this many rows and this share of the table. So at most 10,000 keys can be hot.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+HOT_KEY_SHARE = 1e-4
 PROBE_HITS = 100
 PROBE_FROM_BYTES = 8 * 2**20
-SALT_LANES = 64
+
+# A key that would make more rows than this is spread over lanes of about this many rows.
+ROWS_PER_LANE = 20_000
 
 
 @dataclass(frozen=True)
 class Side:
-    """A table to join to the facts.
-
-    It has at most one row per key, unless `row_id` names a column that tells a key's rows apart.
-    That column only serves the join and is left out of the result.
-    """
+    """A table with at most one row per key, to join to the facts."""
 
     rows: DataFrame
     how: str = "left"
+
+
+@dataclass(frozen=True)
+class Operand:
+    """A statement whose rows are to be joined. It has at most one row per key, unless `row_id` tells them apart."""
+
+    query: str
+    how: str = "LEFT"
     row_id: str | None = None
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that hold about `HOT_KEY_ROWS` rows or more.
+    """All hot keys, null included, hottest first.
 
     The estimate reads only the key column. It picks a join's route and never affects its result.
     """
@@ -39,25 +47,22 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         return []
     fraction = min(1.0, PROBE_HITS / HOT_KEY_ROWS)
     hits = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hottest = hits.where(f"count >= {HOT_KEY_ROWS * fraction}").orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+    enough = F.greatest(F.lit(HOT_KEY_ROWS * fraction), HOT_KEY_SHARE * hits.agg(F.sum("count")).scalar())
+    hot = hits.where(F.col("count") >= enough).collect()
+    return [row[key] for row in sorted(hot, key=lambda row: -row["count"])]
 
 
 def join_by_key(facts: DataFrame, key: str, *sides: Side) -> DataFrame:
     """Join the sides to `facts`, one after another, on `key`.
 
     Facts with a hot or null key are never shuffled: they meet a broadcast of just the matching rows,
-    at most `MAX_HOT_KEYS` per side. All other facts take ordinary joins that share one shuffle.
+    at most `1 / HOT_KEY_SHARE` per side. All other facts take ordinary joins that share one shuffle.
     """
-    crowded = [[k for k in hot_keys(side.rows, key) if k is not None] if side.row_id else [] for side in sides]
 
     def joined(rows: DataFrame, only: Sequence | None = None) -> DataFrame:
-        for side, crowded_keys in zip(sides, crowded):
-            other = side.rows if only is None else side.rows.where(F.col(key).isin(only))
-            if side.row_id:
-                rows = _join_salted(rows, other, key, side, crowded_keys).drop(side.row_id)
-            else:
-                rows = rows.join(other if only is None else F.broadcast(other), key, side.how)
+        for side in sides:
+            other = side.rows if only is None else F.broadcast(side.rows.where(F.col(key).isin(only)))
+            rows = rows.join(other, key, side.how)
         return rows
 
     hot = hot_keys(facts, key)
@@ -68,15 +73,51 @@ def join_by_key(facts: DataFrame, key: str, *sides: Side) -> DataFrame:
     return joined(facts.where(~is_hot)).unionByName(joined(facts.where(is_hot), hot_values))
 
 
-def _join_salted(rows: DataFrame, details: DataFrame, key: str, side: Side, crowded: Sequence) -> DataFrame:
-    """A one-to-many join in which the details of a crowded key are dealt over several lanes."""
-    if not crowded:
-        return rows.join(details, key, side.how)
-    lanes = F.when(F.col(key).isin(crowded), SALT_LANES).otherwise(1)
-    in_every_lane = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    in_one_lane = details.withColumn("_lane", F.pmod(F.hash(side.row_id), lanes))
-    paired = in_every_lane.join(in_one_lane, [key, "_lane"], side.how)
-    return paired.where((lanes == 1) | F.col(side.row_id).isNotNull()).drop("_lane")
+def all_combinations_sql(key: str, operands: Sequence[Operand], n_partitions: int) -> str:
+    """A statement that joins the operands in turn on `key`, where several may have many rows per key.
+
+    The size of each key's result is counted first. Its combinations form a grid with one axis per
+    operand. A large grid is cut along all axes into lanes of about `ROWS_PER_LANE` rows, and each input
+    row goes to the lanes that its id falls in. All joins then share one shuffle by key and lane, into a
+    fixed number of partitions, because adaptive execution would merge those whose input is small.
+
+    Only keys with `HOT_KEY_SHARE` of the whole result are cut, which bounds the broadcast of their cuts.
+    Nothing is decided in advance, so the statement can define a view.
+    """
+    axes = [operand for operand in operands if operand.row_id]
+    marked = " UNION ALL ".join(f"SELECT {key}, {i} AS axis FROM ({operand.query})" for i, operand in enumerate(axes))
+    lengths = [f"double(greatest(count_if(axis = {i}), {int(a.how == 'LEFT')}))" for i, a in enumerate(axes)]
+    # Axes shorter than a lane's side stay whole, which leaves more of the lane to the others.
+    side = f"""array_max(transform(lengths, (length, n_whole) -> pow(
+        {ROWS_PER_LANE} / aggregate(slice(array_sort(lengths), 1, n_whole), 1D, (a, b) -> a * b),
+        1 / ({len(axes)} - n_whole))))"""
+
+    def n_lanes(of_axes: range) -> str:
+        return f"coalesce({' * '.join(['1L', *(f'_cuts[{i}]' for i in of_axes)])}, 1)"
+
+    def in_lanes(operand: Operand) -> str:
+        own = range(i := axes.index(operand), i + 1) if operand.row_id else range(0)
+        n_parts, stride = n_lanes(own), n_lanes(range(own.stop, len(axes)))
+        part = f"pmod(xxhash64({operand.row_id or 0}), {n_parts})"
+        lane = f"((_n DIV {stride}) * {n_parts} + {part}) * {stride} + _n % {stride}"
+        return f"""(
+            SELECT /*+ BROADCAST(cuts) */ own.*, {lane} AS _lane
+            FROM ({operand.query}) own LEFT JOIN cuts ON own.{key} = cuts.{key}
+            LATERAL VIEW explode(sequence(0, {n_lanes(range(len(axes)))} DIV {n_parts} - 1)) AS _n
+        )"""
+
+    return f"""
+        WITH grids AS (
+            SELECT {key}, array({", ".join(lengths)}) AS lengths, {" * ".join(lengths)} AS size
+            FROM ({marked}) WHERE {key} IS NOT NULL GROUP BY {key}
+        ), cuts AS (
+            SELECT {key}, transform(lengths, length -> ceil(length / {side})) AS _cuts
+            FROM grids WHERE size > greatest({ROWS_PER_LANE}, {HOT_KEY_SHARE} * (SELECT sum(size) FROM grids))
+        )
+        SELECT * EXCEPT (_lane)
+        FROM (SELECT /*+ REPARTITION({n_partitions}, {key}, _lane) */ * FROM {in_lanes(operands[0])})
+        {" ".join(f"{operand.how} JOIN {in_lanes(operand)} USING ({key}, _lane)" for operand in operands[1:])}
+    """
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.functions.sql import assign, named, over
 
 COPIES_PER_CHUNK = 100_000
+MAX_ID_RANGES = 64
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -36,9 +37,22 @@ def top_rows_per_group(rows: DataFrame, groups: Sequence[str], k: int, highest:
     return assign(rows, rank=f"row_number() {over(groups, [f'{highest} DESC', *ties])}").where(f"rank <= {k}")
 
 
+def near_ids(rows: DataFrame, key: str) -> Column:
+    """A condition of about `MAX_ID_RANGES` ranges at most that holds for every value of the rows' integer `key`.
+
+    It reaches a Parquet scan, so a table that is stored in order of id is read only around those values.
+    """
+    by_width = {shift: F.shiftright(key, shift) for shift in range(0, 64, 3)}
+    n_ranges = rows.agg(*map(F.approx_count_distinct, by_width.values())).first()
+    finest = next(range_no for range_no, n in zip(by_width.values(), n_ranges) if n <= MAX_ID_RANGES)
+    ranges = rows.where(f"{key} IS NOT NULL").groupBy(finest).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in ranges) or "false")
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column `times` says. A huge count is shared out among tasks."""
-    chunks = assign(rows.where(f"{times} > {chunk}"), _done=f"explode(sequence(0L, {times} - 1, {chunk}L))")
+    starts = f"explode(sequence(0L, greatest({times} - 1, 0), {chunk}L))"
+    chunks = assign(rows.where(f"{times} > {chunk}"), _done=starts)
     spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     many = assign(spread, **{times: f"least({chunk}, {times} - _done)"}).drop("_done")
     few = rows.where(f"{times} BETWEEN 1 AND {chunk}")

@@ -1,6 +1,6 @@
 """The cohort behind most reports and all models: the closed treatments of registered patients."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,14 @@ from staycourse.functions.clinical import (
     RISK_CONDITIONS,
     or_unknown,
 )
-from staycourse.functions.sql import assign, flag, named
-from staycourse.operators.joins import Side, join_by_key
+from staycourse.functions.sql import assign, flag, select_list
+from staycourse.operators.joins import Operand, Side, all_combinations_sql, join_by_key
 from staycourse.operators.quantiles import fill_with_medians, medians_of, value_counts
 from staycourse.plans.labs import BASELINE_TESTS, first_results
-from staycourse.plans.visits import early_visits, visit_history
-from staycourse.sources.schemas import content_columns
+from staycourse.plans.visits import HISTORY_METRICS, early_visits
+from staycourse.sources.schemas import REGISTRY_TABLES, content_columns
 from staycourse.sources.tables import TableFolder, Tables
+from staycourse.sources.workspace import staged
 
 MASTER_CHECKPOINTS = {
     0: {
@@ -30,6 +31,45 @@ MASTER_CHECKPOINTS = {
     2: {"smear_month2": "smear_result"},
 }
 VIEW_CHECKPOINTS = {0: BASELINE_TESTS, 2: {"smear_month2": "smear_result"}, 5: {"smear_month5": "smear_result"}}
+VIEW_COLUMNS = (
+    "patient_id",
+    "registration_date",
+    "start_date AS treatment_start",
+    "end_date AS treatment_end",
+    "age",
+    "sex",
+    "region",
+    "education_level",
+    "employment_status",
+    "distance_km",
+    "household_contacts",
+    "hiv_status",
+    "diabetes",
+    "alcohol_use",
+    "smoking",
+    "previous_tb",
+    "tb_type",
+    "drug_resistance",
+    "regimen",
+    "supporter",
+    "dot_method",
+    "outcome",
+    "dropout_month",
+    f"{COURSE_FEATURES[LABEL]} AS {LABEL}",
+    "total_visits_scheduled",
+    "visits_attended",
+    "visits_missed",
+    "attendance_rate_pct",
+    "avg_adherence_score",
+    "n_severe_side_effects",
+    "n_social_worker_visits",
+    "weight_gain_kg",
+    *(name for tests in VIEW_CHECKPOINTS.values() for name in tests),
+    "year(registration_date) - 1900L - age AS birth_year_approx",
+    *(f"{ENROLLMENT_FEATURES[name]} AS {name}" for name in ("far_from_clinic", "hiv_positive")),
+    flag(f"attendance_rate_pct < {LOW_ATTENDANCE_PCT}") + " AS low_attendance_flag",
+    "datediff(end_date, start_date) AS treatment_duration_days",
+)
 
 
 def with_patients(rows: DataFrame, patients: DataFrame, *per_patient: Side) -> DataFrame:
@@ -61,19 +101,18 @@ def distinct_forms(tables: Tables) -> DataFrame:
     return tables["enrollment_forms"].dropDuplicates(["form_id"])
 
 
-def cohort_medians(tables: Tables, columns: Sequence[str]) -> dict[str, float]:
-    """Exact medians over the cohort, read from patients and treatments alone."""
-    return medians_of(value_counts(cohort(tables), columns))
-
-
 def with_unknowns(rows: DataFrame) -> DataFrame:
     """Let missing categories read 'Unknown'."""
     return assign(rows, **{name: or_unknown(name) for name in CATEGORICAL_FEATURES if name in rows.columns})
 
 
-def with_gaps_filled(rows: DataFrame, tables: Tables, numbers: Sequence[str]) -> DataFrame:
-    """Let missing categories read 'Unknown' and the missing `numbers` take the whole cohort's median."""
-    return fill_with_medians(with_unknowns(rows), cohort_medians(tables, numbers), numbers)
+def imputed_once(treatments: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """The whole cohort, in which missing categories read 'Unknown' and the missing `numbers` take their median.
+
+    The rows are staged, so that finding the medians doesn't repeat their joins. Pass only the columns needed.
+    """
+    rows = staged(with_unknowns(treatments))
+    return fill_with_medians(rows, medians_of(value_counts(rows, numbers)), numbers)
 
 
 def merged_records(tables: Tables) -> DataFrame:
@@ -88,58 +127,31 @@ def merged_records(tables: Tables) -> DataFrame:
     return merged.selectExpr(*patient_columns, *(name for name in merged.columns if name not in patient_columns))
 
 
-def analytics_view(tables: Tables) -> DataFrame:
-    """Each closed treatment with its whole visit history and lab checkpoints: 43 columns.
+def analytics_sql(spark: SparkSession, relations: Mapping[str, str]) -> str:
+    """The statement for each closed treatment with its whole visit history and lab checkpoints: 43 columns.
 
-    Retests are all shown, so a treatment appears once per combination of its patient's results.
+    `relations` says how SQL finds each table. Retests are all shown, so a treatment appears once per
+    combination of its patient's results.
     """
-    labs = [
-        Side(
-            tables["lab_results"].where(f"test_month = {month}").select("patient_id", "result_id", *named(**tests)),
-            row_id="result_id",
-        )
+    labs = (
+        f"""SELECT patient_id, result_id AS lab_{month}, {select_list(**tests)}
+        FROM {relations["lab_results"]} WHERE test_month = {month}"""
         for month, tests in VIEW_CHECKPOINTS.items()
-    ]
-    return cohort(tables, Side(visit_history(tables["visits"])), *labs).selectExpr(
-        "patient_id",
-        "registration_date",
-        "start_date AS treatment_start",
-        "end_date AS treatment_end",
-        "age",
-        "sex",
-        "region",
-        "education_level",
-        "employment_status",
-        "distance_km",
-        "household_contacts",
-        "hiv_status",
-        "diabetes",
-        "alcohol_use",
-        "smoking",
-        "previous_tb",
-        "tb_type",
-        "drug_resistance",
-        "regimen",
-        "supporter",
-        "dot_method",
-        "outcome",
-        "dropout_month",
-        LABEL,
-        "total_visits_scheduled",
-        "visits_attended",
-        "visits_missed",
-        "attendance_rate_pct",
-        "avg_adherence_score",
-        "n_severe_side_effects",
-        "n_social_worker_visits",
-        "weight_gain_kg",
-        *(name for tests in VIEW_CHECKPOINTS.values() for name in tests),
-        "year(registration_date) - 1900L - age AS birth_year_approx",
-        "far_from_clinic",
-        "hiv_positive",
-        flag(f"attendance_rate_pct < {LOW_ATTENDANCE_PCT}") + " AS low_attendance_flag",
-        "datediff(end_date, start_date) AS treatment_duration_days",
     )
+    operands = [
+        Operand(f"SELECT * FROM {relations['treatments']} WHERE {IS_CLOSED}", "INNER", "treatment_id"),
+        Operand(f"SELECT * EXCEPT (created_at) FROM {relations['patients']}", "INNER"),
+        Operand(f"SELECT patient_id, {select_list(**HISTORY_METRICS)} FROM {relations['visits']} GROUP BY patient_id"),
+        *(Operand(query, row_id=f"lab_{month}") for month, query in zip(VIEW_CHECKPOINTS, labs)),
+    ]
+    combined = all_combinations_sql("patient_id", operands, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return f"SELECT {', '.join(VIEW_COLUMNS)} FROM ({combined})"
+
+
+def analytics_view(tables: Tables) -> DataFrame:
+    """`analytics_sql` over DataFrames."""
+    spark, placeholders = tables["patients"].sparkSession, {name: f"{{{name}}}" for name in REGISTRY_TABLES}
+    return spark.sql(analytics_sql(spark, placeholders), **{name: tables[name] for name in REGISTRY_TABLES})
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from staycourse.operators.quantiles import (
     value_counts,
 )
 from staycourse.operators.rows import top_rows
-from staycourse.plans.cohort import cohort_medians, cohort_with_early_visits
+from staycourse.plans.cohort import cohort_with_early_visits
 from staycourse.sources.tables import TableFolder, Tables, small_table
-from staycourse.sources.workspace import checkpointed
+from staycourse.sources.workspace import checkpointed, staged
 
 # Missing intake measures take the cohort's median. Missing visit measures are skipped.
 INTAKE_MEASURES = ("age", "distance_km", "household_contacts")
@@ -64,7 +64,8 @@ def strongest_with_dropout(matrix: DataFrame, k: int = N_TOP_CORRELATIONS) -> Da
 
 
 def _cohort_correlations(tables: Tables) -> DataFrame:
-    return correlations(cohort_with_early_visits(tables), cohort_medians(tables, INTAKE_MEASURES))
+    treatments = staged(cohort_with_early_visits(tables).select(*CORRELATED))
+    return correlations(treatments, medians_of(value_counts(treatments, INTAKE_MEASURES)))
 
 
 def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,25 +14,24 @@ from staycourse.sources.tables import TableFolder
 
 MONTHS_PER_MASK = 32
 
+HISTORY_METRICS = {
+    "total_visits_scheduled": "count(*)",
+    "visits_attended": "count_if(attendance)",
+    "visits_missed": "count_if(NOT attendance)",
+    "attendance_rate_pct": rounded_percent("visits_attended", "total_visits_scheduled", 2),
+    "had_any_absence": flag("visits_missed > 0"),
+    "avg_adherence_score": "avg(adherence_score)",
+    "n_severe_side_effects": f"count_if({HAS_SERIOUS_SIDE_EFFECTS})",
+    "n_social_worker_visits": "count_if(social_worker_visit)",
+    "min_weight": "min(weight_kg)",
+    "max_weight": "max(weight_kg)",
+    "weight_gain_kg": "max_weight - min_weight",
+}
+
 
 def visit_history(visits: DataFrame) -> DataFrame:
     """Attendance, adherence, side effects, social support and weight range over all of a patient's visits."""
-    by_patient = visits.where("patient_id IS NOT NULL").groupBy("patient_id")
-    return by_patient.agg(
-        *named(
-            total_visits_scheduled="count(*)",
-            visits_attended="count_if(attendance)",
-            visits_missed="count_if(NOT attendance)",
-            attendance_rate_pct=rounded_percent("visits_attended", "total_visits_scheduled", 2),
-            had_any_absence=flag("visits_missed > 0"),
-            avg_adherence_score="avg(adherence_score)",
-            n_severe_side_effects=f"count_if({HAS_SERIOUS_SIDE_EFFECTS})",
-            n_social_worker_visits="count_if(social_worker_visit)",
-            min_weight="min(weight_kg)",
-            max_weight="max(weight_kg)",
-            weight_gain_kg="max_weight - min_weight",
-        )
-    )
+    return visits.where("patient_id IS NOT NULL").groupBy("patient_id").agg(*named(**HISTORY_METRICS))
 
 
 def early_visits(visits: DataFrame, months: int = EARLY_VISIT_MONTHS) -> DataFrame:

@@ -15,7 +15,7 @@ from staycourse.operators.histograms import Axis, histograms
 from staycourse.operators.joins import Side, join_by_key
 from staycourse.operators.rows import last_per_key, top_rows
 from staycourse.operators.running import running_totals
-from staycourse.plans.cohort import with_gaps_filled, with_patients
+from staycourse.plans.cohort import imputed_once, with_patients
 from staycourse.plans.logged_scores import latest_scores, scored_cohort
 from staycourse.sources.tables import TableFolder, Tables
 
@@ -24,6 +24,7 @@ REPORT_LENGTH = 50
 IS_HIGH_RISK = f"dropout_probability >= {domain.HIGH_RISK_FROM}"
 LIST_TIES = ("patient_id", "prediction_id")
 CARD_COLUMNS = ("age", "sex", "region", "distance_km", "hiv_status", "alcohol_use")
+REPORT_COLUMNS = ("treatment_id", "patient_id", *CARD_COLUMNS, SCORE, LABEL)
 
 HISTOGRAM_AXES = {
     SCORE: Axis(SCORE, low=0, high=1, n_bins=30),
@@ -45,7 +46,7 @@ def high_risk_list(predictions: DataFrame, patients: DataFrame, day: date | None
 
 def highest_risk_rows(scored: DataFrame) -> DataFrame:
     """The management report's table; its first rows also go on the intervention planner."""
-    shown = scored.where(f"{SCORE} IS NOT NULL").select("treatment_id", "patient_id", *CARD_COLUMNS, SCORE, LABEL)
+    shown = scored.where(f"{SCORE} IS NOT NULL").select(*REPORT_COLUMNS)
     return assign(top_rows(shown, REPORT_LENGTH, SCORE, ["treatment_id"]), on_planner=f"rank <= {LIST_LENGTH}")
 
 
@@ -116,8 +117,8 @@ def high_risk_patients(spark: SparkSession, data_dir: str, day: date | None = No
 
 def top_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 50 highest-risk cohort treatments, the first ten marked for the intervention planner."""
-    tables = TableFolder(spark, data_dir)
-    return with_gaps_filled(highest_risk_rows(scored_cohort(tables)), tables, ["age", "distance_km"])
+    scored = scored_cohort(TableFolder(spark, data_dir), keep_unscored=True)
+    return highest_risk_rows(imputed_once(scored.select(*REPORT_COLUMNS), ["age", "distance_km"]))
 
 
 def exemplar_cases(spark: SparkSession, data_dir: str, threshold: Decimal = domain.DEFAULT_THRESHOLD) -> DataFrame:

@@ -10,6 +10,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM doesn't compile methods above this size, so very wide stages are better off unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation dominates the time to build a wide plan.

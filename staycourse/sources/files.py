@@ -44,6 +44,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_children(spark: SparkSession, folder: str, destination: str) -> None:
+    """Move a folder's files into another folder of the same file system."""
+    file_system, source = _locate(spark, folder)
+    for status in file_system.listStatus(source):
+        _, target = _locate(spark, f"{destination}/{status.getPath().getName()}")
+        if not file_system.rename(status.getPath(), target):
+            raise OSError(f"Could not move {status.getPath()} to {destination}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run gave a unique name and made. Never pass any other path."""
+    file_system, target = _locate(spark, path)
+    file_system.delete(target, True)
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve an output path for this library, and return it.
 

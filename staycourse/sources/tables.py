@@ -1,12 +1,13 @@
 """Named tables in a folder."""
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.concurrency import map_concurrently
-from staycourse.functions.sql import named
+from staycourse.functions.sql import named, select_list
 from staycourse.sources import files
 from staycourse.sources.csv_files import read_csv
 from staycourse.sources.schemas import SCHEMAS, ddl, default_value
@@ -16,7 +17,10 @@ Tables = Mapping[str, DataFrame]
 
 
 class TableFolder(Mapping[str, DataFrame]):
-    """The input tables stored as `<name>.parquet` or `<name>.csv`, in their declared shape."""
+    """The input tables stored as `<name>.parquet` or `<name>.csv`, in their declared shape.
+
+    In either format, a column that the files leave out takes its default.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -25,11 +29,7 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if self._is_csv(name):
-                self._opened[name] = with_defaults(self.as_stored(name), name)
-            else:
-                reader = self.spark.read.schema(ddl(SCHEMAS[name]))
-                self._opened[name] = reader.parquet(table_path(self.folder, name))
+            self._opened[name] = with_defaults(self.as_stored(name), name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -45,6 +45,18 @@ class TableFolder(Mapping[str, DataFrame]):
             return read_csv(self.spark, f"{self.folder}/{name}.csv", SCHEMAS[name])
         return read_table(self.spark, self.folder, name)
 
+    def relation(self, name: str) -> str:
+        """The table as SQL text that lists its Parquet files anew whenever it is run.
+
+        SQL can't name a CSV dialect, so a CSV table becomes a temporary view of its present files.
+        """
+        if self._is_csv(name):
+            view = f"{name}_{uuid.uuid4().hex}"
+            self[name].createTempView(view)
+            return view
+        columns = select_list(**_declared_columns(self.as_stored(name), name))
+        return f"(SELECT {columns} FROM parquet.`{table_path(self.folder, name).replace('`', '``')}`)"
+
     def _is_csv(self, name: str) -> bool:
         has_csv = files.exists(self.spark, f"{self.folder}/{name}.csv")
         return has_csv and not files.exists(self.spark, table_path(self.folder, name))
@@ -52,12 +64,16 @@ class TableFolder(Mapping[str, DataFrame]):
 
 def with_defaults(rows: DataFrame, table: str) -> DataFrame:
     """The table's declared columns, in order; those that `rows` lacks take their defaults."""
+    declared = _declared_columns(rows, table)
+    return rows if rows.dtypes == list(SCHEMAS[table].items()) else rows.select(*named(**declared))
+
+
+def _declared_columns(rows: DataFrame, table: str) -> dict[str, str]:
     present = set(rows.columns)
-    columns = {
+    return {
         name: f"CAST({name} AS {data_type})" if name in present else default_value(name, data_type)
         for name, data_type in SCHEMAS[table].items()
     }
-    return rows.select(*named(**columns))
 
 
 def table_path(folder: str, name: str) -> str:

@@ -1,14 +1,15 @@
 """Outputs that are replaced all at once or not at all.
 
 Each version goes to a new folder and counts only once its marker exists. A stopped writer therefore
-leaves the previous version whole, and a replayed one changes nothing. Nothing is deleted here; versions
+leaves the previous version whole, and a replayed one changes nothing. A table removes the versions that
+it wrote in this run once they are superseded, so a stream's storage stays bounded. What earlier runs left
 before the newest snapshot can be removed whenever no job is running or waiting to resume.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ CHANGES_BETWEEN_SNAPSHOTS = 16
 # fast as a new one. They always reach back to a snapshot.
 MARKERS_PER_PAGE = 100
 
+# The table can still be read as of this many latest versions, for replays and for readers under way.
+VERSIONS_KEPT = 4
+
 
 class Version(NamedTuple):
     number: int
@@ -49,19 +53,27 @@ def new_version(spark: SparkSession, folder: str, number: int | None = None, kin
         number = max((version.number + 1 for version in finished_versions(spark, folder)), default=0)
     name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
     yield f"{folder}/{name}"
-    files.write_text(spark, f"{folder}/_finished/{number // MARKERS_PER_PAGE:010d}/{name}")
+    files.write_text(spark, _marker_of(f"{folder}/{name}"))
+
+
+def _marker_of(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_finished/{int(name.partition('-')[0]) // MARKERS_PER_PAGE:010d}/{name}"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A Parquet table kept as a snapshot plus later changed rows, so that an upsert writes little.
 
-    `key` is the never-null column by which `upsert` matches rows.
+    `key` is the never-null column by which `upsert` matches rows. If the table is `ordered` by it, a
+    filter on the key skips most of every file.
     """
 
     spark: SparkSession
     folder: str
     key: str | None = None
+    ordered: bool = False
+    _written: list[str] = field(default_factory=list, init=False, compare=False)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those just before a version; None if nothing was stored by then."""
@@ -76,8 +88,7 @@ class VersionedTable:
         return self._overlay(snapshot, last_per_key(changes, [self.key], ["_version"]).drop("_version"))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        with new_version(self.spark, self.folder, number) as path:
-            rows.write.parquet(path)
+        self._write(rows, number, SNAPSHOT)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, one per key. Now and then the changes are folded into a snapshot."""
@@ -87,8 +98,20 @@ class VersionedTable:
         elif n_versions > CHANGES_BETWEEN_SNAPSHOTS:
             self.replace(self._overlay(self.read(number), rows), number)
         else:
-            with new_version(self.spark, self.folder, number, CHANGES) as path:
-                rows.write.parquet(path)
+            self._write(rows, number, CHANGES)
+
+    def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
+        if self.ordered:
+            rows = rows.orderBy(self.key) if kind == SNAPSHOT else rows.sortWithinPartitions(self.key)
+        with new_version(self.spark, self.folder, number, kind) as path:
+            rows.write.parquet(path)
+        self._written.append(path)
+        oldest_readable = finished_versions(self.spark, self.folder)[-VERSIONS_KEPT:][0]
+        oldest_needed = self._since_snapshot(oldest_readable.number + 1)[0]
+        while self._written and self._written[0] < f"{self.folder}/{oldest_needed.number:012d}":
+            superseded = self._written.pop(0)
+            files.remove_own(self.spark, _marker_of(superseded))
+            files.remove_own(self.spark, superseded)
 
     def _since_snapshot(self, before: int | None) -> list[Version]:
         versions = finished_versions(self.spark, self.folder, before)

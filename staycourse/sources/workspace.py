@@ -1,20 +1,23 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycourse.sources import files
+
+_own_stages: ContextVar[list[str] | None] = ContextVar("own_stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may do without one."""
+    """The folder that `spark.checkpoint.dir` names. Where that is unset, a hidden one in Spark's warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="staycourse-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_staycourse")
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -23,6 +26,31 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/staycourse-{purpose}-{uuid.uuid4().hex}"
 
 
+def new_stage_folder(spark: SparkSession) -> str:
+    """A work folder for intermediate rows, which the enclosing `releasing_stages` will remove."""
+    path = new_work_folder(spark, "stage")
+    if (own := _own_stages.get()) is not None:
+        own.append(path)
+    return path
+
+
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages that the block made when it ends, so that copies of patient data don't pile up.
+
+    The block must have stored whatever is needed afterwards. Checkpoints are removed by Spark itself, if
+    `spark.cleaner.referenceTracking.cleanCheckpoints` is set, as it is by `build_session`.
+    """
+    own: list[str] = []
+    token = _own_stages.set(own)
+    try:
+        yield
+    finally:
+        _own_stages.reset(token)
+        for path in own:
+            files.remove_own(spark, path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -31,6 +59,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once as Parquet, for wide tables whose readers each need only a part."""
-    path = new_work_folder(rows.sparkSession, "stage")
+    path = new_stage_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,8 @@
 """Regional outcome rates kept current as outcomes are reported, corrected or reopened.
 
 A ledger remembers what each treatment contributes at present. An edit withdraws that contribution and
-adds its own, so a batch adjusts the totals without counting all treatments again.
+adds its own, so a batch adjusts the totals without counting all treatments again. The ledger is stored
+in order of id, and a batch reads only the ranges of ids that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from staycourse.functions.clinical import IS_CLOSED, IS_DROPOUT, IS_SUCCESS, or_
 from staycourse.functions.sql import assign, named
 from staycourse.jobs.treatment_merge import EDIT_ORDER, as_unedited, superseding_edits
 from staycourse.operators.joins import Side, join_by_key
-from staycourse.operators.rows import union_all
+from staycourse.operators.rows import near_ids, union_all
 from staycourse.sources.tables import TableFolder
 from staycourse.sources.versions import VersionedTable
 from staycourse.sources.workspace import new_work_folder
@@ -42,9 +43,12 @@ def _rates(*contributions: DataFrame) -> DataFrame:
     )
 
 
-def apply_edits(ledger: VersionedTable, rates: VersionedTable, entries: DataFrame, version: int) -> None:
+def apply_edits(
+    ledger: VersionedTable, rates: VersionedTable, updates: DataFrame, patients: DataFrame, version: int
+) -> None:
     """Write one version of both tables from the versions before it, so that a replay gives the same rows."""
-    edits = superseding_edits(ledger.read(before=version), entries).persist()
+    entries = ledger_entries(updates, patients.where(near_ids(updates, "patient_id")))
+    edits = superseding_edits(ledger.read(before=version).where(near_ids(updates, "treatment_id")), entries).persist()
     try:
         ledger.upsert(edits.drop("previous"), version)
         earlier = rates.read(before=version).select("region", *COUNTS)
@@ -59,7 +63,7 @@ def stream_outcome_rates(
 ) -> DataFrame:
     """Keep regional dropout and success rates current, starting from the treatments table."""
     out_dir = out_dir or new_work_folder(spark, "stream")
-    ledger = VersionedTable(spark, f"{out_dir}/outcome_ledger", "treatment_id")
+    ledger = VersionedTable(spark, f"{out_dir}/outcome_ledger", "treatment_id", ordered=True)
     rates = VersionedTable(spark, f"{out_dir}/outcome_rates")
     if rates.read() is None:
         tables = TableFolder(spark, data_dir)
@@ -67,7 +71,7 @@ def stream_outcome_rates(
         rates.replace(_rates(_contributions(ledger.read(), 1)), 0)
 
     def apply_batch(updates: DataFrame, batch_no: int) -> None:
-        apply_edits(ledger, rates, ledger_entries(updates, TableFolder(spark, data_dir)["patients"]), batch_no + 1)
+        apply_edits(ledger, rates, updates, TableFolder(spark, data_dir)["patients"], batch_no + 1)
 
     writer = table_stream(spark, data_dir, "treatment_updates", pace).writeStream.foreachBatch(apply_batch)
     start(spark, writer, f"{rates.folder}/_checkpoint", pace).awaitTermination()

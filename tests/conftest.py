@@ -4,17 +4,21 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from staycourse.domain import MODEL_FEATURES
 from staycourse.modeling.baselines import train
 from staycourse.modeling.risk_model import RiskModel
 from staycourse.modeling.training import Experiment
 from staycourse.plans.cohort import cohort
 from staycourse.session import build_session
 from staycourse.sources.tables import TableFolder
+from tests.support import by_key
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
@@ -25,16 +29,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 500 patients."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 5,000 patients, enough for models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +63,10 @@ def model_dir(experiment, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def model(spark, model_dir) -> RiskModel:
     return RiskModel.load(spark, model_dir)
+
+
+@pytest.fixture(scope="session")
+def facts(experiment):
+    """Each treatment's model features by name."""
+    vectors = by_key(experiment.rows, "treatment_id", "features")
+    return {treatment_id: dict(zip(MODEL_FEATURES, vector)) for treatment_id, vector in vectors.items()}

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -10,6 +11,7 @@ from pathlib import Path
 from statistics import fmean
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +146,19 @@ def stepwise_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
     return fmean(fmean(other for other, level in cases if level >= score) for label, score in cases if label)
 
 
+def alert_cost(scored: pd.DataFrame, threshold: float) -> int:
+    flagged, dropout = scored.risk_score >= threshold, scored.dropout_label == 1
+    return 5000 * (dropout & ~flagged).sum() + 50 * (~dropout & flagged).sum() - 200 * (dropout & flagged).sum()
+
+
+def holds(condition: str, values: Mapping[str, float]) -> bool:
+    """Whether an explanation's condition is true of a treatment's features."""
+    low, name, relation, bound = re.fullmatch(r"(?:(\S+) < )?(\w+) ?(<=|>|=) ?(\S+)", condition).groups()
+    value, bound = values[name], float(bound)
+    truths = {"<=": value <= bound, ">": value > bound, "=": value == bound}
+    return truths[relation] and (low is None or float(low) < value)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()

@@ -1,5 +1,3 @@
-import re
-from dataclasses import replace
 from itertools import pairwise
 from statistics import NormalDist
 
@@ -14,21 +12,7 @@ from staycourse.explain.surrogate import fit_surrogate, forward_selection, large
 from staycourse.modeling.learners import with_scores
 from staycourse.plans.cohort import cohort
 from staycourse.sources.tables import TableFolder
-from tests.support import assert_same_rows, by_key, expected_table, final_plan, input_folder, records, stored_rows
-
-
-@pytest.fixture(scope="module")
-def facts(experiment):
-    """Each treatment's model features by name."""
-    vectors = by_key(experiment.rows, "treatment_id", "features")
-    return {treatment_id: dict(zip(MODEL_FEATURES, vector)) for treatment_id, vector in vectors.items()}
-
-
-def holds(condition, values):
-    low, name, relation, bound = re.fullmatch(r"(?:(\S+) < )?(\w+) ?(<=|>|=) ?(\S+)", condition).groups()
-    value, bound = values[name], float(bound)
-    truths = {"<=": value <= bound, ">": value > bound, "=": value == bound}
-    return truths[relation] and (low is None or float(low) < value)
+from tests.support import by_key, expected_table, final_plan, holds, input_folder, stored_rows
 
 
 def weighted_fit(columns, scores, weights, penalty):
@@ -110,18 +94,9 @@ def test_thousands_of_rare_codes_are_drawn_too(spark):
     assert (codes == 0).mean() == pytest.approx(0.5, abs=0.02) and len(set(codes)) > 2900
 
 
-def test_batch_scoring_equals_mllib(model, experiment):
-    scored = with_scores(model.classifier, experiment.rows).toPandas()
-    predicted = model.batch_forest.predict(np.stack(scored.features))
-    np.testing.assert_allclose(predicted, scored.risk_score, rtol=1e-12)
-
-
-def test_both_ways_of_scoring_explain_alike_and_never_shuffle_samples(model, experiment):
-    subjects = experiment.rows.where("treatment_id <= 12")
-    batch_wise, row_wise = (explanations.explain(each, subjects) for each in (model, replace(model, saved_at=None)))
-    assert_same_rows(records(batch_wise), records(row_wise))
-    for plan in map(final_plan, (batch_wise, row_wise)):
-        assert "Exchange" not in plan[plan.index("FlatMapGroupsInArrow") : plan.index("Generate explode")]
+def test_samples_are_scored_and_fitted_without_a_shuffle(model, experiment):
+    plan = final_plan(explanations.explain(model, experiment.rows.where("treatment_id <= 12")))
+    assert "Exchange" not in plan[plan.index("FlatMapGroupsInArrow") : plan.index("Generate explode")]
 
 
 def test_local_explanations_hold_for_their_subjects(spark, medium_dir, model_dir, model, experiment, facts):

@@ -1,24 +1,31 @@
+import inspect
 import random
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staycourse.domain import MODEL_FEATURES, TIER_ACTIONS
+from staycourse.jobs.model_training import dropout_model_training
+from staycourse.jobs.refresh import full_refresh
 from staycourse.modeling import baselines, dataset, validation
-from staycourse.modeling.assessment import model_tier_distribution, score_new_patients
+from staycourse.modeling.assessment import enrollment_assessment, model_tier_distribution, score_new_patients
 from staycourse.modeling.learners import Forest, scaled_logistic, with_scores
 from staycourse.modeling.risk_model import ModelNotFoundError, RiskModel
 from staycourse.modeling.search import SEARCH_SPACE, draw_candidates, forest_random_search
 from staycourse.modeling.training import Experiment
 from staycourse.plans.cohort import closed_treatments, cohort
+from staycourse.plans.scorecard import risk_reasons
 from staycourse.sources.tables import TableFolder
 from staycourse.streaming.risk import stream_enrollment_scoring
 from tests.support import (
+    alert_cost,
     arrow_table,
     by_key,
     deliver,
@@ -32,6 +39,7 @@ from tests.support import (
 )
 
 SMALL_FOREST = Forest(n_trees=10, max_depth=3, min_leaf=2)
+SCORED = ("dropout_probability", "risk_tier", "action")
 
 
 def experiment_on(spark, folder):
@@ -213,9 +221,59 @@ def test_candidates_are_repeatable_and_cover_the_search_space():
         assert {getattr(forest, setting) for forest in candidates.values()} == set(SEARCH_SPACE[setting])
 
 
-def test_the_search_saves_its_best_candidate(spark, small_dir, tmp_path):
-    table = forest_random_search(spark, small_dir, str(tmp_path)).toPandas().set_index("candidate_no")
+def test_the_search_fits_deep_candidates_as_drawn_and_saves_the_best(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(SEARCH_SPACE, "max_depth", (None,))
+    monkeypatch.setitem(SEARCH_SPACE, "n_trees", range(30, 40))
+    table = forest_random_search(spark, medium_dir, str(tmp_path), n_candidates=2).toPandas().set_index("candidate_no")
     np.testing.assert_allclose(table.mean_score, table.fold_scores.map(np.mean))
     assert list(table.index[table.is_best]) == [table.mean_score.idxmax()]
+    best = table.loc[table.mean_score.idxmax()]
+    assert best.mean_score >= 1.3 * np.mean(expected_table("closed_cohort", medium_dir)["dropout_label"])
     (saved,) = RiskModel.load(spark, str(tmp_path)).classifier.stages
-    assert saved.getNumTrees == table.n_trees[table.mean_score.idxmax()]
+    assert (saved.getNumTrees, saved.getMinInstancesPerNode()) == (best.n_trees, best.min_leaf)
+    assert saved.getMinWeightFractionPerNode() == 0 and saved.trees[0].depth > 12
+
+
+@pytest.mark.parametrize("job", [forest_random_search, dropout_model_training, full_refresh])
+def test_every_way_of_tuning_tries_fifty_candidates(job):
+    assert inspect.signature(job).parameters["n_candidates"].default == 50
+
+
+def test_the_baseline_is_two_hundred_fully_grown_trees_with_one_vote_each(model, experiment):
+    trees = [tree for grove in model.classifier.stages for tree in grove.trees]
+    assert len(trees) == 200 > model.classifier.stages[0].getNumTrees and min(tree.depth for tree in trees) > 12
+    row = with_scores(model.classifier, experiment.held_out).first()
+    votes = [tree.predictProbability(Vectors.dense(row.features))[1] for tree in trees]
+    assert row.risk_score == pytest.approx(np.mean(votes))
+
+
+def test_a_fit_sees_a_bounded_sample_but_every_row_is_scored(spark, medium_dir, experiment, tmp_path):
+    assert 400 < replace(experiment, max_training_rows=500).class_sizes().total() < 600
+    scores = baselines.baseline_forest(spark, medium_dir, str(tmp_path), max_depth=3, min_leaf=7, max_training_rows=500)
+    assert_learns_dropout(scores.toPandas())
+    (saved,) = RiskModel.load(spark, str(tmp_path)).classifier.stages
+    assert (saved.getMaxDepth(), saved.getMinInstancesPerNode(), scores.count()) == (3, 7, experiment.rows.count())
+
+
+def test_the_cross_validated_baseline_beats_chance(spark, medium_dir):
+    means = by_key(validation.forest_cross_validation(spark, medium_dir), "metric", "mean")
+    assert 0.6 < means["roc_auc"] < 0.9
+    assert means["average_precision"] > np.mean(expected_table("closed_cohort", medium_dir)["dropout_label"])
+
+
+def test_an_assessment_joins_score_reasons_and_alert(spark, medium_dir, model_dir):
+    scores = by_key(score_new_patients(spark, medium_dir, model_dir), "form_id", *SCORED)
+    reasons = by_key(risk_reasons(spark, medium_dir), "form_id", "reasons", "n_factors")
+    for chosen, used in ((None, Decimal("0.5")), (Decimal("0.15"), Decimal("0.15"))):
+        assessed = enrollment_assessment(spark, medium_dir, model_dir, chosen)
+        assert by_key(assessed, "form_id", *SCORED, "reasons", "n_factors", "threshold", "flagged") == {
+            form_id: (*score, *reasons[form_id], used, score[0] >= float(used)) for form_id, score in scores.items()
+        }
+    with pytest.raises(ValueError, match="threshold"):
+        enrollment_assessment(spark, medium_dir, model_dir, Decimal("0.95"))
+
+
+def test_without_a_model_the_assessment_alerts_at_the_cheapest_threshold(spark, small_dir):
+    held_out = baselines.baseline_forest(spark, small_dir).where("split = 'test'").toPandas()
+    cheapest = min(range(10, 90, 5), key=lambda hundredths: alert_cost(held_out, hundredths / 100))
+    assert {row["threshold"] for row in records(enrollment_assessment(spark, small_dir))} == {Decimal(cheapest) / 100}

@@ -8,9 +8,9 @@ import pytest
 
 from staycourse.operators import joins, metrics
 from staycourse.operators.association import pairwise_correlations, rank_sum_test
-from staycourse.operators.joins import Side, hot_keys, join_by_key
+from staycourse.operators.joins import Operand, Side, all_combinations_sql, hot_keys, join_by_key
 from staycourse.operators.quantiles import box_summary, exact_quantiles, value_counts
-from staycourse.operators.rows import repeat_rows
+from staycourse.operators.rows import near_ids, repeat_rows
 from staycourse.operators.running import running_totals
 from staycourse.operators.splits import split_by_class
 from staycourse.operators.survival import kaplan_meier
@@ -58,14 +58,27 @@ def test_hot_facts_join_alike_but_stay_spread(spark, as_if_large, skewed, how):
     assert largest_partition(joined) < 1000
 
 
-def test_crowded_details_join_alike_but_are_spread(spark, as_if_large, skewed):
+def test_every_one_of_thousands_of_hot_keys_is_found(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PROBE_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    assert sorted(hot_keys(spark.range(150_000).selectExpr("id % 3000 AS key"), "key")) == list(range(3000))
+
+
+def test_crowded_details_join_alike_but_are_spread(spark, as_if_large, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 50)
     owners = spark.range(10).selectExpr("id AS key")
-    details = skewed.selectExpr("*", "id AS detail")
-    joined = join_by_key(owners, "key", Side(details, row_id="id"))
-    assert as_multiset(joined) == as_multiset(owners.join(details.drop("id"), "key", "left"))
+    operands = [Operand("SELECT * FROM {owners}", "INNER"), Operand("SELECT * FROM {details}", row_id="id")]
+    joined = spark.sql(all_combinations_sql("key", operands, 5), owners=owners, details=skewed)
+    assert as_multiset(joined) == as_multiset(owners.join(skewed, "key", "left"))
     assert largest_partition(joined) < 1000
 
 
+def test_id_ranges_cover_all_ids_and_little_else(spark):
+    ids = spark.range(3000).selectExpr("IF(id < 3, id * 40000 - 7, 50000 + id) AS id")
+    near = spark.range(-100, 100_000).where(near_ids(ids, "id"))
+    assert ids.subtract(near).isEmpty() and near.count() == 3000
+
+
 def test_a_huge_repeat_count_is_shared_among_tasks(spark):
     rows = small_table(spark, [("none", 0), ("few", 10), ("many", 5005)], {"name": "string", "times": "bigint"})
     repeated = repeat_rows(rows, "times", chunk=10)

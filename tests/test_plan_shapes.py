@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from staycourse.operators.rows import near_ids
 from staycourse.plans import cohort, evaluation, programme, quality, saved_filters, visits, worklists
 from staycourse.sources.tables import TableFolder
+from staycourse.sources.versions import VersionedTable
 from staycourse.streaming.risk import add_to_lists
-from tests.support import AS_IF_LARGE, final_plan, session_settings
+from tests.support import AS_IF_LARGE, final_plan, input_folder, session_settings, table_of
 
 
 @pytest.fixture
@@ -42,3 +44,22 @@ def test_top_lists_are_trimmed_before_rows_move(spark, small_dir, plan_of):
 )
 def test_no_nested_loops_windows_or_python(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|Window", plan_of(query))
+
+
+def test_a_patient_with_many_retests_is_spread_over_all_tasks(spark, tmp_path):
+    labs = table_of("result_id patient_id test_month", *((i, 1, (0, 2, 5)[i % 3]) for i in range(450)))
+    courses = table_of("treatment_id patient_id outcome", *((i, i, "Cured") for i in range(1, 101)))
+    folder = input_folder(tmp_path, patients=courses, treatments=courses, lab_results=labs)
+    tasks = cohort.patient_analytics(spark, folder).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 150**3 + 99
+    assert max(sizes) < 1.5 * sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_ids_of_a_batch_reach_every_scan_of_a_versioned_table(spark, tmp_path):
+    ledger = VersionedTable(spark, str(tmp_path), "id", ordered=True)
+    for rows in (spark.range(1000), spark.range(5, 9)):
+        ledger.upsert(rows.selectExpr("id", "1 AS value"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(ledger.read().where(near_ids(spark.range(7, 8), "id")))
+    assert plan.count("GreaterThanOrEqual(id,7)") == plan.count("FileScan") > 1
