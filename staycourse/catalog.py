@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,14 @@ def all_queries() -> dict[str, Query]:
     for package_name in QUERY_PACKAGES:
         package = importlib.import_module(f"staycourse.{package_name}")
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
+            found |= queries_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    return dict(inspect.getmembers(module, _is_query))
+
+
 def _is_query(candidate: object) -> bool:
     if not inspect.isfunction(candidate) or candidate.__name__.startswith("_"):
         return False

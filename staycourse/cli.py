@@ -2,16 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
-from staycourse.catalog import all_queries
+from staycourse.catalog import Query, all_queries
 from staycourse.modeling.risk_model import ModelNotFoundError
 from staycourse.modeling.search import FULL_SEARCH
 from staycourse.session import build_session
 from staycourse.sources.csv_files import write_csv
 from staycourse.sources.tables import write_table
+from staycourse.sources.workspace import releasing_stages
 from staycourse.streaming.runtime import Pace
 
 # The option behind each parameter that a query may have.
@@ -37,10 +39,12 @@ WRITERS = {"parquet": write_table, "csv": write_csv}
 ROWS_SHOWN = 50
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staycourse", description="Treatment retention and dropout-risk analytics")
+def build_parser(
+    package: str = "staycourse", queries: Mapping[str, Query] | None = None, options: Mapping[str, tuple] = OPTIONS
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package, description=sys.modules[package].__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in (queries or all_queries()).items():
         about = inspect.getdoc(query).replace("%", " percent")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
@@ -49,19 +53,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=WRITERS, default="parquet", help="format of the stored result")
         for parameter in inspect.signature(query).parameters.values():
             if parameter.default is not parameter.empty:
-                option, settings = OPTIONS[parameter.name]
+                option, settings = options[parameter.name]
                 command.add_argument(option, dest=parameter.name, **{"default": argparse.SUPPRESS} | settings)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = vars((parser or build_parser()).parse_args(argv))
     query, save_to, write = arguments.pop("query"), arguments.pop("save_to"), WRITERS[arguments.pop("format")]
-    try:
-        result = query(build_session(), **arguments)
-    except ModelNotFoundError as missing:
-        raise SystemExit(str(missing)) from None
-    if save_to:
-        write(result, save_to, query.__name__)
-    else:
-        result.show(ROWS_SHOWN, truncate=False)
+    spark = build_session()
+    with releasing_stages(spark):
+        try:
+            result = query(spark, **arguments)
+        except ModelNotFoundError as missing:
+            raise SystemExit(str(missing)) from None
+        if save_to:
+            write(result, save_to, query.__name__)
+        else:
+            result.show(ROWS_SHOWN, truncate=False)
