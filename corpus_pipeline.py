@@ -2,6 +2,9 @@
 
 Run it with `python corpus_pipeline.py DATA_DIR OUT_DIR`, or call `run`. The data folder holds
 `documents`, `labels` and `benchmark` as Parquet.
+
+Every stage reads null text as empty, passes other columns through whatever their names, and turns an
+empty table into an empty table.
 """
 
 import argparse
@@ -18,27 +21,31 @@ from staycourse.llm.tokenizer import default_tokenizer_path
 from staycourse.llm.toxicity import ToxicityModel, drop_toxic
 from staycourse.session import build_session
 from staycourse.sources.tables import read_table, write_table
-from staycourse.sources.workspace import new_work_folder
+from staycourse.sources.workspace import new_work_folder, releasing_stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows whose text scores 0.5 or more for toxicity. Each row is judged, whatever its id."""
     return drop_toxic(docs, ToxicityModel.fit(docs, labels_of(spark, sf_dir, "toxic")))
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows whose text scores below 0.5 for quality. Each row is judged, whatever its id."""
     return drop_poor(docs, QualityModel.fit(measure(docs), labels_of(spark, sf_dir, "quality")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest id of each class of copies and near copies, once. Rows without an id all stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that leak a benchmark item. Rows that share an id, or lack one, go together."""
     return drop_contaminated(docs, as_question_and_answer(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with a digest of the text that they decode to."""
+    """Each row's token ids, with a digest of the text that they decode to."""
     encoded = encode_documents(docs, default_tokenizer_path(), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -57,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     out_dir = out_dir or new_work_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), out_dir, name)
+        with releasing_stages(spark):
+            docs = write_table(stage(spark, docs, sf_dir), out_dir, name)
     return docs
 
 
