@@ -24,7 +24,7 @@ from staycourse.llm.hash_arrays import HashArrays
 from staycourse.llm.runtime import batch_function, id_and_text, map_batches, text_bytes
 from staycourse.llm.tokenizer import BatchTokenizer, TokenIds, ids_column, ids_type, load_tokenizer
 from staycourse.llm.words import SPACE, substrings, utf8
-from staycourse.sources.workspace import new_work_folder
+from staycourse.sources.workspace import new_stage_folder
 
 WINDOW_BYTES = 16
 TEXT_BYTES_PER_SHARD = 64 * 2**20
@@ -77,7 +77,7 @@ class SharedChunks:
     def build(cls, docs: DataFrame, tokenizer_path: str, mean_bytes: int = 512, min_copies: int = 2) -> "SharedChunks":
         """Encode, once each, the chunks that occur `min_copies` times or more. Neither setting changes any id."""
         spark, texts = docs.sparkSession, id_and_text(docs)
-        folder, n_chunks = new_work_folder(spark, "chunks"), text_bytes(texts) / mean_bytes
+        folder, n_chunks = new_stage_folder(spark), text_bytes(texts) / mean_bytes
         owners, encoded = (
             HashArrays.sized_for(spark, f"{folder}/{name}", n_chunks, TEXT_BYTES_PER_SHARD // mean_bytes)
             for name in ("owners", "ids")

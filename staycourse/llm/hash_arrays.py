@@ -2,11 +2,12 @@
 
 The top bits of a key name its shard file and a slot of that file's directory. Only the 32 bits after
 them are stored, so a key takes four bytes, and an absent key is mistaken for another about once in
-2**28 lookups at every table size. Nothing is broadcast, and no entry passes through the application's
-main process.
+2**28 lookups, up to 2**36 keys. No entry is collected or broadcast. Lookups touch many shards, so the
+folder should be on a file system that executors mount; from an object store, shards are fetched whole.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staycourse.llm.arrays import offsets_of, runs
 from staycourse.llm.runtime import first_releasing_shuffles, map_groups, parts_for
-from staycourse.llm.storage import map_arrays, write_arrays
+from staycourse.llm.storage import is_mounted, map_arrays, write_arrays
 
 KEYS_PER_SLOT = 16
 MIN_SLOT_BITS = 16
@@ -26,14 +27,19 @@ MIN_SLOT_BITS = 16
 Arrays = Mapping[str, np.ndarray]
 ShardBuilder = Callable[[pa.Table], tuple[np.ndarray, Arrays, list[int]]]
 
-_mapped = lru_cache(maxsize=8192)(map_arrays)
+# A map costs no memory of the worker's own, but a shard that was fetched from an object store does.
+_mapped, _fetched = lru_cache(maxsize=8192)(map_arrays), lru_cache(maxsize=8)(map_arrays)
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """`slot_bits` counts the bits that choose a slot, of which the first `shard_bits` choose the file."""
+    """`slot_bits` counts the bits that choose a slot, of which the first `shard_bits` choose the file.
+
+    `edition` is part of every file name, so that a worker never mistakes an earlier table's map for this one's.
+    """
 
     folder: str
+    edition: str
     shard_bits: int
     slot_bits: int
 
@@ -41,7 +47,7 @@ class HashArrays:
     def sized_for(cls, spark: SparkSession, folder: str, n_keys: float, keys_per_shard: int) -> "HashArrays":
         shard_bits = math.ceil(math.log2(parts_for(spark, n_keys, keys_per_shard)))
         slot_bits = math.ceil(math.log2(max(n_keys / KEYS_PER_SLOT, 1)))
-        return cls(folder, shard_bits, min(32, max(slot_bits, shard_bits, MIN_SLOT_BITS)))
+        return cls(folder, uuid.uuid4().hex[:12], shard_bits, min(32, max(slot_bits, shard_bits, MIN_SLOT_BITS)))
 
     def keys_of(self, hashes: np.ndarray) -> np.ndarray:
         """The bits of 64-bit hashes that this table tells apart."""
@@ -77,8 +83,9 @@ class HashArrays:
 
     def find(self, sorted_keys: np.ndarray) -> Iterator[tuple[np.ndarray, Arrays, np.ndarray]]:
         """Shard by shard: the positions of the keys that it holds, its arrays, and their entries in it."""
+        open_shard = _mapped if is_mounted(self.folder) else _fetched
         for shard, part in self.by_shard(sorted_keys):
-            arrays = _mapped(self._path(shard))
+            arrays = open_shard(self._path(shard))
             if not len(hashes := arrays["hashes"]):
                 continue
             wanted, slots = sorted_keys[part].astype(np.uint32), self._slots(sorted_keys[part])
@@ -97,4 +104,4 @@ class HashArrays:
         return (keys >> 32).view(np.int64) & (self._slots_per_shard - 1)
 
     def _path(self, shard: int) -> str:
-        return f"{self.folder}/shard-{shard:07d}.arrays"
+        return f"{self.folder}/shard-{shard:07d}-{self.edition}.arrays"

@@ -8,6 +8,7 @@ from staycourse.llm.decontamination import as_question_and_answer, contamination
 from staycourse.llm.embedding_duplicates import embedding_duplicates
 from staycourse.llm.labels import in_fold
 from staycourse.llm.language_model import LanguageModel
+from staycourse.llm.licenses import scan_licenses
 from staycourse.llm.near_duplicates import near_duplicate_classes
 from staycourse.llm.quality import quality_scores
 from staycourse.llm.token_shards import read_token_shards, write_token_shards
@@ -36,6 +37,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(read_documents(spark, data_dir), items)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every row of the table `files`, from its own notice or from the directories above it."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def discriminant_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labels of two thirds of the documents, and score all of them."""
     held_out = in_fold(3, 1)

@@ -1,6 +1,7 @@
 """Files that tasks write and read themselves, on a shared mount or any store that PyArrow knows."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,10 +15,14 @@ MAGIC = b"SCARRAY1"
 ALIGNMENT = 8
 
 
+def is_mounted(path: str) -> bool:
+    return urlparse(path).scheme in ("", "file")
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(path).scheme in ("", "file"):
+    if is_mounted(path):
         return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 @contextmanager
@@ -35,7 +40,7 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for random access. On a mounted file system it is memory-mapped, and reads copy nothing."""
     store, target = _locate(path)
-    return pa.memory_map(target) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(target)
+    return pa.memory_map(target) if is_mounted(path) else store.open_input_file(target)
 
 
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> int:

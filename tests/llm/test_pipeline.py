@@ -1,9 +1,13 @@
+import runpy
+import sys
 from itertools import pairwise
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.support import by_key, stored_rows
+from tests.llm.support import documents
+from tests.support import by_key, records, stored_rows
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, word_bpe, tmp_path):
@@ -24,3 +28,23 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, word_bp
     assert clean.keys() == distinct.keys() - leaking
     library = Tokenizer.from_file(word_bpe)
     assert token_ids == {i: library.encode(row["text"], add_special_tokens=False).ids for i, row in clean.items()}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, name, stage):
+    result = stage(spark, odd_docs, small_dir)
+    if name == "bpe":
+        assert result.count() == odd_docs.count()
+    else:
+        kept, given = records(result), records(odd_docs)
+        assert kept and all(row in given for row in kept)
+    nothing = stage(spark, odd_docs.limit(0), small_dir)
+    assert nothing.isEmpty() and nothing.columns == result.columns
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
+    files = documents(spark, {1: "Released under the MIT License."}).selectExpr("*", "'notes.txt' AS path")
+    files.write.parquet(f"{tmp_path}/files.parquet")
+    monkeypatch.setattr(sys, "argv", ["staycourse.llm", "file_licenses", str(tmp_path), "--save-to", str(tmp_path)])
+    runpy.run_module("staycourse.llm", run_name="__main__")
+    assert [row["license"] for row in stored_rows(tmp_path, "file_licenses")] == ["MIT"]
