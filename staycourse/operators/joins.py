@@ -31,7 +31,7 @@ class Side:
 
 @dataclass(frozen=True)
 class Operand:
-    """A statement whose rows are to be joined. It has at most one row per key, unless `row_id` tells them apart."""
+    """A statement whose rows are to be joined. It has at most one row per key, or else a never-null `row_id`."""
 
     query: str
     how: str = "LEFT"
@@ -95,17 +95,19 @@ def all_combinations_sql(key: str, operands: Sequence[Operand], n_partitions: in
     def n_lanes(of_axes: range) -> str:
         return f"coalesce({' * '.join(['1L', *(f'_cuts[{i}]' for i in of_axes)])}, 1)"
 
-    def in_lanes(operand: Operand) -> str:
+    def in_lanes(operand: Operand, *kept: str) -> str:
         own = range(i := axes.index(operand), i + 1) if operand.row_id else range(0)
         n_parts, stride = n_lanes(own), n_lanes(range(own.stop, len(axes)))
         part = f"pmod(xxhash64({operand.row_id or 0}), {n_parts})"
         lane = f"((_n DIV {stride}) * {n_parts} + {part}) * {stride} + _n % {stride}"
         return f"""(
-            SELECT /*+ BROADCAST(cuts) */ own.*, {lane} AS _lane
+            SELECT /*+ BROADCAST(cuts) */ {", ".join(["own.*", *kept])}, {lane} AS _lane
             FROM ({operand.query}) own LEFT JOIN cuts ON own.{key} = cuts.{key}
             LATERAL VIEW explode(sequence(0, {n_lanes(range(len(axes)))} DIV {n_parts} - 1)) AS _n
         )"""
 
+    # An axis that was cut has rows, so a lane that got none of them must not stand in for a missing partner.
+    is_real = (f"({axis.row_id} IS NOT NULL OR {n_lanes(range(i, i + 1))} = 1)" for i, axis in enumerate(axes))
     return f"""
         WITH grids AS (
             SELECT {key}, array({", ".join(lengths)}) AS lengths, {" * ".join(lengths)} AS size
@@ -114,9 +116,10 @@ def all_combinations_sql(key: str, operands: Sequence[Operand], n_partitions: in
             SELECT {key}, transform(lengths, length -> ceil(length / {side})) AS _cuts
             FROM grids WHERE size > greatest({ROWS_PER_LANE}, {HOT_KEY_SHARE} * (SELECT sum(size) FROM grids))
         )
-        SELECT * EXCEPT (_lane)
-        FROM (SELECT /*+ REPARTITION({n_partitions}, {key}, _lane) */ * FROM {in_lanes(operands[0])})
+        SELECT * EXCEPT (_lane, _cuts)
+        FROM (SELECT /*+ REPARTITION({n_partitions}, {key}, _lane) */ * FROM {in_lanes(operands[0], "_cuts")})
         {" ".join(f"{operand.how} JOIN {in_lanes(operand)} USING ({key}, _lane)" for operand in operands[1:])}
+        WHERE {" AND ".join(is_real)}
     """
 
 
