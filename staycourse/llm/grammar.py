@@ -100,7 +100,7 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     slots, best = np.unique(slots_of(chosen), return_index=True)
     ranks[slots] = best
     slots = slots_of(pairs)
-    places = np.flatnonzero(chosen[ranks][slots] == pairs)
+    places = np.flatnonzero(chosen[ranks].take(slots) == pairs)
     return places, ranks[slots[places]]
 
 

@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ TEXTS_PER_CALL = 256
 
 # A tokenizer that gives this text the ids of its words, one after another, drops white space between words.
 _PROBE = " It's 2 o'clock,\tZoë  said.\r\n\nDon't\x0b\x0c wait ... ́x "
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_CLOSING_MARKS = ".,;:!?"
 
 TokenIds = tuple[np.ndarray, np.ndarray]
 
@@ -46,13 +49,16 @@ class BatchTokenizer:
         """The ids of all texts, and each text's offsets in them. Null counts as empty."""
         if self._words:
             return self._words.encode(texts)
-        return self.encode_each(texts.fill_null("").to_pylist())
+        return self.flattened(self.encode_each(texts.fill_null("").to_pylist()))
 
-    def encode_each(self, texts: list[str]) -> TokenIds:
+    def encode_each(self, texts: list[str]) -> list[list[int]]:
         ids = []
         for start in range(0, len(texts), TEXTS_PER_CALL):
             encodings = self.library.encode_batch_fast(texts[start : start + TEXTS_PER_CALL], add_special_tokens=False)
             ids += [encoding.ids for encoding in encodings]
+        return ids
+
+    def flattened(self, ids: list[list[int]]) -> TokenIds:
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return np.fromiter(chain.from_iterable(ids), self.id_type, offsets[-1]), offsets
 
@@ -71,14 +77,43 @@ class BatchTokenizer:
         model, added = definition["model"], [token["content"] for token in definition["added_tokens"]]
         if not model.get("end_of_word_suffix") or model.get("dropout") or any([t] != t.split() for t in added):
             return False
-        return np.array_equal(self.encode_each([_PROBE])[0], self.encode_each(_PROBE.split())[0])
+        return self.encode_each([_PROBE]) == [list(chain(*self.encode_each(_PROBE.split())))]
+
+
+class _PlainWords:
+    """Sends words of Latin letters straight to the library's BPE model, which is several times faster.
+
+    The normalizer and the pre-tokenizer are asked once how they spell each letter. The shortcut is used
+    only if it gives the library's own ids for words that have every letter at their start, middle and end.
+    """
+
+    def __init__(self, tokenizer: BatchTokenizer):
+        library = tokenizer.library
+        self.tokenizer, self.tokenize = tokenizer, library.model.tokenize
+        self.pattern = re.compile(f"([{_LETTERS}]+)([{_CLOSING_MARKS}]?)")
+        self.marks = dict(zip(["", *_CLOSING_MARKS], tokenizer.encode_each(["", *_CLOSING_MARKS])))
+        self.usable = library.normalizer is not None and library.pre_tokenizer is not None
+        if self.usable:
+            pieces = map(library.pre_tokenizer.pre_tokenize_str, map(library.normalizer.normalize_str, _LETTERS))
+            self.spelling = {ord(letter): "".join(text for text, _ in own) for letter, own in zip(_LETTERS, pieces)}
+            probes = [f"{letter}a{letter}B{letter}{mark}" for letter, mark in zip(_LETTERS, cycle(self.marks))]
+            probes += [token.content for token in library.get_added_tokens_decoder().values()]
+            self.usable = self.encode_each(probes) == tokenizer.encode_each(probes)
+
+    def encode_each(self, words: list[str]) -> list[list[int]]:
+        plain = list(map(self.pattern.fullmatch, words)) if self.usable else [None] * len(words)
+        others = iter(self.tokenizer.encode_each([word for word, match in zip(words, plain) if not match]))
+        return [self._encode(*match.groups()) if match else next(others) for match in plain]
+
+    def _encode(self, letters: str, mark: str) -> list[int]:
+        return [token.id for token in self.tokenize(letters.translate(self.spelling))] + self.marks[mark]
 
 
 class _WordCache:
     """The ids of recent words in a direct-mapped table of fixed size, so that the library sees few words twice."""
 
     def __init__(self, tokenizer: BatchTokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.plain_words = tokenizer, _PlainWords(tokenizer)
         self._clear()
 
     def _clear(self) -> None:
@@ -101,7 +136,8 @@ class _WordCache:
 
     def _add(self, words: Words, new: np.ndarray) -> np.ndarray:
         places = zip(words.starts[new].tolist(), words.lengths[new].tolist())
-        ids, offsets = self.tokenizer.encode_each([words.data[start : start + size].decode() for start, size in places])
+        texts = [words.data[start : start + size].decode() for start, size in places]
+        ids, offsets = self.tokenizer.flattened(self.plain_words.encode_each(texts))
         added = np.empty(len(new), self.slots.dtype)
         added["hash"], added["start"], added["length"] = words.hashes[new], self.n_ids + offsets[:-1], np.diff(offsets)
         start, self.n_ids = self.n_ids, self.n_ids + len(ids)

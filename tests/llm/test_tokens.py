@@ -47,6 +47,13 @@ def test_the_word_cache_stays_right_when_it_overflows(word_bpe, monkeypatch):
     assert found == library_ids(word_bpe, texts)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(max_codepoint=0x330), max_size=6) | st.text("aZéİſ.,!'s", max_size=6)))
+def test_any_latin_words_get_the_librarys_ids(word_bpe, words):
+    cached, text = tokenizer.load_tokenizer(word_bpe), " ".join(words)
+    assert as_lists(*cached.encode(pa.array([text]))) == [cached.library.encode(text, add_special_tokens=False).ids]
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(1, 3000)
     chunks = Chunks(pa.array([passage, "", f"{prose(2, 37)} {passage} {prose(3)}"]), mean_bytes=256)
