@@ -21,7 +21,7 @@ from staycourse.operators.joins import Side, join_by_key
 from staycourse.operators.rows import last_per_key
 from staycourse.sources.workspace import staged
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 TEXTS_PER_LANE = 128
 VECTOR_COLUMNS = ("total", "shingles", "weights")
 

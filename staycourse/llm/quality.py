@@ -69,21 +69,26 @@ class QualityModel:
 
         return cls(gaussian(0), gaussian(1))
 
-    def score(self, statistics: Column) -> Column:
-        """The probability of being good, for a column made by `statistics_of`."""
+    def score(self, text: str = "text") -> Column:
+        """The probability that a whole text is good. Nothing but the text counts, and null scores as empty."""
+        score = batch_function(lambda texts: pa.array(self.probability(document_statistics(texts))), "double")
+        return score(clean_text(text))
+
+    def score_measured(self, statistics: Column) -> Column:
+        """`score` for texts that `measure` has already read."""
         return batch_function(lambda rows: pa.array(self.probability(lists_to_matrix(rows))), "double")(statistics)
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
         return logistic(self.good.log_density(statistics) - self.poor.log_density(statistics))
 
 
-def statistics_of(text: str = "text") -> Column:
-    """The `document_statistics.NAMES` of a whole text, as an array. Null counts as empty."""
-    return batch_function(lambda texts: matrix_to_lists(document_statistics(texts)), "array<double>")(clean_text(text))
-
-
 def measure(docs: DataFrame) -> DataFrame:
-    return id_and_text(docs).select("doc_id", statistics_of().alias("statistics"))
+    """`doc_id` and the array `statistics` of every whole text, in the order of `document_statistics.NAMES`.
+
+    The rows are stored, so the texts are read once, and no later task needs a second Python worker.
+    """
+    statistics = batch_function(lambda texts: matrix_to_lists(document_statistics(texts)), "array<double>")
+    return staged(id_and_text(docs).select("doc_id", statistics(F.col("text")).alias("statistics")))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,13 +97,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text scores like an empty one. Repeated rows and rows without an id are all scored, and other
     columns are ignored.
     """
-    statistics = staged(measure(docs))
-    return statistics.select("doc_id", QualityModel.fit(statistics, labels).score(F.col("statistics")).alias("score"))
+    statistics = measure(docs)
+    model = QualityModel.fit(statistics, labels)
+    return statistics.select("doc_id", model.score_measured(F.col("statistics")).alias("score"))
 
 
 def drop_poor(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows that score at least `min_score`, each judged by its own text, with all columns and no shuffle."""
-    return docs.where(model.score(statistics_of()) >= min_score)
+    return docs.where(model.score() >= min_score)
 
 
 def _moments(batch: pa.RecordBatch) -> dict:

@@ -1,7 +1,9 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
 import math
+import sys
 import threading
 import weakref
 import zipfile
@@ -24,14 +26,19 @@ from staycourse.sources.workspace import new_work_folder
 BATCH_BYTES = 2**20
 BYTES_PER_ROW = 64
 
+# Spark's own batches of text reach 64 MB, for which both the JVM and Python keep buffers long afterwards.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 Columns = Mapping[str, object]
 
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, so that it need not be installed there."""
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this library to the executors, and bound the session's Arrow batches unless it has chosen a size."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
@@ -81,7 +88,7 @@ def hash_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
 
 
 def bounded(batches: Iterable, max_bytes: int = BATCH_BYTES) -> Iterator:
-    """Cut record batches or arrays into slices of about `max_bytes`. A longer row stays whole."""
+    """Cut record batches or arrays into even slices of about `max_bytes`. A longer row stays whole."""
     for batch in batches:
         sizes = np.full(len(batch), BYTES_PER_ROW)
         for column in batch.columns if isinstance(batch, pa.RecordBatch) else [batch]:
@@ -89,10 +96,24 @@ def bounded(batches: Iterable, max_bytes: int = BATCH_BYTES) -> Iterator:
                 sizes += 4 * column.value_lengths().fill_null(0).to_numpy()
             elif column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        edges = runs(np.cumsum(sizes) // max_bytes)
+        n_slices = max(round(sizes.sum() / max_bytes), 1)
+        edges = runs((np.cumsum(sizes) - 1) * n_slices // max(sizes.sum(), 1))
         yield from (batch[start:end] for start, end in zip(edges, edges[1:]))
 
 
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold the peaks of all earlier stages at once."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _as_table(columns: Columns, schema: pa.Schema, n_input_bytes: int) -> pa.Table:
+    if n_input_bytes > BATCH_BYTES:
+        _return_freed_memory()
+    return pa.table(columns, schema=schema)
+
+
 def _schemas(schema: str | StructType) -> tuple[StructType, pa.Schema]:
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return declared, to_arrow_schema(declared)
@@ -102,9 +123,14 @@ def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     declared, arrow = _schemas(schema)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(part, arrow) for part in transform(batches)), declared)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(columns, arrow) for columns in transform(batches))
+        _return_freed_memory()
+
+    return rows.mapInArrow(in_batches, declared)
 
 
 def map_batches(
@@ -119,29 +145,30 @@ def map_batches(
 
 def map_groups(rows: DataFrame, key: str, transform: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into any number of rows. The caller sees to it that groups are of bounded size."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     declared, arrow = _schemas(schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(transform(group), schema=arrow), declared)
+    return rows.groupBy(key).applyInArrow(lambda group: _as_table(transform(group), arrow, group.nbytes), declared)
 
 
 def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, transform: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
     """`map_groups` for the matching groups of two tables."""
-    ship_package(left.sparkSession)
+    prepare_session(left.sparkSession)
     declared, arrow = _schemas(schema)
     both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda first, second: pa.table(transform(first, second), schema=arrow), declared)
+    return both.applyInArrow(lambda first, second: _as_table(transform(first, second), arrow, first.nbytes), declared)
 
 
 def batch_function(
     transform: Callable[[pa.Array], pa.Array], return_type: str, max_bytes: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function that works on bounded, non-empty batches. Nested calls share one Python worker."""
-    ship_package(SparkSession.active())
+    """A column function that works on bounded, non-empty batches. Each nested call takes a Python worker of its own."""
+    prepare_session(SparkSession.active())
 
     def in_batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(transform, bounded(arrays, max_bytes))
+        _return_freed_memory()
 
     return F.arrow_udf(in_batches, return_type)
 
