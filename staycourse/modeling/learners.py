@@ -6,18 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
     GBTClassifier,
     LogisticRegression,
     ProbabilisticClassificationModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.concurrency import map_concurrently
@@ -36,8 +35,11 @@ MAX_GROVES = 8
 # A learner makes an estimator for a given number of training rows.
 Learner = Callable[[int], Estimator]
 
+Grove = RandomForestRegressionModel | RandomForestClassificationModel
+Voter = RandomForestRegressionModel | ProbabilisticClassificationModel
 
-class _ForestModel(RandomForestClassificationModel):
+
+class _ForestModel(RandomForestRegressionModel):
     """A forest whose trees are wrapped for Python only when asked for.
 
     PySpark looks for a model's parameters in every attribute that isn't a plain property. That wraps
@@ -45,12 +47,20 @@ class _ForestModel(RandomForestClassificationModel):
     """
 
     @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
+    def trees(self) -> list[DecisionTreeRegressionModel]:
         return super().trees
 
 
-class _ForestClassifier(RandomForestClassifier):
-    def _create_model(self, java_model: object) -> RandomForestClassificationModel:
+class _ProbabilityForest(RandomForestRegressor):
+    """Regression trees on a label of 0 or 1 (Malley et al., 2012).
+
+    The variance of such a label is half its Gini impurity, so splits are chosen as a classifier chooses
+    them, and a leaf's mean is its weighted share of dropouts. Unlike MLlib's forest classifier, the model
+    is broadcast once per executor instead of travelling with every task, and neighbouring leaves are
+    not merged merely because they favour the same class.
+    """
+
+    def _create_model(self, java_model: object) -> RandomForestRegressionModel:
         return _ForestModel(java_model)
 
 
@@ -79,13 +89,11 @@ class Forest:
         return _SideBySide(stages=[self._grove(number, n_groves) for number in range(n_groves)])
 
     def _grove(self, number: int, n_groves: int) -> Estimator:
-        return _ForestClassifier(
+        return _ProbabilityForest(
             featuresCol=VECTOR,
             labelCol=LABEL,
             weightCol=WEIGHT,
-            probabilityCol=f"_probability_{number}",
-            rawPredictionCol="",
-            predictionCol="",
+            predictionCol=f"_probability_{number}",
             numTrees=len(range(number, self.n_trees, n_groves)),
             maxDepth=self.max_depth or DEEPEST_TREE,
             minInstancesPerNode=self.min_leaf,
@@ -138,14 +146,20 @@ def fit_classifier(learner: Learner, rows: DataFrame, n_rows: int) -> PipelineMo
     return model
 
 
-def voting_shares(model: PipelineModel) -> list[tuple[ProbabilisticClassificationModel, float]]:
+def voting_shares(model: PipelineModel) -> list[tuple[Voter, float]]:
     """The model's classifiers, each with its say in the score. Groves have a say by their number of trees."""
-    voters = [stage for stage in model.stages if isinstance(stage, ProbabilisticClassificationModel)]
-    sizes = [voter.getNumTrees if isinstance(voter, RandomForestClassificationModel) else 1 for voter in voters]
+    voters = [stage for stage in model.stages if isinstance(stage, Voter)]
+    sizes = [voter.getNumTrees if isinstance(voter, Grove) else 1 for voter in voters]
     return [(voter, size / sum(sizes)) for voter, size in zip(voters, sizes)]
 
 
+def _vote(voter: Voter) -> Column:
+    if isinstance(voter, RandomForestRegressionModel):
+        return F.col(voter.getPredictionCol())
+    return vector_to_array(F.col(voter.getProbabilityCol()))[1]
+
+
 def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's dropout probability, as `risk_score`, to rows that have the array `features`."""
-    votes = (share * vector_to_array(F.col(voter.getProbabilityCol()))[1] for voter, share in voting_shares(model))
+    votes = (share * _vote(voter) for voter, share in voting_shares(model))
     return model.transform(_with_vector(rows)).select(*rows.columns, F.least(sum(votes), F.lit(1.0)).alias(SCORE))

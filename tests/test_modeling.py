@@ -7,16 +7,18 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from staycourse.domain import MODEL_FEATURES, TIER_ACTIONS
+from staycourse.domain import LABEL, MODEL_FEATURES, TIER_ACTIONS
 from staycourse.jobs.model_training import dropout_model_training
 from staycourse.jobs.refresh import full_refresh
 from staycourse.modeling import baselines, dataset, validation
 from staycourse.modeling.assessment import enrollment_assessment, model_tier_distribution, score_new_patients
-from staycourse.modeling.learners import Forest, scaled_logistic, with_scores
+from staycourse.modeling.learners import VECTOR, WEIGHT, Forest, scaled_logistic, with_scores
 from staycourse.modeling.risk_model import ModelNotFoundError, RiskModel
 from staycourse.modeling.search import SEARCH_SPACE, draw_candidates, forest_random_search
 from staycourse.modeling.training import Experiment
@@ -243,10 +245,31 @@ def test_the_baseline_is_two_hundred_fully_grown_trees_with_one_vote_each(model,
     trees = [tree for grove in model.classifier.stages for tree in grove.trees]
     assert len(trees) == 200 > model.classifier.stages[0].getNumTrees and min(tree.depth for tree in trees) > 12
     row = with_scores(model.classifier, experiment.held_out).first()
-    votes = [tree.predictProbability(Vectors.dense(row.features))[1] for tree in trees]
+    votes = [tree.predict(Vectors.dense(row.features)) for tree in trees]
     assert row.risk_score == pytest.approx(np.mean(votes))
 
 
+def gini_stump(n_rows: int) -> Pipeline:
+    settings = {"numTrees": 1, "maxDepth": 1, "featureSubsetStrategy": "all", "bootstrap": False}
+    return Pipeline(stages=[RandomForestClassifier(featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT, **settings)])
+
+
+def test_a_split_and_its_scores_are_those_of_a_gini_classifier(experiment):
+    stumps = Forest(n_trees=1, max_depth=1, max_features="all", bootstrap=False), gini_stump
+    scored = (with_scores(experiment.fit(stump), experiment.held_out) for stump in stumps)
+    own, by_gini = (by_key(rows, "treatment_id", "risk_score") for rows in scored)
+    assert own == pytest.approx(by_gini) and len(set(own.values())) == 2
+
+
+def test_every_leaf_keeps_its_own_weighted_share_of_dropouts(experiment):
+    tree = experiment.fit(Forest(n_trees=1, max_depth=3, min_leaf=50, max_features="all", bootstrap=False))
+    rows = with_scores(tree, experiment.training_rows).toPandas()
+    counts = rows.groupby(["risk_score", LABEL]).size().unstack(fill_value=0)
+    balanced = counts / counts.sum()
+    assert len(counts) == 2**3
+    np.testing.assert_allclose(counts.index, balanced[1] / balanced.sum(axis=1), atol=1e-6)
+
+
 def test_a_fit_sees_a_bounded_sample_but_every_row_is_scored(spark, medium_dir, experiment, tmp_path):
     assert 400 < replace(experiment, max_training_rows=500).class_sizes().total() < 600
     scores = baselines.baseline_forest(spark, medium_dir, str(tmp_path), max_depth=3, min_leaf=7, max_training_rows=500)
