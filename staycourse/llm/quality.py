@@ -1,6 +1,6 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman, 1989) over document statistics."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,11 @@ from staycourse.llm.arrays import lists_to_matrix, logistic, matrix_to_lists
 from staycourse.llm.document_statistics import NAMES, document_statistics
 from staycourse.llm.labels import usable_labels
 from staycourse.llm.runtime import batch_function, clean_text, id_and_text, map_batches
+from staycourse.llm.storage import map_arrays, write_new_arrays
 from staycourse.sources.workspace import staged
 
 MIN_VARIANCE = 1e-4
+MODEL_FILE = "quality.arrays"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,19 @@ class QualityModel:
 
         return cls(gaussian(0), gaussian(1))
 
+    def save(self, folder: str) -> None:
+        """Store the model, to judge later corpora by the same standard. The folder must not hold one yet."""
+        arrays = {name: np.stack([value, getattr(self.good, name)]) for name, value in vars(self.poor).items()}
+        write_new_arrays(f"{folder}/{MODEL_FILE}", arrays | {"statistics": np.array(NAMES)})
+
+    @classmethod
+    def load(cls, folder: str) -> "QualityModel":
+        """A saved model. One that was fitted on other statistics than today's is refused."""
+        arrays = map_arrays(f"{folder}/{MODEL_FILE}")
+        if list(arrays["statistics"]) != list(NAMES):
+            raise ValueError(f"The model in {folder} was fitted on other statistics")
+        return cls(*(Gaussian(*(arrays[field.name][label] for field in fields(Gaussian))) for label in (0, 1)))
+
     def score(self, text: str = "text") -> Column:
         """The probability that a whole text is good. Nothing but the text counts, and null scores as empty."""
         score = batch_function(lambda texts: pa.array(self.probability(document_statistics(texts))), "double")

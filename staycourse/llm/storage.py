@@ -57,6 +57,14 @@ def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> int:
         return output.tell()
 
 
+def write_new_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """`write_arrays` for a path that the user chose, where an existing file must not be replaced."""
+    store, target = _locate(path)
+    if store.get_file_info(target).type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} already exists")
+    write_arrays(path, arrays)
+
+
 def map_arrays(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file as read-only views of its memory map. A file in an object store is fetched whole."""
     with open_file(path) as file:

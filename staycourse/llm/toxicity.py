@@ -5,10 +5,11 @@ and how correlated they are, and turns each document's votes into a probability.
 over lexicon counts and hashed words is then trained on those probabilities, and it alone scores texts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from staycourse.llm.labels import usable_labels
 from staycourse.llm.lexicon_induction import learn_lexicons
 from staycourse.llm.linear import Features, LinearClassifier
 from staycourse.llm.runtime import batch_function, clean_text, hash_sample, id_and_text, map_batches, uniform_draw
+from staycourse.llm.storage import map_arrays, write_new_arrays
 from staycourse.llm.toxicity_voters import SIGNALS, VOTERS, Counts, Lexicons, votes_on
 from staycourse.llm.words import Words
 from staycourse.sources.workspace import staged
@@ -26,11 +28,13 @@ from staycourse.sources.workspace import staged
 N_DENSE = 2 * len(SIGNALS) + 2
 BUCKET_BITS = 18
 USUAL_WORDS = 300
+MODEL_FILE = "toxicity.arrays"
 
 # The share of hits among a text's words counts up to this level, and as if the text had this many more words.
 FULL_DENSITY, PRIOR_WORDS = 0.02, 20
 
 _VOTER_BITS = np.arange(len(VOTERS))
+_INPUT_NAMES = [*SIGNALS, *(voter.name for voter in VOTERS)]
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,21 @@ class ToxicityModel:
         sample = drawn.where(F.col("draw") < share).dropDuplicates(["draw"]).select("text")
         return cls(lexicons, label_model, _train_classifier(sample, lexicons, label_model))
 
+    def save(self, folder: str) -> None:
+        """Store the model, to judge later corpora by the same standard. The folder must not hold one yet."""
+        parts = vars(self.lexicons) | vars(self.label_model) | vars(self.classifier) | {"inputs": _INPUT_NAMES}
+        write_new_arrays(f"{folder}/{MODEL_FILE}", {name: np.asarray(value) for name, value in parts.items()})
+
+    @classmethod
+    def load(cls, folder: str) -> "ToxicityModel":
+        """A saved model. One that was fitted on other signals or voters than today's is refused."""
+        arrays = map_arrays(f"{folder}/{MODEL_FILE}")
+        if list(arrays["inputs"]) != _INPUT_NAMES:
+            raise ValueError(f"The model in {folder} was fitted on other signals or voters")
+        lexicons = Lexicons(pd.Index(arrays["words"]), arrays["flags"], pd.Index(arrays["stems"]))
+        fitted = (part(*(arrays[field.name] for field in fields(part))) for part in (LabelModel, LinearClassifier))
+        return cls(lexicons, *fitted)
+
     def score(self, text: str = "text") -> Column:
         """The probability that a whole text is toxic. Nothing but the text counts, and null scores as empty."""
         return batch_function(self._score, "double")(clean_text(text))

@@ -8,7 +8,7 @@ from staycourse.llm.label_model import UNLABELLED, LabelModel
 from staycourse.llm.queries import weakly_supervised_toxicity
 from staycourse.llm.toxicity import ToxicityModel, drop_toxic, toxicity_scores
 from tests.llm.support import documents, labels, prose
-from tests.support import records, stored_rows
+from tests.support import by_key, records, stored_rows
 
 # The abuse is made up for the test, and so is the slang, which no fixed lexicon can know.
 INSULTS, SLANG = ["idiot", "moron", "scum", "trash", "crap"], ["wozzle", "grunch", "snarv", "blorp", "yechy"]
@@ -60,6 +60,21 @@ def test_slang_is_learned_from_labels_but_not_the_words_of_a_much_copied_text(sp
     assert flagged(docs, ToxicityModel.fit(docs, labels(spark, known))) == {*range(0, 300, 5), *copies}
 
 
+@pytest.mark.parametrize("lexicon, n_labels", [(SLANG, 200), (INSULTS, 0)])
+def test_a_saved_model_judges_new_texts_alike_and_is_not_replaced(spark, tmp_path, lexicon, n_labels):
+    docs = documents(spark, {i: abusive(i, lexicon) if i % 5 == 0 else prose(i, 150) for i in range(260)})
+    known, later = labels(spark, ((i, int(i % 5 == 0)) for i in range(n_labels))), docs.where("doc_id >= 240")
+    fitted = ToxicityModel.fit(docs.where("doc_id < 240"), known)
+    fitted.save(str(tmp_path))
+    loaded = ToxicityModel.load(str(tmp_path))
+
+    before, after = (by_key(later.withColumn("score", model.score()), "doc_id", "score") for model in (fitted, loaded))
+    assert after == before and flagged(later, loaded) == set(range(240, 260, 5))
+    assert loaded.voter_accuracies() == fitted.voter_accuracies()
+    with pytest.raises(FileExistsError):
+        fitted.save(str(tmp_path))
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     known = labels(spark, [(1, 0), (4, 0), (4, 0), (5, None), (None, 1), (6, 0), (6, 1)])
     model = ToxicityModel.fit(odd_docs, known)
