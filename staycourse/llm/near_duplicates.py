@@ -5,8 +5,9 @@ two steps that never list all pairs of a group of near copies:
 
 1. Each text is compared with the most typical text of each of its buckets. That joins nearly all of a
    group, however large, in a linear number of comparisons.
-2. Where a bucket still holds several classes, each text outside its largest class is compared with the
-   texts of the other classes, unless their weights alone rule a link out. So no candidate is lost.
+2. Where a bucket still holds several classes, texts whose weights rule out a link with any member leave
+   it, as pages do that share only a template. Of the rest, each text outside the largest class is
+   compared with those of the other classes whose weights allow a link. So no candidate is lost.
 """
 
 import numpy as np
@@ -43,7 +44,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     n_blocks = parts_for(docs.sparkSession, n_bytes or 0, BLOCK_BYTES)
     vectors = staged(weighted_vectors(_blocks_of_originals(texts, originals, n_blocks), n_blocks, n_docs, settings))
     classes = connected_components(_verified(_pairs_with_centres(vectors), vectors, settings))
-    late_links = _verified(_unsettled_pairs(vectors, classes, settings), vectors, settings)
+    late_links = _verified(_unsettled_pairs(_contenders(vectors, classes, settings)), vectors, settings)
     classes = connected_components(classes.unionByName(late_links))
 
     with_original = join_by_key(members, "digest", Side(originals))
@@ -80,24 +81,42 @@ def _pairs_with_centres(vectors: DataFrame) -> DataFrame:
     return paired.where("id != b").selectExpr("id AS a", "b").distinct()
 
 
-def _unsettled_pairs(vectors: DataFrame, classes: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _contenders(vectors: DataFrame, classes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """One row for each text and `bucket` of several classes in which its weights leave it a chance of a link.
+
+    At threshold t, a link takes `(1 + t) * common >= t * (one total + the other)`, and `common` is at most
+    either text's shared weight. So each text's `offer` must cover the other's `need`. A text is held
+    against the best figures in its bucket, which one aggregate finds without pairing anything.
+    """
+    threshold = settings.threshold - ROUNDING
+    need = (threshold * F.col("total")).alias("need")
+    offer = ((1 + threshold) * F.col("shared") - need).alias("offer")
+    classed = vectors.join(classes.toDF("id", "label"), "id", "left")
+    texts = staged(classed.select("id", F.coalesce("label", "id").alias("label"), need, offer, "bands"))
+    entries = texts.withColumn("bucket", F.explode("bands"))
+    buckets = entries.groupBy("bucket").agg(
+        F.expr("min(label) != max(label) AS mixed"),
+        F.expr("struct(min(need) AS need, max(offer) AS offer, max(offer - need) AS surplus) AS best"),
+    )
+    members = join_by_key(entries, "bucket", Side(staged(buckets.where("mixed AND best.surplus >= 0")), "inner"))
+    has_chance = "offer >= best.need AND need <= best.offer AND need - offer <= best.surplus"
+    return staged(members.where(has_chance).drop("mixed", "best"))
+
+
+def _unsettled_pairs(contenders: DataFrame) -> DataFrame:
     """The pairs that share a bucket but no class yet, and whose weights allow a link. Each is listed once."""
-    classed = vectors.select("id", "total", "shared", "bands").join(classes.toDF("id", "label"), "id", "left")
-    entries = staged(classed.withColumn("label", F.coalesce("label", "id"))).withColumn("bucket", F.explode("bands"))
-    by_class = entries.groupBy("bucket", "label").count().groupBy("bucket")
+    by_class = contenders.groupBy("bucket", "label").count().groupBy("bucket")
     buckets = by_class.agg(
         F.max(F.struct("count", "label")).label.alias("main"),
         F.ceil(F.sum("count") / TEXTS_PER_LANE).alias("lanes"),
         F.count("*").alias("n_classes"),
     )
-    members = join_by_key(entries, "bucket", Side(staged(buckets.where("n_classes > 1")), "inner"))
+    members = join_by_key(contenders, "bucket", Side(staged(buckets.where("n_classes > 1")), "inner"))
     outsiders = members.where("label != main").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     others = members.withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
-    most_common = "least(x.shared, y.shared)"
     worth_comparing = F.expr(
-        f"""x.bucket = y.bucket AND x.lane = y.lane AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
-        AND {most_common} >= {settings.threshold - ROUNDING}D * (x.total + y.total - {most_common})
-        AND x.bucket = array_min(array_intersect(x.bands, y.bands))"""
+        """x.bucket = y.bucket AND x.lane = y.lane AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
+        AND x.offer >= y.need AND y.offer >= x.need AND x.bucket = array_min(array_intersect(x.bands, y.bands))"""
     )
     return outsiders.alias("x").join(others.alias("y"), worth_comparing).selectExpr("x.id AS a", "y.id AS b")
 

@@ -70,6 +70,30 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(n_pairs) < 10 * 600
 
 
+def test_pages_that_share_only_a_template_are_never_paired(spark, monkeypatch):
+    own_words = {i: " ".join(f"page{i}word{j}" for j in range(3 + i % 6)) for i in range(200)}
+    corpus = {i: f"{prose(1, 200)} {words}" for i, words in own_words.items()}
+    pair_up, contending = near_duplicates._unsettled_pairs, set()
+
+    def recording(contenders):
+        contending.update(row.id for row in contenders.select("id").collect())
+        return pair_up(contenders)
+
+    monkeypatch.setattr(near_duplicates, "_unsettled_pairs", recording)
+    found = by_key(near_duplicate_classes(documents(spark, corpus)), "doc_id", "class_id")
+
+    assert found == brute_force_classes(corpus) == {i: 0 if i % 6 < 3 else i for i in corpus}
+    assert {found[i] for i in contending} == {0}
+
+
+def test_no_link_depends_on_the_centres(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_pairs_with_centres", lambda vectors: vectors.selectExpr("id a", "id b"))
+    corpus = {i: edited(prose(i % 10, 180 + 7 * (i % 7)), i % 4, i) for i in range(80)}
+    found = by_key(near_duplicate_classes(documents(spark, corpus)), "doc_id", "class_id")
+    assert found == brute_force_classes(corpus)
+    assert 10 < len(set(found.values())) < 70
+
+
 def test_odd_rows_keep_their_columns_and_one_of_each_class_stays(spark, odd_docs):
     long_copy = odd_docs.where(f"doc_id = {2**63 - 1}").selectExpr("20L", "text || ' more'", *odd_docs.columns[2:])
     kept = records(drop_near_duplicates(odd_docs.union(long_copy)))
