@@ -52,6 +52,15 @@ def saved_forest(spark: SparkSession, tables: Tables, model_dir: str | None, exp
     return RiskModel.load(spark, model_dir)
 
 
+def forest_to_inspect(
+    spark: SparkSession, tables: Tables, model_dir: str | None, explainable: bool = False
+) -> RiskModel:
+    """Load the model in `model_dir`. Without a folder, a baseline forest is trained for this report, and not stored."""
+    if model_dir is None:
+        return train(Experiment.from_cohort(cohort(tables)), explainable=explainable)
+    return RiskModel.load(spark, model_dir)
+
+
 def predictions(classifier: PipelineModel, experiment: Experiment) -> DataFrame:
     """Every treatment's split, score and hard prediction."""
     return with_scores(classifier, experiment.rows).select(
@@ -127,7 +136,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the 20 enrollment features that the saved forest relies on most."""
-    return important_features(spark, saved_forest(spark, TableFolder(spark, data_dir), model_dir))
+    return important_features(spark, forest_to_inspect(spark, TableFolder(spark, data_dir), model_dir))
 
 
 def model_bundle_roundtrip(

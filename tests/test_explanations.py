@@ -9,6 +9,7 @@ from staycourse.domain import MODEL_FEATURES
 from staycourse.explain import explanations, neighbourhood
 from staycourse.explain.background import Background
 from staycourse.explain.surrogate import fit_surrogate, forward_selection, largest_weights
+from staycourse.modeling.baselines import forest_to_inspect, important_features
 from staycourse.modeling.learners import with_scores
 from staycourse.plans.cohort import cohort
 from staycourse.sources.tables import TableFolder
@@ -99,6 +100,17 @@ def test_samples_are_scored_and_fitted_without_a_shuffle(model, experiment):
     assert "Exchange" not in plan[plan.index("FlatMapGroupsInArrow") : plan.index("Generate explode")]
 
 
+def test_a_forest_is_explained_alike_whether_or_not_it_was_stored(spark, medium_dir, model):
+    tables = TableFolder(spark, medium_dir)
+
+    def reports(forest):
+        subjects = explanations.held_out_subjects(forest, cohort(tables)).where("treatment_id <= 200")
+        return sorted(explanations.explain(forest, subjects).collect()), important_features(spark, forest).collect()
+
+    explained, importances = reports(forest_to_inspect(spark, tables, None, explainable=True))
+    assert explained and (explained, importances) == reports(model)
+
+
 def test_local_explanations_hold_for_their_subjects(spark, medium_dir, model_dir, model, experiment, facts):
     rows = explanations.local_explanations(spark, medium_dir, model_dir).toPandas().sort_values("rank")
     scores = by_key(with_scores(model.classifier, experiment.rows), "treatment_id", "risk_score")
