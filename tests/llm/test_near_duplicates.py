@@ -20,10 +20,14 @@ def brute_force_classes(texts):
 
     counts = {doc_id: shingles(text) for doc_id, text in texts.items()}
     df = Counter(shingle for own in counts.values() for shingle in own)
-    weights = {
-        doc_id: Counter({s: (1 + math.log(n)) * (1 + math.log((1 + len(texts)) / (1 + df[s]))) for s, n in own.items()})
-        for doc_id, own in counts.items()
-    }
+
+    def weigh(own):
+        idf = {s: 1 + math.log((1 + len(texts)) / (1 + df[s])) for s in own}
+        middle = len(own) // 2
+        level = np.mean(sorted(idf.values())[middle : max(len(own) * 4 // 5, middle + 1)])
+        return Counter({s: (1 + math.log(n)) * min(idf[s], level) for s, n in own.items()})
+
+    weights = {doc_id: weigh(own) for doc_id, own in counts.items()}
 
     def similar(a, b):
         common = sum(min(weights[a][s], weights[b][s]) for s in weights[a].keys() & weights[b].keys())
@@ -70,8 +74,19 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(n_pairs) < 10 * 600
 
 
+def test_near_copies_are_found_however_large_their_group(spark):
+    corpus, expected = {}, {}
+    for first, n_exact, n_near in ((0, 1, 1), (1000, 400, 20), (2000, 1, 400)):
+        base = prose(first, 120)
+        for doc_id, text in enumerate([base] * n_exact + [edited(base, 2, i) for i in range(n_near)], first):
+            corpus[doc_id], expected[doc_id] = text, first
+    found = by_key(near_duplicate_classes(documents(spark, corpus)), "doc_id", "class_id")
+    assert sum(found[doc_id] != class_id for doc_id, class_id in expected.items()) == 0
+
+
 def test_pages_that_share_only_a_template_are_never_paired(spark, monkeypatch):
     own_words = {i: " ".join(f"page{i}word{j}" for j in range(3 + i % 6)) for i in range(200)}
+    own_words |= {i: " ".join(f"page{i}word{j}" for j in range(47 + i % 2)) for i in range(200, 300)}
     corpus = {i: f"{prose(1, 200)} {words}" for i, words in own_words.items()}
     pair_up, contending = near_duplicates._unsettled_pairs, set()
 
@@ -82,7 +97,7 @@ def test_pages_that_share_only_a_template_are_never_paired(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_unsettled_pairs", recording)
     found = by_key(near_duplicate_classes(documents(spark, corpus)), "doc_id", "class_id")
 
-    assert found == brute_force_classes(corpus) == {i: 0 if i % 6 < 3 else i for i in corpus}
+    assert found == brute_force_classes(corpus) == {i: 0 if i < 200 else i for i in corpus}
     assert {found[i] for i in contending} == {0}
 
 
