@@ -24,11 +24,15 @@ def classify_rows(rows: DataFrame, table: str, loaded_patients: DataFrame | None
     """The rows with a `status` and a `reason`. Of rows that share a key, the lowest by value is the first.
 
     If some key is hot, equal rows are folded into one with their `n_copies` before they meet by key.
+
+    The loaded patients are joined by shuffle. Spark takes their ids for a small share of a well-compressed
+    table, and would otherwise gather millions of them in one process for a broadcast.
     """
     if loaded_patients is None:
         linked = assign(rows, has_patient="true")
     else:
-        linked = join_by_key(rows, "patient_id", Side(loaded_patients.selectExpr("patient_id", "true AS has_patient")))
+        patient_ids = loaded_patients.selectExpr("patient_id", "true AS has_patient").hint("merge")
+        linked = join_by_key(rows, "patient_id", Side(patient_ids))
     if hot_keys(rows, key_of(table)):
         counted = linked.groupBy(linked.columns).agg(*named(n_copies="count(*)"))
     else:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from staycourse.jobs.registry import classify_rows
 from staycourse.operators.rows import near_ids
 from staycourse.plans import cohort, evaluation, programme, quality, saved_filters, visits, worklists
 from staycourse.sources.tables import TableFolder
@@ -32,6 +33,12 @@ def test_all_rules_of_a_table_share_one_scan(plan_of):
     assert plan_of(quality.care_constraint_check).count("FileScan") == 3
 
 
+def test_the_registry_never_broadcasts_all_patient_ids(spark, small_dir):
+    tables = TableFolder(spark, small_dir)
+    plan = final_plan(classify_rows(tables["visits"], "visits", tables["patients"]))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_lists_are_trimmed_before_rows_move(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(worklists.top_risk_table)
     tables = TableFolder(spark, small_dir)
