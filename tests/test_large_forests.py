@@ -50,3 +50,8 @@ def test_groves_are_saved_and_loaded_one_at_a_time(spark, small, small_model, tm
     loaded = RiskModel.load(spark, str(tmp_path))
     assert saving == loading == [1, 1, 1]
     assert [grove.uid for grove in loaded.classifier.stages] == [grove.uid for grove in fitted.classifier.stages]
+
+
+def test_rows_of_one_partition_are_scored_on_all_cores(spark, small_dir, small_model):
+    scored = small_model.score(cohort(TableFolder(spark, small_dir)).coalesce(1), "treatment_id")
+    assert scored.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
