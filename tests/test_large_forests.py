@@ -1,6 +1,7 @@
 """What keeps forests of millions of nodes within memory, and their scoring within time."""
 
 import threading
+import weakref
 from dataclasses import replace
 
 import pytest
@@ -55,3 +56,17 @@ def test_groves_are_saved_and_loaded_one_at_a_time(spark, small, small_model, tm
 def test_rows_of_one_partition_are_scored_on_all_cores(spark, small_dir, small_model):
     scored = small_model.score(cohort(TableFolder(spark, small_dir)).coalesce(1), "treatment_id")
     assert scored.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
+def test_the_round_trip_lets_go_of_the_fitted_forest_before_loading(spark, small_dir, monkeypatch):
+    train, load, groves, still_held = baselines.train, RiskModel.load, weakref.WeakSet(), []
+
+    def train_small(experiment):
+        model = train(experiment, SMALL_FOREST)
+        groves.update(model.classifier.stages)
+        return model
+
+    monkeypatch.setattr(baselines, "train", train_small)
+    monkeypatch.setattr(RiskModel, "load", lambda *arguments: still_held.append(len(groves)) or load(*arguments))
+    assert baselines.model_bundle_roundtrip(spark, small_dir).where("score_before <> score_after").isEmpty()
+    assert still_held == [0]
