@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.ml import PipelineModel
 
-from staycourse.modeling import baselines, learners
+from staycourse.modeling import baselines, learners, training
 from staycourse.modeling.learners import Forest
 from staycourse.modeling.risk_model import RiskModel
 from staycourse.modeling.training import Experiment
@@ -70,3 +70,11 @@ def test_the_round_trip_lets_go_of_the_fitted_forest_before_loading(spark, small
     monkeypatch.setattr(RiskModel, "load", lambda *arguments: still_held.append(len(groves)) or load(*arguments))
     assert baselines.model_bundle_roundtrip(spark, small_dir).where("score_before <> score_after").isEmpty()
     assert still_held == [0]
+
+
+def test_folds_of_a_forest_that_fills_the_memory_are_fitted_in_turn(small, monkeypatch):
+    fitted = small.fit(SMALL_FOREST)
+    monkeypatch.setattr(training, "fit_classifier", lambda learner, rows, n_rows: rows.count() and fitted)
+    fitting = overlaps(monkeypatch, Experiment, "fit")
+    assert small.cross_validate({"huge": Forest(n_trees=30_000)}).count() == 5
+    assert fitting == [1] * 5
