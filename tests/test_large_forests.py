@@ -5,9 +5,12 @@ import weakref
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from staycourse.modeling import baselines, learners, training
+from staycourse.modeling import baselines, learners, training, validation
 from staycourse.modeling.learners import Forest
 from staycourse.modeling.risk_model import RiskModel
 from staycourse.modeling.training import Experiment
@@ -43,6 +46,19 @@ def overlaps(monkeypatch, owner, name):
     return seen
 
 
+def scoring_tasks(spark, monkeypatch):
+    """For every use of a one-grove forest from now on, an accumulator that lists the task of each vote cast."""
+    vote, uses = learners._vote, []
+
+    def watched(voter):
+        tasks = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+        uses.append(tasks)
+        return F.udf(lambda score: tasks.add((TaskContext.get().partitionId(),)) or score, "double")(vote(voter))
+
+    monkeypatch.setattr(learners, "_vote", watched)
+    return uses
+
+
 def test_groves_are_saved_and_loaded_one_at_a_time(spark, small, small_model, tmp_path, monkeypatch):
     monkeypatch.setattr(learners, "GROVE_SIZE", 1)
     fitted = replace(small_model, classifier=small.fit(SMALL_FOREST))
@@ -78,3 +94,10 @@ def test_folds_of_a_forest_that_fills_the_memory_are_fitted_in_turn(small, monke
     fitting = overlaps(monkeypatch, Experiment, "fit")
     assert small.cross_validate({"huge": Forest(n_trees=30_000)}).count() == 5
     assert fitting == [1] * 5
+
+
+def test_all_regions_are_scored_in_one_even_pass(spark, small_dir, monkeypatch):
+    treatments, uses = cohort(TableFolder(spark, small_dir)), scoring_tasks(spark, monkeypatch)
+    subsets = validation.validate_elsewhere(treatments, ["North", "East"], SMALL_FOREST, 1000).collect()
+    assert [len(tasks.value) for tasks in uses] == [sum(row.n_rows for row in subsets)] == [treatments.count()]
+    assert len(set(uses[0].value)) > spark.sparkContext.defaultParallelism
