@@ -10,6 +10,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from staycourse.explain.explanations import explain_exemplars
 from staycourse.modeling import baselines, learners, training, validation
 from staycourse.modeling.learners import Forest
 from staycourse.modeling.risk_model import RiskModel
@@ -101,3 +102,10 @@ def test_all_regions_are_scored_in_one_even_pass(spark, small_dir, monkeypatch):
     subsets = validation.validate_elsewhere(treatments, ["North", "East"], SMALL_FOREST, 1000).collect()
     assert [len(tasks.value) for tasks in uses] == [sum(row.n_rows for row in subsets)] == [treatments.count()]
     assert len(set(uses[0].value)) > spark.sparkContext.defaultParallelism
+
+
+def test_candidates_for_the_exemplars_are_scored_once_and_on_all_cores(spark, small, small_model, monkeypatch):
+    uses = scoring_tasks(spark, monkeypatch)
+    explain_exemplars(small_model, small.held_out)
+    assert len(uses[0].value) == small.n_test
+    assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
