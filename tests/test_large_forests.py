@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from staycourse.explain.explanations import explain_exemplars
+from staycourse.jobs.action_list import build_action_list
 from staycourse.modeling import baselines, learners, training, validation
 from staycourse.modeling.learners import Forest
 from staycourse.modeling.risk_model import RiskModel
@@ -109,3 +110,10 @@ def test_candidates_for_the_exemplars_are_scored_once_and_on_all_cores(spark, sm
     explain_exemplars(small_model, small.held_out)
     assert len(uses[0].value) == small.n_test
     assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_candidates_for_the_action_list_are_scored_once_and_on_all_cores(spark, small, small_model, monkeypatch):
+    uses = scoring_tasks(spark, monkeypatch)
+    build_action_list(small_model, small.held_out)
+    assert len(uses[0].value) == small.n_test
+    assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
