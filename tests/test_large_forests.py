@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staycourse.explain.explanations import explain_exemplars
 from staycourse.jobs.action_list import build_action_list
 from staycourse.modeling import baselines, learners, training, validation
+from staycourse.modeling.assessment import with_cheapest_threshold
 from staycourse.modeling.learners import Forest
 from staycourse.modeling.risk_model import RiskModel
 from staycourse.modeling.training import Experiment
@@ -117,3 +118,10 @@ def test_candidates_for_the_action_list_are_scored_once_and_on_all_cores(spark,
     build_action_list(small_model, small.held_out)
     assert len(uses[0].value) == small.n_test
     assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_the_alert_threshold_is_chosen_from_one_pass_on_all_cores(spark, small, small_model, monkeypatch):
+    uses = scoring_tasks(spark, monkeypatch)
+    with_cheapest_threshold(small_model, small)
+    assert len(uses[0].value) == small.n_test
+    assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
