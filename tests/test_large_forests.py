@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from staycourse.explain.explanations import explain_exemplars
+from staycourse.jobs import planner
 from staycourse.jobs.action_list import build_action_list
 from staycourse.modeling import baselines, learners, training, validation
 from staycourse.modeling.assessment import with_cheapest_threshold
@@ -125,3 +126,11 @@ def test_the_alert_threshold_is_chosen_from_one_pass_on_all_cores(spark, small,
     with_cheapest_threshold(small_model, small)
     assert len(uses[0].value) == small.n_test
     assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_the_management_report_is_scored_once_and_on_all_cores(spark, small_dir, small, small_model, monkeypatch):
+    monkeypatch.setattr(planner, "saved_forest", lambda *_: small_model)
+    uses = scoring_tasks(spark, monkeypatch)
+    planner.model_report_publish(spark, small_dir)
+    assert [len(tasks.value) for tasks in uses] == [small.n_train + small.n_test]
+    assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
