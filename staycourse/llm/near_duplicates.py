@@ -6,8 +6,9 @@ two steps that never list all pairs of a group of near copies:
 1. Each text is compared with the most typical text of each of its buckets. That joins nearly all of a
    group, however large, in a linear number of comparisons.
 2. Where a bucket still holds several classes, texts whose weights rule out a link with any member leave
-   it, as pages do that share only a template. Of the rest, each text outside the largest class is
-   compared with those of the other classes whose weights allow a link. So no candidate is lost.
+   it, as pages do that share only a template. The rest meet again by their rarest shingles, where each
+   text outside the largest class is compared with those of other classes whose weights allow a link. A
+   copy with too many edits thus meets only texts that share one of its edits. No link is lost.
 """
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycourse.llm.arrays import unpack
 from staycourse.llm.components import connected_components
 from staycourse.llm.runtime import clean_text, id_and_text, map_batches, parts_for
 from staycourse.llm.weighted_minhash import ROUNDING, MinHashSettings, weighted_jaccard, weighted_vectors
@@ -74,51 +76,90 @@ def _blocks_of_originals(texts: DataFrame, originals: DataFrame, n_blocks: int)
 
 
 def _pairs_with_centres(vectors: DataFrame) -> DataFrame:
-    """Pair each text with the member of each of its buckets that has the least private weight."""
-    entries = vectors.select("id", F.expr("shared / total AS typical"), F.explode("bands").alias("bucket"))
+    """Pair each text with the member of each of its buckets that has the least private weight.
+
+    In a large group even edits recur, and many texts have none. The one with the commonest shingles is then taken.
+    """
+    typical = F.expr("struct(shared / total AS share, -rarity AS commonness) AS typical")
+    entries = vectors.select("id", typical, F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.max(F.struct("typical", "id")).id.alias("b"), F.count("*").alias("size"))
     paired = join_by_key(entries, "bucket", Side(staged(buckets.where("size > 1")), "inner"))
     return paired.where("id != b").selectExpr("id AS a", "b").distinct()
 
 
 def _contenders(vectors: DataFrame, classes: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """One row for each text and `bucket` of several classes in which its weights leave it a chance of a link.
+    """The texts whose weights leave them a chance of a link in a bucket of several classes, with their offers.
 
     At threshold t, a link takes `(1 + t) * common >= t * (one total + the other)`, and `common` is at most
-    either text's shared weight. So each text's `offer` must cover the other's `need`. A text is held
-    against the best figures in its bucket, which one aggregate finds without pairing anything.
+    either text's shared weight. So each text's `offer` must cover the other's `need`.
     """
     threshold = settings.threshold - ROUNDING
     need = (threshold * F.col("total")).alias("need")
     offer = ((1 + threshold) * F.col("shared") - need).alias("offer")
     classed = vectors.join(classes.toDF("id", "label"), "id", "left")
     texts = staged(classed.select("id", F.coalesce("label", "id").alias("label"), need, offer, "bands"))
-    entries = texts.withColumn("bucket", F.explode("bands"))
+    hopeful = _with_a_chance(texts.withColumn("bucket", F.explode("bands"))).select("id", "label", "need").distinct()
+    return staged(_with_offers(hopeful.join(vectors.select("id", "bands", "shingles", "weights"), "id"), threshold))
+
+
+def _with_a_chance(entries: DataFrame) -> DataFrame:
+    """The entries that hold up against the best figures in their bucket, which one aggregate finds without pairing."""
     buckets = entries.groupBy("bucket").agg(
         F.expr("min(label) != max(label) AS mixed"),
         F.expr("struct(min(need) AS need, max(offer) AS offer, max(offer - need) AS surplus) AS best"),
     )
     members = join_by_key(entries, "bucket", Side(staged(buckets.where("mixed AND best.surplus >= 0")), "inner"))
     has_chance = "offer >= best.need AND need <= best.offer AND need - offer <= best.surplus"
-    return staged(members.where(has_chance).drop("mixed", "best"))
+    return members.where(has_chance).drop("mixed", "best")
+
+
+def _with_offers(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text's `rarest` shingles, and its `offers` to texts with which it shares none rarer (Xiao et al., 2008).
+
+    Only that shingle and commoner ones can then add to `common`. Once they weigh less than the text's own
+    `need`, no link is possible, so most shingles of a text are not listed.
+    """
+
+    def with_offers(batch: pa.RecordBatch) -> dict:
+        rarest, offers = [], []
+        for text in batch.select(["need", "shingles", "weights"]).to_pylist():
+            remaining = unpack(text["weights"], float)[::-1].cumsum()[::-1]
+            enough = remaining >= text["need"]
+            rarest.append(np.frombuffer(text["shingles"], np.int64)[enough])
+            offers.append((1 + threshold) * remaining[enough] - text["need"])
+        return {name: batch[name] for name in ("id", "label", "need", "bands")} | {"rarest": rarest, "offers": offers}
+
+    schema = "id long, label long, need double, bands array<long>, rarest array<long>, offers array<double>"
+    return map_batches(texts, with_offers, schema)
+
+
+def _without_repeated_buckets(entries: DataFrame) -> DataFrame:
+    """Merge buckets that have the same members, as the shingles of one passage do. Each text keeps its best offer."""
+    names = staged(entries.groupBy("bucket").agg(F.bit_xor(F.xxhash64("id")).alias("members")))
+    renamed = join_by_key(entries, "bucket", Side(names, "inner"))
+    return renamed.groupBy("id", F.col("members").alias("bucket")).agg(F.max("offer").alias("offer"))
 
 
 def _unsettled_pairs(contenders: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but no class yet, and whose weights allow a link. Each is listed once."""
-    by_class = contenders.groupBy("bucket", "label").count().groupBy("bucket")
+    """The distinct pairs that share a band and a rare shingle but no class yet, and whose weights allow a link."""
+    by_shingle = contenders.selectExpr("id", "label", "need", "inline(arrays_zip(rarest, offers)) AS (bucket, offer)")
+    merged = _without_repeated_buckets(staged(_with_a_chance(by_shingle)))
+    entries = staged(merged.join(contenders.drop("rarest", "offers"), "id"))
+    by_class = entries.groupBy("bucket", "label").count().groupBy("bucket")
     buckets = by_class.agg(
         F.max(F.struct("count", "label")).label.alias("main"),
         F.ceil(F.sum("count") / TEXTS_PER_LANE).alias("lanes"),
         F.count("*").alias("n_classes"),
     )
-    members = join_by_key(contenders, "bucket", Side(staged(buckets.where("n_classes > 1")), "inner"))
+    members = join_by_key(entries, "bucket", Side(staged(buckets.where("n_classes > 1")), "inner"))
     outsiders = members.where("label != main").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     others = members.withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
     worth_comparing = F.expr(
         """x.bucket = y.bucket AND x.lane = y.lane AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
-        AND x.offer >= y.need AND y.offer >= x.need AND x.bucket = array_min(array_intersect(x.bands, y.bands))"""
+        AND x.offer >= y.need AND y.offer >= x.need AND arrays_overlap(x.bands, y.bands)"""
     )
-    return outsiders.alias("x").join(others.alias("y"), worth_comparing).selectExpr("x.id AS a", "y.id AS b")
+    pairs = outsiders.alias("x").join(others.alias("y"), worth_comparing)
+    return pairs.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b").distinct()
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, settings: MinHashSettings) -> DataFrame:

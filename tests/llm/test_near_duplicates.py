@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -74,6 +75,29 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(n_pairs) < 10 * 600
 
 
+def compared_pairs(monkeypatch):
+    """For every round of exact comparisons from now on, its number of pairs."""
+    verify, n_pairs = near_duplicates._verified, []
+    monkeypatch.setattr(
+        near_duplicates, "_verified", lambda pairs, *rest: n_pairs.append(pairs.count()) or verify(pairs, *rest)
+    )
+    return n_pairs
+
+
+def test_copies_with_too_many_edits_are_not_compared_with_their_whole_group(spark, monkeypatch):
+    words, chance, corpus = prose(1, 140).split(), random.Random(5), {}
+    for doc_id in range(500):
+        edits = {place: f"edit{chance.randrange(6)}" for place in chance.sample(range(len(words)), doc_id % 6)}
+        corpus[doc_id] = " ".join(edits.get(place, word) for place, word in enumerate(words))
+    n_pairs = compared_pairs(monkeypatch)
+
+    found = by_key(near_duplicate_classes(documents(spark, corpus)), "doc_id", "class_id")
+
+    assert found == brute_force_classes(corpus)
+    assert len(set(found.values())) > 50
+    assert max(n_pairs) < 10 * len(corpus)
+
+
 def test_near_copies_are_found_however_large_their_group(spark):
     corpus, expected = {}, {}
     for first, n_exact, n_near in ((0, 1, 1), (1000, 400, 20), (2000, 1, 400)):
