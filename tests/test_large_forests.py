@@ -1,5 +1,6 @@
 """What keeps forests of millions of nodes within memory, and their scoring within time."""
 
+import gc
 import threading
 import weakref
 from dataclasses import replace
@@ -100,6 +101,40 @@ def test_folds_of_a_forest_that_fills_the_memory_are_fitted_in_turn(small, monke
     assert fitting == [1] * 5
 
 
+def test_light_learners_do_not_wait_for_the_folds_of_a_large_forest(small, monkeypatch):
+    fitted, light_has_begun, met = small.fit(SMALL_FOREST), threading.Event(), []
+
+    def fit(learner, rows, n_rows):
+        if isinstance(learner, Forest):
+            met.append(light_has_begun.wait(5))
+        else:
+            light_has_begun.set()
+        return fitted
+
+    monkeypatch.setattr(training, "fit_classifier", fit)
+    assert small.cross_validate({"huge": Forest(n_trees=30_000), "light": learners.scaled_logistic}).count() == 10
+    assert met == [True] * 5
+
+
+def test_a_comparison_frees_its_folds_and_scores_once_on_all_cores(spark, small, monkeypatch, request):
+    fit, groves, still_held = training.fit_classifier, weakref.WeakSet(), []
+
+    def watched(*arguments):
+        still_held.append(len(groves))
+        model = fit(*arguments)
+        groves.update(model.stages)
+        return model
+
+    monkeypatch.setattr(training, "fit_classifier", watched)
+    uses = scoring_tasks(spark, monkeypatch)
+    request.addfinalizer(gc.enable)
+    gc.disable()
+    validation.compare(small, {"forest": SMALL_FOREST}).collect()
+    assert still_held[-1] == 0
+    assert len(uses[-1].value) == small.n_test
+    assert len(set(uses[-1].value)) > min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_all_regions_are_scored_in_one_even_pass(spark, small_dir, monkeypatch):
     treatments, uses = cohort(TableFolder(spark, small_dir)), scoring_tasks(spark, monkeypatch)
     subsets = validation.validate_elsewhere(treatments, ["North", "East"], SMALL_FOREST, 1000).collect()
