@@ -21,6 +21,8 @@ from staycourse.modeling.risk_model import RiskModel
 from staycourse.modeling.training import Experiment
 from staycourse.plans.cohort import cohort
 from staycourse.sources.tables import TableFolder
+from staycourse.streaming.risk import stream_enrollment_scoring
+from tests.support import input_folder
 
 SMALL_FOREST = Forest(n_trees=3, max_depth=4)
 
@@ -135,6 +137,22 @@ def test_a_comparison_frees_its_folds_and_scores_once_on_all_cores(spark, small,
     assert len(set(uses[-1].value)) > min(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_streamed_forms_open_few_state_stores_by_default(spark, small_model, tmp_path, request):
+    setting, model_dir = "spark.sql.shuffle.partitions", str(tmp_path / "model")
+    small_model.save(model_dir)
+    folder = input_folder(tmp_path / "in", enrollment_forms=[{"form_id": i % 40} for i in range(60)])
+    chosen = spark.conf.get(setting)
+    request.addfinalizer(lambda: spark.conf.set(setting, chosen))
+    spark.conf.unset(setting)
+
+    scored = stream_enrollment_scoring(spark, folder, str(tmp_path / "out"), model_dir)
+
+    assert sorted(row.form_id for row in scored.collect()) == list(range(40))
+    stores = list((tmp_path / "out/_assessments_checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == max(spark.sparkContext.defaultParallelism, 16)
+    assert spark.conf.get(setting, None) is None
+
+
 def test_all_regions_are_scored_in_one_even_pass(spark, small_dir, monkeypatch):
     treatments, uses = cohort(TableFolder(spark, small_dir)), scoring_tasks(spark, monkeypatch)
     subsets = validation.validate_elsewhere(treatments, ["North", "East"], SMALL_FOREST, 1000).collect()
