@@ -2,8 +2,10 @@
 
 import gc
 import threading
+import time
 import weakref
 from dataclasses import replace
+from itertools import groupby
 
 import pytest
 from pyspark import TaskContext
@@ -11,7 +13,9 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from staycourse.explain.explanations import explain_exemplars
+from staycourse.explain.explanations import explain, explain_exemplars
+from staycourse.explain.neighbourhood import N_SAMPLES, draw_neighbourhoods
+from staycourse.explain.surrogate import fit_surrogates, forward_selection
 from staycourse.jobs import planner
 from staycourse.jobs.action_list import build_action_list
 from staycourse.modeling import baselines, learners, training, validation
@@ -37,6 +41,12 @@ def small_model(small):
     return baselines.train(small, SMALL_FOREST, explainable=True)
 
 
+@pytest.fixture
+def three_groves(small, small_model, monkeypatch):
+    monkeypatch.setattr(learners, "GROVE_SIZE", 1)
+    return replace(small_model, classifier=small.fit(SMALL_FOREST))
+
+
 def overlaps(monkeypatch, owner, name):
     """For every call of the method from now on, how many were running once it had begun."""
     method, running, seen = getattr(owner, name), set(), []
@@ -66,6 +76,24 @@ def scoring_tasks(spark, monkeypatch):
     return uses
 
 
+def grove_visits(model, subject, monkeypatch):
+    """The grove's number and the sample's features for every vote that explains the subject, in order of time."""
+    visits = subject.sparkSession.sparkContext.accumulator((), AddingAccumulatorParam(()))
+
+    def watch(number, transform):
+        def note(vector, vote):
+            visits.add(((time.monotonic_ns(), number, tuple(vector.tolist())),))
+            return vote
+
+        name = model.classifier.stages[number].getPredictionCol()
+        return lambda rows: transform(rows).withColumn(name, F.udf(note, "double")(learners.VECTOR, name))
+
+    for number, grove in enumerate(model.classifier.stages):
+        monkeypatch.setattr(grove, "transform", watch(number, grove.transform))
+    explain(model, subject).collect()
+    return [(number, features) for _, number, features in sorted(visits.value)]
+
+
 def test_groves_are_saved_and_loaded_one_at_a_time(spark, small, small_model, tmp_path, monkeypatch):
     monkeypatch.setattr(learners, "GROVE_SIZE", 1)
     fitted = replace(small_model, classifier=small.fit(SMALL_FOREST))
@@ -187,3 +215,18 @@ def test_the_management_report_is_scored_once_and_on_all_cores(spark, small_dir,
     planner.model_report_publish(spark, small_dir)
     assert [len(tasks.value) for tasks in uses] == [small.n_train + small.n_test]
     assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_all_samples_of_a_task_pass_one_grove_before_the_next(small, three_groves, monkeypatch):
+    groves = [number for number, _ in grove_visits(three_groves, small.held_out.limit(1), monkeypatch)]
+    assert [(number, len(list(votes))) for number, votes in groupby(groves)] == [(n, N_SAMPLES) for n in range(3)]
+
+
+def test_explanations_equal_those_from_scoring_with_all_groves_at_once(small, three_groves):
+    samples = draw_neighbourhoods(small.held_out, three_groves.background)
+    at_once = fit_surrogates(learners.with_scores(three_groves.classifier, samples), 3, forward_selection)
+    expected, found = (
+        sorted(terms.select("treatment_id", "risk_score", "weight").collect())
+        for terms in (at_once, explain(three_groves, small.held_out))
+    )
+    assert found == expected and len(found) == 3 * small.n_test
