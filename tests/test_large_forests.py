@@ -222,6 +222,13 @@ def test_all_samples_of_a_task_pass_one_grove_before_the_next(small, three_grove
     assert [(number, len(list(votes))) for number, votes in groupby(groves)] == [(n, N_SAMPLES) for n in range(3)]
 
 
+def test_similar_samples_reach_every_grove_together(small, three_groves, monkeypatch):
+    subject = small.held_out.orderBy("treatment_id").limit(1)
+    bins = {tuple(row.features): row.bins for row in draw_neighbourhoods(subject, three_groves.background).collect()}
+    visits = [(number, bins[features]) for number, features in grove_visits(three_groves, subject, monkeypatch)]
+    assert visits == sorted(visits) and len(visits) == 3 * N_SAMPLES
+
+
 def test_explanations_equal_those_from_scoring_with_all_groves_at_once(small, three_groves):
     samples = draw_neighbourhoods(small.held_out, three_groves.background)
     at_once = fit_surrogates(learners.with_scores(three_groves.classifier, samples), 3, forward_selection)
