@@ -13,6 +13,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from staycourse.explain import neighbourhood
 from staycourse.explain.explanations import explain, explain_exemplars
 from staycourse.explain.neighbourhood import N_SAMPLES, draw_neighbourhoods
 from staycourse.explain.surrogate import fit_surrogates, forward_selection
@@ -237,3 +238,12 @@ def test_explanations_equal_those_from_scoring_with_all_groves_at_once(small, th
         for terms in (at_once, explain(three_groves, small.held_out))
     )
     assert found == expected and len(found) == 3 * small.n_test
+
+
+def test_every_core_gets_the_same_number_of_sampling_tasks(spark, small, small_model, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(neighbourhood, "SAMPLES_PER_TASK", 10 * N_SAMPLES)
+    ids = spark.range(10 * cores + 1).selectExpr("id AS treatment_id", "id AS patient_id")
+    subjects = ids.withColumn("features", F.lit(small.held_out.first().features))
+    samples = draw_neighbourhoods(subjects, small_model.background)
+    assert (samples.rdd.getNumPartitions(), samples.count()) == (2 * cores, ids.count() * N_SAMPLES)
