@@ -5,7 +5,7 @@ import threading
 import time
 import weakref
 from dataclasses import replace
-from itertools import groupby
+from itertools import count, groupby
 
 import pytest
 from pyspark import TaskContext
@@ -132,6 +132,42 @@ def test_folds_of_a_forest_that_fills_the_memory_are_fitted_in_turn(small, monke
     assert fitting == [1] * 5
 
 
+@pytest.mark.parametrize(
+    "forests",
+    [
+        [Forest(n_trees=30_000, max_depth=3)],
+        [Forest(n_trees=30_000, min_leaf=20)],
+        [Forest(n_trees=30_000), Forest(n_trees=70_000)],
+    ],
+    ids=["shallow", "large leaves", "beside a larger one"],
+)
+def test_folds_of_a_forest_that_leaves_room_are_fitted_side_by_side(small, monkeypatch, forests):
+    fitted, second_has_begun, begun, met = small.fit(SMALL_FOREST), threading.Event(), count(), []
+
+    def fit(learner, rows, n_rows):
+        if learner == forests[0]:
+            if next(begun):
+                second_has_begun.set()
+            met.append(second_has_begun.wait(10))
+        return fitted
+
+    monkeypatch.setattr(training, "fit_classifier", fit)
+    fitting = overlaps(monkeypatch, Experiment, "fit")
+    assert small.cross_validate(dict(enumerate(forests))).count() == 5 * len(forests)
+    assert met == [True] * 5
+    assert max(fitting[:5]) < 5 and set(fitting[5:]) <= {1}
+
+
+def test_folds_are_encoded_once_however_many_learners_score_them(spark, small):
+    encodings = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda features: encodings.add(1) or features, "array<double>")
+    watched = replace(small, rows=small.rows.withColumn("features", counted("features")))
+    watched.class_sizes()
+    for_fitting = encodings.value
+    assert watched.cross_validate(dict.fromkeys(range(3), SMALL_FOREST)).count() == 15
+    assert encodings.value - for_fitting == small.n_train
+
+
 def test_light_learners_do_not_wait_for_the_folds_of_a_large_forest(small, monkeypatch):
     fitted, light_has_begun, met = small.fit(SMALL_FOREST), threading.Event(), []
 
