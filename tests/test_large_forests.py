@@ -17,7 +17,7 @@ from staycourse.explain import neighbourhood
 from staycourse.explain.explanations import explain, explain_exemplars
 from staycourse.explain.neighbourhood import N_SAMPLES, draw_neighbourhoods
 from staycourse.explain.surrogate import fit_surrogates, forward_selection
-from staycourse.jobs import planner
+from staycourse.jobs import model_training, planner
 from staycourse.jobs.action_list import build_action_list
 from staycourse.modeling import baselines, learners, training, validation
 from staycourse.modeling.assessment import with_cheapest_threshold
@@ -48,6 +48,12 @@ def three_groves(small, small_model, monkeypatch):
     return replace(small_model, classifier=small.fit(SMALL_FOREST))
 
 
+@pytest.fixture
+def small_candidates(monkeypatch):
+    monkeypatch.setattr(model_training, "Forest", lambda: SMALL_FOREST)
+    monkeypatch.setattr(model_training, "draw_candidates", lambda _: {1: SMALL_FOREST})
+
+
 def overlaps(monkeypatch, owner, name):
     """For every call of the method from now on, how many were running once it had begun."""
     method, running, seen = getattr(owner, name), set(), []
@@ -254,6 +260,13 @@ def test_the_management_report_is_scored_once_and_on_all_cores(spark, small_dir,
     assert len(set(uses[0].value)) > min(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_training_scores_the_cohort_once_and_on_all_cores(spark, small_dir, small_candidates, monkeypatch):
+    uses = scoring_tasks(spark, monkeypatch)
+    scores = model_training.dropout_model_training(spark, small_dir)
+    assert len(uses[-1].value) == scores.count() == cohort(TableFolder(spark, small_dir)).count()
+    assert len(set(uses[-1].value)) > min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_all_samples_of_a_task_pass_one_grove_before_the_next(small, three_groves, monkeypatch):
     groves = [number for number, _ in grove_visits(three_groves, small.held_out.limit(1), monkeypatch)]
     assert [(number, len(list(votes))) for number, votes in groupby(groves)] == [(n, N_SAMPLES) for n in range(3)]
