@@ -17,7 +17,7 @@ from staycourse.explain import neighbourhood
 from staycourse.explain.explanations import explain, explain_exemplars
 from staycourse.explain.neighbourhood import N_SAMPLES, draw_neighbourhoods
 from staycourse.explain.surrogate import fit_surrogates, forward_selection
-from staycourse.jobs import model_training, planner
+from staycourse.jobs import model_training, planner, refresh
 from staycourse.jobs.action_list import build_action_list
 from staycourse.modeling import baselines, learners, training, validation
 from staycourse.modeling.assessment import with_cheapest_threshold
@@ -267,6 +267,12 @@ def test_training_scores_the_cohort_once_and_on_all_cores(spark, small_dir, smal
     assert len(set(uses[-1].value)) > min(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_a_refresh_reads_its_stored_forest_once(spark, small_dir, small_candidates, monkeypatch):
+    loading = overlaps(monkeypatch, RiskModel, "load")
+    assert refresh.full_refresh(spark, small_dir).where("n_rows > 0").count() == 7
+    assert loading == [1]
+
+
 def test_all_samples_of_a_task_pass_one_grove_before_the_next(small, three_groves, monkeypatch):
     groves = [number for number, _ in grove_visits(three_groves, small.held_out.limit(1), monkeypatch)]
     assert [(number, len(list(votes))) for number, votes in groupby(groves)] == [(n, N_SAMPLES) for n in range(3)]
